@@ -127,3 +127,60 @@ def genre_rating_profile(spark: SparkSession, root: str) -> DataFrame:
     return exploded.groupBy("genre").agg(
         F.sum("ratings").alias("ratings"), (F.sum("_sum") / F.sum("ratings")).alias("mean_rating")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# the tests to check the jobs above.
+
+YEAR_SQL = (
+    "CASE WHEN length(release_date) >= 4 AND regexp_full_match(right(release_date, 4), '[0-9]{4}') "
+    "THEN CAST(right(release_date, 4) AS INTEGER) ELSE 1900 END"
+)
+
+COUNTED_RATINGS_SQL = """counted AS (
+  SELECT user_id, movie_id, rating, rated_epoch FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY user_id, movie_id ORDER BY rated_epoch DESC NULLS LAST, rating DESC) AS rn
+    FROM film_ratings) WHERE rn = 1)"""
+
+MOVIE_CATALOG_SQL = f"""
+SELECT movie_id, title, {YEAR_SQL} AS release_year,
+       CAST(list_filter(range(0, len(genre_flags)), lambda i: genre_flags[i + 1] = 1) AS INTEGER[]) AS genres,
+       url, video_release_date
+FROM films"""
+
+FILMS_PER_YEAR_SQL = f"SELECT {YEAR_SQL} AS release_year, count(*) AS films FROM films GROUP BY 1"
+
+FILMS_PER_AGE_SQL = f"""
+SELECT 2026 - y AS age, count(*) AS films
+FROM (SELECT {YEAR_SQL} AS y FROM films) WHERE y <> 1900 GROUP BY 1"""
+
+YEAR_IMPUTATION_SQL = f"""
+WITH y AS (SELECT movie_id, {YEAR_SQL} AS year FROM films),
+     m AS (SELECT CAST(trunc(median(year)) AS INTEGER) AS med FROM y WHERE year <> 1900)
+SELECT movie_id,
+       CASE WHEN year = 1900 AND med IS NOT NULL THEN med ELSE year END AS release_year,
+       (year = 1900 AND med IS NOT NULL) AS imputed
+FROM y, m"""
+
+YEAR_MEAN_MEDIAN_SQL = f"""
+WITH y AS (SELECT {YEAR_SQL} AS year FROM films)
+SELECT coalesce(sum(year), 0)::BIGINT AS total, count(year) AS n,
+       CAST(trunc(sum(year) / count(year)) AS INTEGER) AS mean,
+       CAST(trunc(median(year)) AS INTEGER) AS median
+FROM y WHERE year <> 1900"""
+
+TITLE_SEARCH_SQL = "SELECT movie_id, title FROM films WHERE contains(title, 'Harbor')"
+
+FILM_RATING_PROFILE_SQL = f"""
+WITH {COUNTED_RATINGS_SQL},
+per AS (SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM counted GROUP BY movie_id)
+SELECT per.movie_id, f.title, CASE WHEN f.movie_id IS NULL THEN NULL ELSE ({YEAR_SQL}) END AS release_year,
+       per.ratings, per.mean_rating
+FROM per LEFT JOIN films f ON per.movie_id = f.movie_id"""
+
+GENRE_RATING_PROFILE_SQL = f"""
+WITH {COUNTED_RATINGS_SQL},
+g AS (SELECT movie_id, unnest(list_filter(range(0, len(genre_flags)), lambda i: genre_flags[i + 1] = 1)) AS genre FROM films)
+SELECT CAST(g.genre AS INTEGER) AS genre, count(*) AS ratings, avg(c.rating) AS mean_rating
+FROM counted c JOIN g ON c.movie_id = g.movie_id GROUP BY g.genre"""

@@ -10,7 +10,7 @@ from quarry.functions.scalars import epoch_to_timestamp, hour_of_day, time_of_da
 from quarry.operators.dedup import counted_ratings
 from quarry.operators.ranking import ranked_counts
 from quarry.operators.splits import holdout_per_user, kfold_contiguous
-from quarry.plans.films import typed_catalogue
+from quarry.plans.films import COUNTED_RATINGS_SQL, YEAR_SQL, typed_catalogue
 from quarry.sources.tables import read_table
 
 
@@ -124,3 +124,44 @@ def write_rating_folds(spark: SparkSession, root: str, out_dir: str, k: int = 5)
         stored.filter(F.col("fold") != i).write.mode("overwrite").parquet(f"{out_dir}/train{i}")
         paths += [f"{out_dir}/test{i}", f"{out_dir}/train{i}"]
     return paths
+
+
+# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+
+
+HOUR_SQL = "coalesce(CAST((rated_epoch % 86400 + 86400) % 86400 // 3600 AS INTEGER), 0)"
+TIME_OF_DAY_SQL = """CASE WHEN h BETWEEN 7 AND 11 THEN 'morning' WHEN h BETWEEN 12 AND 13 THEN 'lunch'
+  WHEN h BETWEEN 14 AND 17 THEN 'afternoon' WHEN h BETWEEN 18 AND 22 THEN 'evening' ELSE 'night' END"""
+
+RATING_STATS_SQL = f"""WITH {COUNTED_RATINGS_SQL}
+SELECT count(*) AS n, min(rating) AS min_rating, max(rating) AS max_rating, avg(rating) AS mean_rating FROM counted"""
+
+RATING_VALUE_COUNTS_SQL = f"WITH {COUNTED_RATINGS_SQL} SELECT rating, count(*) AS n FROM counted GROUP BY rating"
+
+RATINGS_PER_USER_SQL = f"""WITH {COUNTED_RATINGS_SQL},
+per AS (SELECT user_id, count(*) AS ratings FROM counted GROUP BY user_id)
+SELECT row_number() OVER (ORDER BY ratings, user_id) AS position, user_id, ratings FROM per"""
+
+RATING_TIME_OF_DAY_SQL = f"""WITH {COUNTED_RATINGS_SQL},
+t AS (SELECT *, {HOUR_SQL} AS h FROM counted)
+SELECT user_id, movie_id, rating, rated_epoch, h AS hour, {TIME_OF_DAY_SQL} AS time_of_day FROM t"""
+
+UPSERT_RATINGS_SQL = f"""WITH {COUNTED_RATINGS_SQL}
+SELECT user_id, movie_id, rating, rated_epoch, to_timestamp(rated_epoch) AS rated_at FROM counted"""
+
+RATING_FACT_SQL = f"""WITH {COUNTED_RATINGS_SQL}
+SELECT c.user_id, c.movie_id, c.rating, to_timestamp(c.rated_epoch) AS rated_at,
+       CASE WHEN regexp_full_match(trim(u.age), '-?[0-9]+') THEN TRY_CAST(trim(u.age) AS INTEGER) END AS age,
+       u.gender, u.occupation, f.title,
+       CASE WHEN f.movie_id IS NULL THEN NULL ELSE ({YEAR_SQL}) END AS release_year
+FROM counted c LEFT JOIN app_users u ON c.user_id = u.user_id LEFT JOIN films f ON c.movie_id = f.movie_id"""
+
+HOLDOUT_SQL = f"""WITH {COUNTED_RATINGS_SQL},
+s AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_epoch ASC NULLS FIRST, movie_id) AS seq FROM counted)
+SELECT user_id, movie_id, rating, rated_epoch, seq,
+       CASE WHEN seq BETWEEN 1 AND 10 THEN 'test' ELSE 'train' END AS split FROM s"""
+
+KFOLD_SQL = f"""WITH {COUNTED_RATINGS_SQL}
+SELECT user_id, movie_id, rating,
+       CAST(ntile(5) OVER (ORDER BY rated_epoch ASC NULLS FIRST, user_id, movie_id) AS INTEGER) AS fold
+FROM counted"""

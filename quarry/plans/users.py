@@ -12,6 +12,7 @@ from quarry.functions.scalars import hour_of_day, time_of_day, whole_number
 from quarry.operators.dedup import counted_ratings
 from quarry.operators.profiling import cardinality_profile, histogram
 from quarry.operators.ranking import ranked_counts
+from quarry.plans.films import COUNTED_RATINGS_SQL
 from quarry.sources.tables import read_table
 
 PROFILE_COLUMNS = ["user_id", "age", "gender", "occupation", "zip_code"]
@@ -89,3 +90,45 @@ def occupation_time_profile(spark: SparkSession, root: str) -> DataFrame:
     return joined.groupBy("occupation", "time_of_day").agg(
         F.sum("_n").alias("ratings"), (F.sum("_s") / F.sum("_n")).alias("mean_rating")
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+
+AGE_SQL = "CASE WHEN regexp_full_match(trim(age), '-?[0-9]+') THEN TRY_CAST(trim(age) AS INTEGER) END"
+
+USER_PROFILES_SQL = f"SELECT user_id, {AGE_SQL} AS age, gender, occupation, zip_code FROM app_users"
+
+AGE_HISTOGRAM_SQL = f"""
+WITH a AS (SELECT {AGE_SQL} AS age FROM app_users),
+b AS (SELECT CAST(range * 5 AS INTEGER) AS bin_start FROM range(0, 17))
+SELECT b.bin_start, count(a.age) AS users
+FROM b LEFT JOIN a ON a.age >= b.bin_start AND a.age < b.bin_start + 5 GROUP BY b.bin_start"""
+
+OCCUPATION_COUNTS_SQL = """
+WITH c AS (SELECT occupation, count(*) AS users FROM app_users GROUP BY occupation)
+SELECT CAST(row_number() OVER (ORDER BY users, occupation) AS INTEGER) AS position, occupation, users FROM c"""
+
+CARDINALITY_SQL = """
+SELECT 'user_id' AS column_name, count(*) AS n_rows, count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS n_groups FROM app_users
+UNION ALL SELECT 'age', count(*), count(DISTINCT age) + max(CASE WHEN age IS NULL THEN 1 ELSE 0 END) FROM app_users
+UNION ALL SELECT 'gender', count(*), count(DISTINCT gender) + max(CASE WHEN gender IS NULL THEN 1 ELSE 0 END) FROM app_users
+UNION ALL SELECT 'occupation', count(*), count(DISTINCT occupation) + max(CASE WHEN occupation IS NULL THEN 1 ELSE 0 END) FROM app_users
+UNION ALL SELECT 'zip_code', count(*), count(DISTINCT zip_code) + max(CASE WHEN zip_code IS NULL THEN 1 ELSE 0 END) FROM app_users"""
+
+ONE_OF_K_SQL = """
+WITH codes AS (SELECT occupation, CAST(row_number() OVER (ORDER BY occupation) - 1 AS INTEGER) AS code
+               FROM (SELECT DISTINCT occupation FROM app_users)),
+k AS (SELECT count(*) AS k FROM codes)
+SELECT u.user_id, u.occupation, c.code,
+       CAST(list_transform(range(0, k.k), lambda i: CASE WHEN i = c.code THEN 1 ELSE 0 END) AS INTEGER[]) AS indicator
+FROM app_users u JOIN codes c ON u.occupation = c.occupation, k"""
+
+OCCUPATION_TIME_SQL = f"""WITH {COUNTED_RATINGS_SQL},
+t AS (SELECT c.rating, u.occupation,
+             coalesce(CAST((c.rated_epoch % 86400 + 86400) % 86400 // 3600 AS INTEGER), 0) AS h
+      FROM counted c LEFT JOIN app_users u ON c.user_id = u.user_id)
+SELECT occupation,
+       CASE WHEN h BETWEEN 7 AND 11 THEN 'morning' WHEN h BETWEEN 12 AND 13 THEN 'lunch'
+            WHEN h BETWEEN 14 AND 17 THEN 'afternoon' WHEN h BETWEEN 18 AND 22 THEN 'evening' ELSE 'night' END AS time_of_day,
+       count(*) AS ratings, avg(rating) AS mean_rating
+FROM t GROUP BY 1, 2"""
