@@ -108,3 +108,28 @@ def keyed_random_split(spark: SparkSession, root: str) -> DataFrame:
     holders = read_table(spark, root, "credit_profiles").select("user_id")
     part = F.when(keyed_bucket(SPLIT_SEED, "user_id") < 8000, "train").otherwise("test")
     return holders.select("user_id", part.alias("part"))
+
+
+# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+
+KEYED_SPLIT_SQL = """
+SELECT user_id,
+       CASE WHEN ('0x' || substr(md5('12345:' || CAST(user_id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 8000
+            THEN 'train' ELSE 'test' END AS part
+FROM credit_profiles"""
+
+
+def _frequency_code(col: str) -> str:
+    return (
+        f"(SELECT {col} AS v, CAST(row_number() OVER (ORDER BY count(*) DESC, {col}) - 1 AS INTEGER) AS code "
+        f"FROM credit_profiles GROUP BY {col})"
+    )
+
+
+CATEGORY_INDEX_SQL = f"""
+SELECT p.user_id, g.code AS gender_idx, s.code AS student_idx, m.code AS married_idx, e.code AS ethnicity_idx
+FROM credit_profiles p
+JOIN {_frequency_code('gender')} g ON p.gender = g.v
+JOIN {_frequency_code('student')} s ON p.student = s.v
+JOIN {_frequency_code('married')} m ON p.married = m.v
+JOIN {_frequency_code('ethnicity')} e ON p.ethnicity = e.v"""

@@ -30,3 +30,30 @@ def feed_json_encode(spark: SparkSession, root: str) -> DataFrame:
     """Per message: compact JSON of msg_id and topic (a null topic is omitted)."""
     msgs = read_table(spark, root, "feed_messages").select("msg_id", "topic").dropDuplicates(["msg_id"])
     return msgs.select("msg_id", json_encode("msg_id", "topic").alias("json"))
+
+
+# Reference SQL (DuckDB dialect), used by the tests to check the jobs above
+# and the streaming jobs over the same feed.
+
+FEED_ENCODE_SQL = """
+SELECT DISTINCT msg_id, CASE WHEN topic IS NULL THEN '{"msg_id":' || msg_id || '}'
+                        ELSE '{"msg_id":' || msg_id || ',"topic":' || to_json(topic) || '}' END AS json
+FROM feed_messages"""
+
+FEED_INT_VALUES_SQL = """vals AS (
+  SELECT DISTINCT msg_id, topic, received_at,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                   AND json_type(payload, '$.value') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(payload, '$.value') AS BIGINT) END AS v
+  FROM feed_messages)"""
+
+FEED_RANGE_SQL = f"WITH {FEED_INT_VALUES_SQL} SELECT msg_id, topic, v AS value FROM vals WHERE v > 120 AND v < 150"
+
+FEED_ROUTING_SQL = f"""WITH {FEED_INT_VALUES_SQL}
+SELECT topic, msg_id, make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 1000000) AS batch_start, v AS value
+FROM vals WHERE topic IN ('feed1', 'feed2', 'feed3', 'feed4', 'feed5') AND v IS NOT NULL"""
+
+FEED_KEY_COUNTS_SQL = f"""WITH {FEED_INT_VALUES_SQL}
+SELECT make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 1000000) AS batch_start,
+       CAST(((v % 10) + 10) % 10 AS INTEGER) AS key, count(*) AS n
+FROM vals WHERE v IS NOT NULL GROUP BY 1, 2"""

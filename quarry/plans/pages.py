@@ -229,3 +229,33 @@ def logistic_param_override(spark: SparkSession, root: str) -> DataFrame:
         F.col("prediction").cast("int").alias("prediction"),
     )
 
+
+
+# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+
+def _number_sql(col: str) -> str:
+    v = f"TRY_CAST(trim({col}) AS DOUBLE)"
+    return f"CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN 0.0 ELSE {v} END"
+
+
+PAGE_CLEANING_SQL = (
+    "SELECT urlid, "
+    + ", ".join(f"{_number_sql(c)} AS {c}" for c in PAGE_FEATURES)
+    + ", CAST(label AS DOUBLE) AS label FROM page_stats"
+)
+
+MISSING_CATEGORY_SQL = "SELECT urlid, url FROM page_stats WHERE alchemy_category = '?'"
+
+_CLAMPED = ", ".join(f"greatest({_number_sql(c)}, 0.0) AS {c}" for c in PAGE_FEATURES)
+_FEATURE_SUMS = " UNION ALL ".join(
+    f"SELECT label, '{c}' AS feature, sum({c}) AS s FROM clamped GROUP BY label" for c in PAGE_FEATURES
+)
+NAIVE_BAYES_SQL = f"""
+WITH clamped AS (SELECT label, {_CLAMPED} FROM page_stats),
+n AS (SELECT count(*) AS n FROM clamped),
+pri AS (SELECT label, ln((count(*) + 1) / ((SELECT n FROM n) + 2)) AS log_prior FROM clamped GROUP BY label),
+sums AS ({_FEATURE_SUMS}),
+tot AS (SELECT label, sum(s) AS total FROM sums GROUP BY label)
+SELECT CAST(sums.label AS INTEGER) AS label, sums.feature, pri.log_prior,
+       ln((sums.s + 1) / (tot.total + {len(PAGE_FEATURES)})) AS log_theta
+FROM sums JOIN tot ON sums.label = tot.label JOIN pri ON sums.label = pri.label"""

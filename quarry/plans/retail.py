@@ -67,3 +67,35 @@ def retail_purchase_regression(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(to_score).select(
         "user_id", F.col("raw_product_id").alias("product_id"), "prediction"
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests to check the cleaning job.
+
+def _whole(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({expr}), '-?[0-9]+') THEN TRY_CAST(trim({expr}) AS INTEGER) END"
+
+
+def _affix(col: str) -> str:
+    t = f"trim({col})"
+    rest = (
+        f"CASE WHEN starts_with({t}, 'P') THEN substr({t}, 2) "
+        f"WHEN ends_with({t}, '+') THEN substr({t}, 1, length({t}) - 1) ELSE {t} END"
+    )
+    return f"CASE WHEN {col} IS NULL THEN 0 ELSE {_whole(rest)} END"
+
+
+RETAIL_CLEANING_SQL = f"""
+SELECT user_id, {_affix('product_id')} AS product_id,
+  CASE WHEN gender = 'M' THEN 1 ELSE 0 END AS gender,
+  CASE WHEN regexp_full_match(age, ' *[0-9]+ *- *[0-9]+ *')
+       THEN CAST((CAST(trim(split_part(age, '-', 1)) AS INTEGER) + CAST(trim(split_part(age, '-', 2)) AS INTEGER)) // 2 AS INTEGER)
+       WHEN regexp_full_match(age, ' *[0-9]+ *\\+ *') THEN CAST(trim(replace(age, '+', '')) AS INTEGER) END AS age,
+  CASE WHEN occupation IS NULL THEN 0 ELSE {_whole('occupation')} END AS occupation,
+  CASE WHEN city_category = 'A' THEN 0 WHEN city_category = 'B' THEN 1 ELSE 2 END AS city_category,
+  {_affix('stay_in_current_city_years')} AS stay_in_current_city_years,
+  CASE WHEN marital_status IS NULL THEN 0 ELSE {_whole('marital_status')} END AS marital_status,
+  CASE WHEN product_category_1 IS NULL THEN 0 ELSE {_whole('product_category_1')} END AS product_category_1,
+  CASE WHEN product_category_2 IS NULL THEN 8 ELSE {_whole('product_category_2')} END AS product_category_2,
+  CASE WHEN product_category_3 IS NULL THEN 8 ELSE {_whole('product_category_3')} END AS product_category_3,
+  {_whole('purchase')} AS purchase
+FROM retail_records"""

@@ -65,3 +65,46 @@ def sensor_ordered_split(spark: SparkSession, root: str) -> DataFrame:
     readings = read_table(spark, root, "sensor_readings").select("reading_id", "read_at")
     split = ordered_split(readings, [F.col("read_at").asc(), F.col("reading_id").asc()], 49)
     return split.select("reading_id", "seq", "part")
+
+
+# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+
+_PAIR_MOMENTS = """SELECT count(*) AS n, avg(speed) AS mx, avg(flow) AS my, stddev_pop(speed) AS sx,
+       stddev_pop(flow) AS sy, covar_pop(speed, flow) AS cxy"""
+
+_ELASTIC_SLOPE = """CASE WHEN sx = 0 OR sy = 0 THEN 0.0
+       ELSE sign(cxy / sx) * greatest(abs(cxy / sx) - 0.24, 0) / (1 + 0.06 / sy) / sx END"""
+
+LINE_FIT_SQL = f"""
+WITH m AS ({_PAIR_MOMENTS} FROM sensor_readings WHERE speed IS NOT NULL AND flow IS NOT NULL),
+s AS (SELECT *, {_ELASTIC_SLOPE} AS slope FROM m)
+SELECT slope, my - slope * mx AS intercept, n FROM s"""
+
+OLS_FIT_SQL = """
+WITH m AS (SELECT count(*) AS n, avg(speed) AS mx, avg(flow) AS my, var_pop(speed) AS vx,
+                  covar_pop(speed, flow) AS cxy, corr(speed, flow) AS r
+           FROM sensor_readings WHERE speed IS NOT NULL AND flow IS NOT NULL)
+SELECT CASE WHEN vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN vx > 0 THEN my - cxy / vx * mx END AS intercept, n,
+       CASE WHEN vx > 0 THEN r * r END AS r2 FROM m"""
+
+_BUCKET = "('0x' || substr(md5('12345:' || CAST(reading_id AS VARCHAR)), 1, 8))::BIGINT % 10000"
+
+SINGLE_PREDICTIONS_SQL = f"""
+WITH m AS ({_PAIR_MOMENTS} FROM sensor_readings
+           WHERE speed IS NOT NULL AND flow IS NOT NULL AND {_BUCKET} < 5000),
+s AS (SELECT *, {_ELASTIC_SLOPE} AS slope FROM m)
+SELECT reading_id, flow, (my - slope * mx) + slope * speed AS prediction
+FROM sensor_readings, s WHERE {_BUCKET} >= 5000 AND speed IS NOT NULL"""
+
+ORDERED_SPLIT_SQL = """
+WITH o AS (SELECT reading_id, row_number() OVER (ORDER BY read_at, reading_id) AS seq FROM sensor_readings),
+n AS (SELECT count(*) AS n FROM sensor_readings)
+SELECT reading_id, seq, CASE WHEN seq <= n * 49 // 100 THEN 'train' ELSE 'test' END AS part FROM o, n"""
+
+STREAM_SCORING_SQL = f"""
+WITH m AS ({_PAIR_MOMENTS} FROM sensor_readings
+           WHERE speed IS NOT NULL AND flow IS NOT NULL AND read_at < TIMESTAMPTZ '2026-02-15 00:00:00+00'),
+s AS (SELECT *, {_ELASTIC_SLOPE} AS slope FROM m)
+SELECT reading_id, read_at, (my - slope * mx) + slope * speed AS prediction
+FROM sensor_readings, s WHERE read_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' AND speed IS NOT NULL"""
