@@ -5,7 +5,8 @@ solves, for every id of the other side, (sum u u^T + reg m I) v = sum r u over
 its m cells.  The normal-equation sums are pre-aggregated inside each input
 partition (one partial row per id and partition), so a very popular film
 never sends its raw cells to a single task; only the partials meet per id.
-Factors stay distributed and are checkpointed after every half-sweep."""
+Factors stay distributed and are written to the checkpoint folder after
+every half-sweep, which cuts the lineage."""
 
 from __future__ import annotations
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import dot
-from quarry.session import checkpoint_root
+from quarry.session import materialize
 
 
 def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
@@ -53,26 +54,39 @@ def _partial_sums(rank: int, target: str):
     return run
 
 
-def _solve(rank: int, reg: float, target: str):
-    """applyInPandas body: add the partials of one id and solve its system."""
+def _batched_solve(rank: int, reg: float, target: str):
+    """mapInPandas body: solve (A + reg m I) v = b for every id of a batch at once."""
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = float(pdf["m"].sum())
-        a = np.sum(np.stack(pdf["ata"].to_numpy()), axis=0).reshape(rank, rank)
-        b = np.sum(np.stack(pdf["atb"].to_numpy()), axis=0)
-        a = a + reg * m * np.eye(rank)
-        v = np.linalg.solve(a, b)
-        return pd.DataFrame({target: [pdf[target].iloc[0]], "factor": [v.tolist()]})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        eye = np.eye(rank)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            m = pdf["m"].to_numpy(dtype=np.float64)
+            a = np.stack(pdf["ata"].to_numpy()).reshape(-1, rank, rank) + reg * m[:, None, None] * eye
+            b = np.stack(pdf["atb"].to_numpy())
+            v = np.linalg.solve(a, b[:, :, None])[:, :, 0]
+            yield pd.DataFrame({target: pdf[target].to_numpy(), "factor": list(v)})
 
     return run
 
 
+def _array_sum(col: str, width: int):
+    """Element-wise sum of the arrays gathered for one id, in the JVM."""
+    zero = F.array_repeat(F.lit(0.0), width)
+    return F.aggregate(F.collect_list(col), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+
 def solve_side(cells: DataFrame, fixed: DataFrame, fixed_id: str, target: str, rank: int, reg: float) -> DataFrame:
     joined = cells.join(fixed, fixed_id).select(target, "rating", "factor")
     key_type = cells.schema[target].dataType.simpleString()
     partial_schema = f"{target} {key_type}, m long, ata array<double>, atb array<double>"
     partials = joined.mapInPandas(_partial_sums(rank, target), partial_schema)
-    return partials.groupBy(target).applyInPandas(_solve(rank, reg, target), f"{target} {key_type}, factor array<double>")
+    # At most one partial per id and input partition, so each gathered list is bounded.
+    summed = partials.groupBy(target).agg(
+        F.sum("m").alias("m"), _array_sum("ata", rank * rank).alias("ata"), _array_sum("atb", rank).alias("atb")
+    )
+    return summed.mapInPandas(_batched_solve(rank, reg, target), f"{target} {key_type}, factor array<double>")
 
 
 def rmse(cells: DataFrame, users: DataFrame, items: DataFrame, user: str, item: str) -> float:
@@ -88,15 +102,14 @@ def alternating_least_squares(
     """Run ``sweeps`` sweeps (items first, then users) from random user factors.
 
     Returns [(sweep, rmse over all cells)], and the final user and item factors."""
-    checkpoint_root(cells.sparkSession)
     cells = cells.select(user, item, F.col("rating").cast("double").alias("rating")).persist()
-    users = initial_factors(cells.select(user).distinct(), user, rank, seed).checkpoint()
+    users = materialize(initial_factors(cells.select(user).distinct(), user, rank, seed), "als-users")
     items = None
     trace = []
     try:
         for sweep in range(1, sweeps + 1):
-            items = solve_side(cells, users, user, item, rank, reg).checkpoint()
-            users = solve_side(cells, items, item, user, rank, reg).checkpoint()
+            items = materialize(solve_side(cells, users, user, item, rank, reg), "als-items")
+            users = materialize(solve_side(cells, items, item, user, rank, reg), "als-users")
             trace.append((sweep, rmse(cells, users, items, user, item)))
     finally:
         cells.unpersist()

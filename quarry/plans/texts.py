@@ -36,11 +36,13 @@ def text_hashed_term_counts(spark: SparkSession, root: str) -> DataFrame:
     42) of each token's UTF-8 bytes, as aligned bucket and count arrays."""
     tokens = text_tokens(spark, root)
     hashed = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=NUM_BUCKETS).transform(tokens)
-    dense = vector_to_array("_tf")
-    buckets = F.filter(F.sequence(F.lit(0), F.lit(NUM_BUCKETS - 1)), lambda i: F.get(dense, i) != 0)
-    with_buckets = hashed.select("snippet_id", dense.alias("_d"), buckets.alias("buckets"))
-    return with_buckets.select(
-        "snippet_id", "buckets", F.transform("buckets", lambda i: F.get(F.col("_d"), i)).alias("counts")
+    dense = hashed.select("snippet_id", vector_to_array("_tf").alias("_d"))
+    # One pass over each array: positions of the non-zero counts, and the counts.
+    positions = F.transform("_d", lambda v, i: F.when(v != 0, i).otherwise(F.lit(-1)))
+    return dense.select(
+        "snippet_id",
+        F.filter(positions, lambda i: i >= 0).alias("buckets"),
+        F.filter("_d", lambda v: v != 0).alias("counts"),
     )
 
 

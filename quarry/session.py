@@ -57,3 +57,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan a single
+    time, and the table survives the loss of any executor."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
