@@ -29,16 +29,19 @@ def purchase_summary(events: DataFrame, user: str, product: str, price: str, by:
     """Purchases, distinct users, exact revenue and the most bought product
     (ties to the smallest name), overall or per ``by`` group.
 
-    Two aggregates over the events: totals with the exact distinct user count,
-    and per-product counts reduced to the top one.  They meet on the group key,
-    which has one row per group on each side (a scalar subquery when ungrouped)."""
+    The events are reduced once to one row per (group, user, product); the
+    totals, the distinct users and the top product are all computed from that
+    much smaller grain, whose shuffle is shared by the branches."""
     by = by or []
-    totals = events.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("purchases"),
+    grain = events.groupBy(*by, user, product).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(price).alias("_rev")
+    )
+    totals = grain.groupBy(*by).agg(
+        F.sum("_n").alias("purchases"),
         F.count_distinct(user).alias("unique_users"),
-        F.sum(price).alias("revenue"),
+        F.sum("_rev").alias("revenue"),
     )
-    per_product = events.groupBy(*by, product).agg(F.count(F.lit(1)).alias("_n"))
+    per_product = grain.groupBy(*by, product).agg(F.sum("_n").alias("_n"))
     top = per_product.groupBy(*by).agg(top_by(F.col("_n"), F.col(product)).alias("_top"))
     if by:
         joined = totals.join(top, by, "left")
