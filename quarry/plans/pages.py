@@ -187,8 +187,12 @@ def page_linear_svm(spark: SparkSession, root: str, iters: int = 10) -> DataFram
     return points.select("urlid", margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
 
 
-def page_classifier_report(spark: SparkSession, root: str) -> DataFrame:
+ALGORITHMS = ["lr", "dt", "rf", "gbt", "nb", "svm"]
+
+
+def page_classifier_report(spark: SparkSession, root: str, algorithms: list[str] | None = None) -> DataFrame:
     """Test accuracy of six classifiers trained on the same keyed 90% split."""
+    algorithms = algorithms or ALGORITHMS
     data = page_vectors(spark, root)
     clamped = page_vectors(spark, root, clamp=True)
     estimators = {
@@ -200,15 +204,18 @@ def page_classifier_report(spark: SparkSession, root: str) -> DataFrame:
     }
     results = []
     for name, (est, source) in estimators.items():
+        if name not in algorithms:
+            continue
         tr, te = _split(source, 9000)
         scored = _predictions(est.fit(tr), te)
         results.append(accuracy(scored, "label", "prediction").select(F.lit(name).alias("algorithm"), "*"))
-    points = svm_points(spark, root, PAGE_FEATURES)
-    w = subgradient_svm(points.filter(F.col("bucket") < 9000), "x", "z", len(PAGE_FEATURES))
-    svm_scored = points.filter(F.col("bucket") >= 9000).select(
-        "label", (dot_literal("x", w) > 0).cast("int").alias("prediction")
-    )
-    results.append(accuracy(svm_scored, "label", "prediction").select(F.lit("svm").alias("algorithm"), "*"))
+    if "svm" in algorithms:
+        points = svm_points(spark, root, PAGE_FEATURES)
+        w = subgradient_svm(points.filter(F.col("bucket") < 9000), "x", "z", len(PAGE_FEATURES))
+        svm_scored = points.filter(F.col("bucket") >= 9000).select(
+            "label", (dot_literal("x", w) > 0).cast("int").alias("prediction")
+        )
+        results.append(accuracy(svm_scored, "label", "prediction").select(F.lit("svm").alias("algorithm"), "*"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -259,3 +266,9 @@ tot AS (SELECT label, sum(s) AS total FROM sums GROUP BY label)
 SELECT CAST(sums.label AS INTEGER) AS label, sums.feature, pri.log_prior,
        ln((sums.s + 1) / (tot.total + {len(PAGE_FEATURES)})) AS log_theta
 FROM sums JOIN tot ON sums.label = tot.label JOIN pri ON sums.label = pri.label"""
+
+
+def classify_pages(spark: SparkSession, root: str, algorithm: str = "rf") -> DataFrame:
+    """Clean, split (keyed 90/10) and classify pages with one algorithm:
+    lr, dt, rf, gbt, nb or svm.  Returns the test accuracy row."""
+    return page_classifier_report(spark, root, [algorithm])

@@ -68,3 +68,10 @@ def read_labeled_tsv(spark: SparkSession, path: str, skip: int = 4) -> DataFrame
 
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in sep)
+
+
+def sql_over_view(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
