@@ -168,3 +168,11 @@ def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
 def dot_literal(a: ColumnOrName, weights: list[float]) -> Column:
     """Dot product of an array column with fixed weights."""
     return dot(a, F.array(*[F.lit(float(w)) for w in weights]))
+
+
+def array_sum_agg(col: ColumnOrName, width: int) -> Column:
+    """Aggregate: element-wise sum of the equal-length double arrays of a group,
+    computed in the JVM.  The arrays of a group are gathered first, so use it on
+    pre-aggregated partials (a bounded number per group), not on raw rows."""
+    zero = F.array_repeat(F.lit(0.0), width)
+    return F.aggregate(F.collect_list(_c(col)), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))

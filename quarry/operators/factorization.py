@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import dot
+from quarry.functions.scalars import array_sum_agg, dot
 from quarry.session import materialize
 
 
@@ -71,12 +71,6 @@ def _batched_solve(rank: int, reg: float, target: str):
     return run
 
 
-def _array_sum(col: str, width: int):
-    """Element-wise sum of the arrays gathered for one id, in the JVM."""
-    zero = F.array_repeat(F.lit(0.0), width)
-    return F.aggregate(F.collect_list(col), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-
-
 def solve_side(cells: DataFrame, fixed: DataFrame, fixed_id: str, target: str, rank: int, reg: float) -> DataFrame:
     joined = cells.join(fixed, fixed_id).select(target, "rating", "factor")
     key_type = cells.schema[target].dataType.simpleString()
@@ -84,7 +78,7 @@ def solve_side(cells: DataFrame, fixed: DataFrame, fixed_id: str, target: str, r
     partials = joined.mapInPandas(_partial_sums(rank, target), partial_schema)
     # At most one partial per id and input partition, so each gathered list is bounded.
     summed = partials.groupBy(target).agg(
-        F.sum("m").alias("m"), _array_sum("ata", rank * rank).alias("ata"), _array_sum("atb", rank).alias("atb")
+        F.sum("m").alias("m"), array_sum_agg("ata", rank * rank).alias("ata"), array_sum_agg("atb", rank).alias("atb")
     )
     return summed.mapInPandas(_batched_solve(rank, reg, target), f"{target} {key_type}, factor array<double>")
 

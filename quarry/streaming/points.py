@@ -6,10 +6,12 @@ w <- w - step * mean((w.x - y) x).  That mean equals (G w - h) / n with the
 batch's Gram matrix G = sum x x^T, h = sum y x and n points, and the batch's
 squared error before the step is (w.G.w - 2 w.h + sum y^2) / n.
 
-So the stream job computes, on the executors, these fixed-size statistics per
-batch (pre-aggregated inside each partition, then added per batch), and only
-the d x d statistics of one batch at a time reach the driver, where the
-recurrence is applied in order.  Weights and errors are stored after each
+So the stream job computes, on the executors, these statistics per batch
+(pre-aggregated inside each partition, then added per batch), and only the
+statistics of one batch at a time reach the driver, where the recurrence is
+applied in order.  A partial covering fewer points than features keeps the
+points themselves instead of their d x d Gram matrix, so a batch never costs
+more than the smaller of its points and d^2 values.  Weights and errors are stored after each
 batch; a restart resumes from the stored weights, and a batch delivered again
 overwrites its own statistics, so it changes nothing."""
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import point_fields
-from quarry.functions.scalars import dot, interval_start
+from quarry.functions.scalars import array_sum_agg, dot, interval_start
 from quarry.session import work_dir
 from quarry.sources.tables import stream_table
 from quarry.streaming.runner import dedup_stream, read_or_empty, run_available
@@ -32,7 +34,10 @@ from quarry.streaming.runner import dedup_stream, read_or_empty, run_available
 DIM = 100
 STEPS = (0.01, 1.0)
 DEDUP_DELAY = "10 minutes"
-STATS_SCHEMA = "batch_start timestamp, n long, yy double, xty array<double>, xtx array<double>"
+STATS_SCHEMA = (
+    "batch_start timestamp, n long, yy double, xty array<double>, xtx array<double>, "
+    "raw_x array<double>, raw_y array<double>"
+)
 MODEL_SCHEMA = "batch_start timestamp, step double, weights array<double>, mse double, rmse double"
 
 
@@ -55,32 +60,33 @@ def _gram_partials(dim: int):
             for start, grp in pdf.groupby("batch_start", sort=False):
                 x = np.stack(grp["features"].to_numpy()).astype(np.float64).reshape(len(grp), dim)
                 y = grp["label"].to_numpy(dtype=np.float64)
-                out.append((start, len(grp), float(y @ y), (x.T @ y).tolist(), (x.T @ x).reshape(-1).tolist()))
-            yield pd.DataFrame(out, columns=["batch_start", "n", "yy", "xty", "xtx"])
+                if len(grp) < dim:
+                    gram, raw_x, raw_y = None, x.reshape(-1).tolist(), y.tolist()
+                else:
+                    gram, raw_x, raw_y = (x.T @ x).reshape(-1).tolist(), None, None
+                out.append((start, len(grp), float(y @ y), (x.T @ y).tolist(), gram, raw_x, raw_y))
+            yield pd.DataFrame(out, columns=["batch_start", "n", "yy", "xty", "xtx", "raw_x", "raw_y"])
 
     return run
 
 
-def _sum_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "batch_start": [pdf["batch_start"].iloc[0]],
-            "n": [int(pdf["n"].sum())],
-            "yy": [float(pdf["yy"].sum())],
-            "xty": [np.sum(np.stack(pdf["xty"].to_numpy()), axis=0).tolist()],
-            "xtx": [np.sum(np.stack(pdf["xtx"].to_numpy()), axis=0).tolist()],
-        }
-    )
-
-
 def batch_statistics(points: DataFrame, dim: int = DIM) -> DataFrame:
     """n, sum y^2, X^T y and X^T X per batch_start (partial sums per partition first)."""
     partials = points.select("batch_start", "label", "features").mapInPandas(_gram_partials(dim), STATS_SCHEMA)
-    return combine_statistics(partials)
-
-
-def combine_statistics(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("batch_start").applyInPandas(_sum_partials, STATS_SCHEMA)
+    return combine_statistics(partials, dim)
+
+
+def combine_statistics(partials: DataFrame, dim: int = DIM) -> DataFrame:
+    """Add the partial statistics of each batch in the JVM (Gram matrices are
+    summed, kept points are concatenated); a batch has at most one partial per
+    input partition and micro-batch."""
+    return partials.groupBy("batch_start").agg(
+        F.sum("n").alias("n"), F.sum("yy").alias("yy"),
+        array_sum_agg("xty", dim).alias("xty"),
+        F.when(F.count("xtx") > 0, array_sum_agg(F.coalesce("xtx", F.array_repeat(F.lit(0.0), dim * dim)), dim * dim)).alias("xtx"),
+        F.flatten(F.collect_list("raw_x")).alias("raw_x"),
+        F.flatten(F.collect_list("raw_y")).alias("raw_y"),
+    )
 
 
 class PointBatchWriter:
@@ -94,6 +100,9 @@ class PointBatchWriter:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
         df = df.persist()
+        if df.isEmpty():
+            df.unpersist()
+            return
         valid = df.filter("valid")
         valid.select("line_id", "arrived_at", "batch_start", "label", "features").write.mode("overwrite").parquet(
             os.path.join(self.out_dir, "points", part)
@@ -132,7 +141,7 @@ def advance_models(
         for row in stored.filter(F.col("batch_start") == F.lit(last)).collect():
             weights[float(row["step"])] = np.array(row["weights"], dtype=np.float64)
     stats = read_or_empty(spark, os.path.join(out_dir, "stats"), STATS_SCHEMA)
-    pending = combine_statistics(stats)
+    pending = combine_statistics(stats, dim)
     if last is not None:
         pending = pending.filter(F.col("batch_start") > F.lit(last))
     if not final:
@@ -152,10 +161,12 @@ def advance_models(
         for stat in pending.orderBy("batch_start").toLocalIterator():
             n = float(stat["n"])
             h = np.array(stat["xty"], dtype=np.float64)
-            g = np.array(stat["xtx"], dtype=np.float64).reshape(dim, dim)
+            g = np.array(stat["xtx"], dtype=np.float64).reshape(dim, dim) if stat["xtx"] is not None else None
+            x = np.array(stat["raw_x"] or [], dtype=np.float64).reshape(-1, dim)
             for s in steps:
                 w = weights[s]
-                gw = g @ w
+                xw = x @ w
+                gw = x.T @ xw + (g @ w if g is not None else 0.0)
                 mse = float((w @ gw - 2.0 * (w @ h) + stat["yy"]) / n)
                 if np.isfinite(mse) and mse < 0:
                     mse = 0.0

@@ -32,15 +32,20 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
 
 
 class BatchLog:
-    """foreachBatch sink that writes each micro-batch under ``<path>/batch_id=<n>``."""
+    """foreachBatch sink that writes each micro-batch under ``<path>/batch_id=<n>``.
+
+    A micro-batch with no rows (such as one that only advances the watermark)
+    writes nothing."""
 
     def __init__(self, path: str, transform=None):
         self.path = path
         self.transform = transform
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        out = self.transform(df) if self.transform else df
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        out = (self.transform(df) if self.transform else df).persist()
+        if not out.isEmpty():
+            out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        out.unpersist()
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
