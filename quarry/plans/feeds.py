@@ -1,4 +1,6 @@
 """Topic-feed jobs over the stored feed: JSON field extraction and encoding.
+Delivered copies of a message are identical rows, so a ``distinct`` on the
+needed columns collapses them with a hash aggregate.
 The streaming jobs (routing, range filter, counts per key) live in
 ``quarry.streaming.feeds``."""
 
@@ -15,7 +17,7 @@ from quarry.sources.tables import read_table
 def feed_json_extract(spark: SparkSession, root: str) -> DataFrame:
     """Per message: topic, value text and seq from the payload, and whether
     the payload is not a valid JSON object."""
-    msgs = read_table(spark, root, "feed_messages").dropDuplicates(["msg_id"])
+    msgs = read_table(spark, root, "feed_messages").select("msg_id", "payload").distinct()
     p = feed_payload(F.col("payload"))
     return msgs.select(
         "msg_id",
@@ -28,7 +30,7 @@ def feed_json_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_json_encode(spark: SparkSession, root: str) -> DataFrame:
     """Per message: compact JSON of msg_id and topic (a null topic is omitted)."""
-    msgs = read_table(spark, root, "feed_messages").select("msg_id", "topic").dropDuplicates(["msg_id"])
+    msgs = read_table(spark, root, "feed_messages").select("msg_id", "topic").distinct()
     return msgs.select("msg_id", json_encode("msg_id", "topic").alias("json"))
 
 

@@ -37,6 +37,11 @@ def page_feature_cleaning(spark: SparkSession, root: str) -> DataFrame:
     return clean_page_features(read_table(spark, root, "page_stats"))
 
 
+def write_page_features(spark: SparkSession, root: str, out_path: str) -> str:
+    page_feature_cleaning(spark, root).write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
 def page_missing_category(spark: SparkSession, root: str, marker: str = "?", keep: bool = True) -> DataFrame:
     """Pages whose category equals ``marker`` exactly (``keep=False``: all others)."""
     pages = read_table(spark, root, "page_stats")
@@ -95,6 +100,11 @@ def page_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     return _fit_and_classify(spark, root, GBTClassifier(maxIter=10, seed=SPLIT_SEED))[1]
 
 
+def report_test_accuracy(predictions: DataFrame) -> dict[str, float]:
+    """n, correct and accuracy of held-out predictions, as a small dict."""
+    return accuracy(predictions, "label", "prediction").first().asDict()
+
+
 def naive_bayes_model(spark: SparkSession, root: str):
     """Multinomial naive Bayes (smoothing 1) on all pages, negatives clamped to 0."""
     data = page_vectors(spark, root, clamp=True)

@@ -23,7 +23,7 @@ def parsed_points(lines: DataFrame) -> DataFrame:
 
 
 def valid_points(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_table(spark, root, "point_lines").dropDuplicates(["line_id"])
+    lines = read_table(spark, root, "point_lines").distinct()
     return parsed_points(lines).filter("valid").select("line_id", "arrived_at", "label", "features")
 
 

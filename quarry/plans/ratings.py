@@ -94,6 +94,11 @@ def rating_fact_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def write_rating_fact_table(spark: SparkSession, root: str, out_path: str) -> str:
+    rating_fact_table(spark, root).write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
 def rating_holdout_per_user(spark: SparkSession, root: str, start: int = 1, stop: int = 10) -> DataFrame:
     """Each user's first ``start..stop`` counted ratings in time go to test, the rest to train."""
     order = [F.col("rated_epoch").asc_nulls_first(), F.col("movie_id").asc()]

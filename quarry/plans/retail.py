@@ -48,6 +48,11 @@ def retail_sales_cleaning(spark: SparkSession, root: str) -> DataFrame:
     return clean_retail(read_table(spark, root, "retail_records"))
 
 
+def write_retail_predictions(spark: SparkSession, root: str, out_path: str) -> str:
+    retail_purchase_regression(spark, root).write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
 def retail_purchase_regression(spark: SparkSession, root: str) -> DataFrame:
     """Elastic net (penalty 0.3, L1 share 0.8, 10 iterations) of purchase on
     the nine coded terms, fitted once on labelled rows and applied to the

@@ -76,6 +76,11 @@ def text_classifier(spark: SparkSession, root: str) -> DataFrame:
     return _scores(text_pipeline().fit(labelled), unlabelled)
 
 
+def write_text_predictions(spark: SparkSession, root: str, out_path: str) -> str:
+    text_classifier(spark, root).write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
 def persist_text_classifier(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Save the unfitted and the fitted pipeline (overwriting), reload the
     fitted one and score the unlabelled snippets with it."""
