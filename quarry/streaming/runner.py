@@ -10,25 +10,58 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" in local or os.path.exists(local)
-
-
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
-    """Process everything available now, then stop.  Progress is kept in
-    ``checkpoint``; running again with the same checkpoint resumes after the
-    last committed micro-batch, so nothing is lost or repeated."""
+def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> dict | None:
+    """Process everything available now, then stop, and return the last
+    progress report.  Progress is kept in ``checkpoint``; running again with
+    the same checkpoint resumes after the last committed micro-batch, so
+    nothing is lost or repeated."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
+    return query.lastProgress
+
+
+def watermark_of(progress: dict | None):
+    """The event-time watermark in a progress report, as a UTC datetime (or None)."""
+    import datetime as dt
+
+    text = ((progress or {}).get("eventTime") or {}).get("watermark")
+    if not text:
+        return None
+    stamp = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return stamp if stamp.timestamp() > 0 else None
+
+
+def finalize_windows(
+    spark: SparkSession, logged: DataFrame, final_path: str, start_col: str, width_seconds: int, watermark
+) -> int:
+    """Append to ``final_path`` the logged windows that ended at or before the
+    watermark and are not there yet.  Such a window can no longer change, so
+    each is written exactly once.  Returns the number appended."""
+    if watermark is None:
+        return 0
+    end = F.col(start_col) + F.make_interval(secs=F.lit(width_seconds))
+    cutoff = F.timestamp_micros(F.lit(int(watermark.timestamp() * 1_000_000)))
+    done = logged.filter(end <= cutoff)
+    try:
+        existing = spark.read.parquet(final_path).select(start_col)
+        done = done.join(existing, start_col, "left_anti")
+    except AnalysisException:
+        pass
+    done = done.persist()
+    n = done.count()
+    if n:
+        done.write.mode("append").parquet(final_path)
+    done.unpersist()
+    return n
 
 
 class BatchLog:
@@ -49,19 +82,12 @@ class BatchLog:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(path) and _has_data(path):
+    """The table at ``path``, or an empty frame with ``schema`` when nothing
+    has been written there yet (a stream that produced no rows)."""
+    try:
         return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _has_data(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return True
-    for _, _, files in os.walk(local):
-        if any(f.endswith(".parquet") for f in files):
-            return True
-    return False
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:

@@ -143,3 +143,20 @@ def test_sensor_scoring_uses_saved_model_across_restart(spark, data_dir, scratch
     out = sensor_streams.run_sensor_scoring(spark, root, out_dir, model, max_files=1)
     out = sensor_streams.run_sensor_scoring(spark, root, out_dir, model, max_files=1)
     assert_same(spark.read.parquet(out), duck_over(root), sensors.STREAM_SCORING_SQL)
+
+
+def test_finalized_windows_are_written_once(spark, purchase_input, scratch):
+    root, target, chunks = purchase_input
+    out_dir = os.path.join(scratch, "out")
+    for i in range(3):
+        deliver(target, chunks, i)
+        out = purchase_streams.run_event_time_windows(spark, root, out_dir)
+        purchase_streams.run_hourly_users(spark, root, out_dir)
+    final = spark.read.parquet(os.path.join(out_dir, "final_event_windows"))
+    latest = {r.window_start: (r.purchases, r.revenue) for r in purchase_streams.read_event_time_windows(spark, out).collect()}
+    rows = final.collect()
+    assert rows and len(rows) == len({r.window_start for r in rows})
+    assert all(latest[r.window_start] == (r.purchases, r.revenue) for r in rows)
+    assert len(rows) < len(latest)
+    hours = spark.read.parquet(os.path.join(out_dir, "finished_hours")).collect()
+    assert hours and len(hours) == len({r.hour_start for r in hours})
