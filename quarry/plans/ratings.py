@@ -152,10 +152,10 @@ t AS (SELECT *, {HOUR_SQL} AS h FROM counted)
 SELECT user_id, movie_id, rating, rated_epoch, h AS hour, {TIME_OF_DAY_SQL} AS time_of_day FROM t"""
 
 UPSERT_RATINGS_SQL = f"""WITH {COUNTED_RATINGS_SQL}
-SELECT user_id, movie_id, rating, rated_epoch, to_timestamp(rated_epoch) AS rated_at FROM counted"""
+SELECT user_id, movie_id, rating, rated_epoch, make_timestamp(rated_epoch * 1000000) AS rated_at FROM counted"""
 
 RATING_FACT_SQL = f"""WITH {COUNTED_RATINGS_SQL}
-SELECT c.user_id, c.movie_id, c.rating, to_timestamp(c.rated_epoch) AS rated_at,
+SELECT c.user_id, c.movie_id, c.rating, make_timestamp(c.rated_epoch * 1000000) AS rated_at,
        CASE WHEN regexp_full_match(trim(u.age), '-?[0-9]+') THEN TRY_CAST(trim(u.age) AS INTEGER) END AS age,
        u.gender, u.occupation, f.title,
        CASE WHEN f.movie_id IS NULL THEN NULL ELSE ({YEAR_SQL}) END AS release_year

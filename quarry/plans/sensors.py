@@ -106,5 +106,5 @@ STREAM_SCORING_SQL = f"""
 WITH m AS ({_PAIR_MOMENTS} FROM sensor_readings
            WHERE speed IS NOT NULL AND flow IS NOT NULL AND read_at < TIMESTAMPTZ '2026-02-15 00:00:00+00'),
 s AS (SELECT *, {_ELASTIC_SLOPE} AS slope FROM m)
-SELECT reading_id, read_at, (my - slope * mx) + slope * speed AS prediction
+SELECT reading_id, make_timestamp(epoch_us(read_at)) AS read_at, (my - slope * mx) + slope * speed AS prediction
 FROM sensor_readings, s WHERE read_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' AND speed IS NOT NULL"""

@@ -254,3 +254,27 @@ def test_hourly_users_within_five_percent(spark, root):
     got = {r["hour_start"]: r["users_approx"] for r in purchase_streams.purchase_hourly_users_approx(spark, root).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_feed_lateness_against_exact_ranks(spark, root):
+    import datetime as dt
+
+    from quarry.plans import purchases
+
+    rows = duck(root).execute(
+        "SELECT DISTINCT line_id, epoch_us(emitted_at), epoch_us(arrived_at) FROM purchase_lines"
+    ).fetchall()
+    hours = {}
+    for _, e, a in rows:
+        hours.setdefault(a - a % 3_600_000_000, []).append((a - e) / 1e6)
+    got = {r.hour_start: r for r in purchases.purchase_feed_lateness(spark, root).collect()}
+    assert len(got) == len(hours)
+    for start, delays in hours.items():
+        r = got[dt.datetime.fromtimestamp(start / 1e6, dt.timezone.utc).replace(tzinfo=None)]
+        delays.sort()
+        n = len(delays)
+        assert r.events == n and r.max_delay == pytest.approx(delays[-1])
+        assert r.late_share == pytest.approx(sum(d > 60 for d in delays) / n)
+        for p, v in ((0.5, r.p50_delay), (0.95, r.p95_delay), (0.99, r.p99_delay)):
+            ranks = [i + 1 for i, d in enumerate(delays) if d == pytest.approx(v)]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= max(1, 0.001 * n) + 1
