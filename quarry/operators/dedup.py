@@ -35,11 +35,6 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def one_per_id(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows that share ``key`` (delivered copies) to one."""
-    return df.dropDuplicates([key])
-
-
 def top_by(count: Column, name: Column) -> Column:
     """Aggregate giving the struct (neg_count, name) of the most frequent name,
     ties to the smallest name in byte order: ``min`` of (-count, name)."""

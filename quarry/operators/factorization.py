@@ -31,7 +31,7 @@ def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFr
 
 
 def _partial_sums(rank: int, target: str):
-    """mapInPandas body: per target id within one batch, m, sum u u^T and sum r u."""
+    """mapInPandas body: per target id within one batch, m, sum u u^T, sum r u and sum r^2."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -46,16 +46,18 @@ def _partial_sums(rank: int, target: str):
             outer = (u[:, :, None] * u[:, None, :]).reshape(len(u), rank * rank)
             ata = np.add.reduceat(outer, starts, axis=0)
             atb = np.add.reduceat(u * r[:, None], starts, axis=0)
+            rr = np.add.reduceat(r * r, starts)
             m = np.diff(np.r_[starts, len(keys)])
             yield pd.DataFrame(
-                {target: keys[starts], "m": m, "ata": list(ata), "atb": list(atb)}
+                {target: keys[starts], "m": m, "ata": list(ata), "atb": list(atb), "rr": rr}
             )
 
     return run
 
 
 def _batched_solve(rank: int, reg: float, target: str):
-    """mapInPandas body: solve (A + reg m I) v = b for every id of a batch at once."""
+    """mapInPandas body: solve (A + reg m I) v = b for every id of a batch at
+    once, and the id's squared error over its cells, sum r^2 - 2 v.b + v^T A v."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         eye = np.eye(rank)
@@ -63,10 +65,13 @@ def _batched_solve(rank: int, reg: float, target: str):
             if pdf.empty:
                 continue
             m = pdf["m"].to_numpy(dtype=np.float64)
-            a = np.stack(pdf["ata"].to_numpy()).reshape(-1, rank, rank) + reg * m[:, None, None] * eye
+            gram = np.stack(pdf["ata"].to_numpy()).reshape(-1, rank, rank)
             b = np.stack(pdf["atb"].to_numpy())
-            v = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-            yield pd.DataFrame({target: pdf[target].to_numpy(), "factor": list(v)})
+            v = np.linalg.solve(gram + reg * m[:, None, None] * eye, b[:, :, None])[:, :, 0]
+            sse = pdf["rr"].to_numpy(dtype=np.float64) - 2 * np.einsum("ij,ij->i", v, b) + np.einsum(
+                "ij,ijk,ik->i", v, gram, v
+            )
+            yield pd.DataFrame({target: pdf[target].to_numpy(), "factor": list(v), "sse": sse})
 
     return run
 
@@ -74,18 +79,22 @@ def _batched_solve(rank: int, reg: float, target: str):
 def solve_side(cells: DataFrame, fixed: DataFrame, fixed_id: str, target: str, rank: int, reg: float) -> DataFrame:
     joined = cells.join(fixed, fixed_id).select(target, "rating", "factor")
     key_type = cells.schema[target].dataType.simpleString()
-    partial_schema = f"{target} {key_type}, m long, ata array<double>, atb array<double>"
+    partial_schema = f"{target} {key_type}, m long, ata array<double>, atb array<double>, rr double"
     partials = joined.mapInPandas(_partial_sums(rank, target), partial_schema)
     # At most one partial per id and input partition, so each gathered list is bounded.
     summed = partials.groupBy(target).agg(
-        F.sum("m").alias("m"), array_sum_agg("ata", rank * rank).alias("ata"), array_sum_agg("atb", rank).alias("atb")
+        F.sum("m").alias("m"), array_sum_agg("ata", rank * rank).alias("ata"), array_sum_agg("atb", rank).alias("atb"),
+        F.sum("rr").alias("rr"),
+    )
+    return summed.mapInPandas(
+        _batched_solve(rank, reg, target), f"{target} {key_type}, factor array<double>, sse double"
     )
-    return summed.mapInPandas(_batched_solve(rank, reg, target), f"{target} {key_type}, factor array<double>")
 
 
 def rmse(cells: DataFrame, users: DataFrame, items: DataFrame, user: str, item: str) -> float:
-    u = users.withColumnRenamed("factor", "_u")
-    v = items.withColumnRenamed("factor", "_v")
+    """Root mean square of rating - u.v over all cells, by joining the cells to both factor tables."""
+    u = users.select(user, F.col("factor").alias("_u"))
+    v = items.select(item, F.col("factor").alias("_v"))
     err = cells.join(u, user).join(v, item).select((F.col("rating") - dot("_u", "_v")).alias("e"))
     return float(err.agg(F.sqrt(F.avg(F.col("e") * F.col("e")))).first()[0])
 
@@ -95,16 +104,21 @@ def alternating_least_squares(
 ) -> tuple[list[tuple[int, float]], DataFrame, DataFrame]:
     """Run ``sweeps`` sweeps (items first, then users) from random user factors.
 
-    Returns [(sweep, rmse over all cells)], and the final user and item factors."""
+    Returns [(sweep, rmse over all cells)], and the final user and item factors.
+    The error after a sweep comes from the user solves themselves (each user's
+    squared error from its normal-equation sums), so no extra pass is needed."""
     cells = cells.select(user, item, F.col("rating").cast("double").alias("rating")).persist()
+    n_cells = cells.count()
     users = materialize(initial_factors(cells.select(user).distinct(), user, rank, seed), "als-users")
+    users = users.withColumn("sse", F.lit(0.0))
     items = None
     trace = []
     try:
         for sweep in range(1, sweeps + 1):
             items = materialize(solve_side(cells, users, user, item, rank, reg), "als-items")
             users = materialize(solve_side(cells, items, item, user, rank, reg), "als-users")
-            trace.append((sweep, rmse(cells, users, items, user, item)))
+            sse = users.agg(F.sum("sse")).first()[0] or 0.0
+            trace.append((sweep, float(np.sqrt(max(sse, 0.0) / n_cells)) if n_cells else float("nan")))
     finally:
         cells.unpersist()
     return trace, users, items

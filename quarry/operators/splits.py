@@ -1,32 +1,14 @@
-"""Repeatable splits: keyed random splits, per-user holdouts, contiguous folds
-and ordered splits."""
+"""Repeatable splits: per-user holdouts, contiguous folds and ordered splits
+(keyed random splits are ``quarry.operators.features.random_split``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import keyed_bucket
 from quarry.operators.ranking import global_row_number
 
 
-def with_bucket(df: DataFrame, seed: int | str, *keys: str, name: str = "bucket") -> DataFrame:
-    return df.withColumn(name, keyed_bucket(seed, *keys))
-
-
-def keyed_split(df: DataFrame, seed: int, keys: list[str], train_share: float) -> tuple[DataFrame, DataFrame]:
-    """Train and test parts from a hash of the key; independent of row order
-    and partitioning, unlike ``randomSplit``."""
-    b = keyed_bucket(seed, *keys)
-    cut = int(round(train_share * 10000))
-    return df.filter(b < cut), df.filter(b >= cut)
-
-
-def label_split(df: DataFrame, seed: int, keys: list[str], train_share: float, name: str = "part") -> DataFrame:
-    cut = int(round(train_share * 10000))
-    return df.withColumn(name, F.when(keyed_bucket(seed, *keys) < cut, "train").otherwise("test"))
-
-
 def holdout_per_user(
     df: DataFrame, user: str, order: list[Column], start: int = 1, stop: int = 10
 ) -> DataFrame:

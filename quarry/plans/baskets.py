@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +25,6 @@ def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.3)
     return found.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 
 
-def min_count(n: int, min_support: float) -> int:
-    return int(math.ceil(min_support * n))
 
 
 # Reference SQL (DuckDB dialect), used by the tests to check basket parsing.

@@ -201,3 +201,14 @@ def test_replay_and_stream_sink(spark, scratch):
 def test_sql_over_views(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     assert text.sql_over_view(spark, "SELECT sum(x) AS s FROM t", t=a).first().s == 3
+
+
+def test_als_error_from_normal_equations_matches_join(spark):
+    from quarry.operators import factorization as fz
+
+    rows = [(u, i, float((u * 7 + i * 3) % 5 + 1)) for u in range(40) for i in range(25) if (u + i) % 3]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    trace, users, items = fz.alternating_least_squares(cells, "user_id", "movie_id", rank=3, reg=0.01, sweeps=3)
+    direct = fz.rmse(cells, users, items, "user_id", "movie_id")
+    assert trace[-1][1] == pytest.approx(direct, rel=1e-9)
+    assert trace[-1][1] <= trace[0][1]

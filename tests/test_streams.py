@@ -6,7 +6,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from compare import assert_same, duck
+from compare import assert_same
 
 from quarry.plans import feeds, purchases, sensors
 from quarry.streaming import feeds as feed_streams
