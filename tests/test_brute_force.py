@@ -278,3 +278,45 @@ def test_feed_lateness_against_exact_ranks(spark, root):
         for p, v in ((0.5, r.p50_delay), (0.95, r.p95_delay), (0.99, r.p99_delay)):
             ranks = [i + 1 for i, d in enumerate(delays) if d == pytest.approx(v)]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= max(1, 0.001 * n) + 1
+
+
+def test_parsed_points_match_python_parse(spark, root):
+    want = {p[0]: (p[2], list(p[3])) for p in _valid_points(root)}
+    got = {r.line_id: (r.label, r.features) for r in point_streams.parse_labeled_points(spark, root).collect()}
+    assert got == want
+
+
+def test_coefficient_table_matches_closed_form(spark, root):
+    from quarry.plans import sensors
+
+    pairs = np.array(duck(root).execute(
+        "SELECT speed, flow FROM sensor_readings WHERE speed IS NOT NULL AND flow IS NOT NULL"
+    ).fetchall())
+    x, y = pairs[:, 0], pairs[:, 1]
+    n = len(x)
+    sxx = ((x - x.mean()) ** 2).sum()
+    slope = ((x - x.mean()) * (y - y.mean())).sum() / sxx
+    intercept = y.mean() - slope * x.mean()
+    s2 = ((y - intercept - slope * x) ** 2).sum() / (n - 2)
+    se = {"speed": math.sqrt(s2 / sxx), "intercept": math.sqrt(s2 * (1 / n + x.mean() ** 2 / sxx))}
+    coef = {"speed": slope, "intercept": intercept}
+    got = {r.term: r for r in sensors.sensor_coefficient_table(spark, root).collect()}
+    assert set(got) == {"speed", "intercept"}
+    for term, r in got.items():
+        assert r.coefficient == pytest.approx(coef[term], rel=1e-9)
+        assert r.std_err == pytest.approx(se[term], rel=1e-6)
+        assert r.t_value == pytest.approx(coef[term] / se[term], rel=1e-6)
+        # With thousands of degrees of freedom Student's t is within 1e-3 of the normal.
+        normal_p = math.erfc(abs(r.t_value) / math.sqrt(2))
+        assert r.p_value == pytest.approx(normal_p, abs=1e-3)
+
+
+def test_logistic_grid_search_reports_all_candidates(spark, data_dir):
+    large = os.path.join(data_dir, "sf0.1")
+    _, predictions, report = pages.grid_search(spark, large)
+    assert len(report) == 20 and sum(1 for _, _, best in report if best) == 1
+    best_score = max(s for _, s, _ in report)
+    assert [s for _, s, best in report if best] == [best_score]
+    acc = pages.accuracy(predictions, "label", "prediction").first()
+    counts = [r["count"] for r in predictions.groupBy("label").count().collect()]
+    assert acc["accuracy"] >= max(counts) / sum(counts)
