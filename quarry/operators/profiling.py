@@ -145,3 +145,29 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct().orderBy(col)
+
+
+def count_by_year(df: DataFrame, date_col: str, default: int = 1900, name: str = "n") -> DataFrame:
+    """Rows per year taken from the last four characters of a date text,
+    the ``default`` year standing for unknown dates."""
+    from quarry.functions.scalars import year_from_suffix
+
+    return df.groupBy(year_from_suffix(date_col, default).alias("year")).agg(F.count(F.lit(1)).alias(name))
+
+
+def item_age_counts(df: DataFrame, date_col: str, as_of: int, default: int = 1900, name: str = "n") -> DataFrame:
+    """Rows per age (as_of minus year), unknown dates left out."""
+    from quarry.functions.scalars import year_from_suffix
+
+    year = year_from_suffix(date_col, default)
+    return df.filter(year != default).groupBy((F.lit(as_of) - year).cast("int").alias("age")).agg(
+        F.count(F.lit(1)).alias(name)
+    )
+
+
+def activity_per_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
+    """Rows per key, positioned from least to most active (ties by key)."""
+    from quarry.operators.ranking import ranked_counts
+
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return ranked_counts(counts, name, key, ascending=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import year_from_suffix
 from quarry.operators.dedup import counted_ratings
-from quarry.operators.profiling import mean_median, truncated_median
+from quarry.operators.profiling import count_by_year, item_age_counts, mean_median, truncated_median
 from quarry.sources.tables import read_table
 
 UNKNOWN_YEAR = 1900
@@ -46,18 +46,13 @@ def write_movie_catalog(spark: SparkSession, root: str, out_path: str) -> str:
 
 def movie_year_counts(spark: SparkSession, root: str) -> DataFrame:
     """Films per release year, the sentinel year for unknown dates included."""
-    films = read_table(spark, root, "films")
-    return films.groupBy(year_from_suffix("release_date").alias("release_year")).agg(
-        F.count(F.lit(1)).alias("films")
-    )
+    counts = count_by_year(read_table(spark, root, "films"), "release_date", UNKNOWN_YEAR, "films")
+    return counts.withColumnRenamed("year", "release_year")
 
 
 def movie_age_counts(spark: SparkSession, root: str, as_of: int = 2026) -> DataFrame:
     """Films per age (as_of minus release year), unknown dates left out."""
-    years = known_years(read_table(spark, root, "films"))
-    return years.groupBy((F.lit(as_of) - F.col("year")).cast("int").alias("age")).agg(
-        F.count(F.lit(1)).alias("films")
-    )
+    return item_age_counts(read_table(spark, root, "films"), "release_date", as_of, UNKNOWN_YEAR, "films")
 
 
 def movie_year_imputation(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import epoch_to_timestamp, hour_of_day, time_of_day, whole_number
 from quarry.operators.dedup import counted_ratings
-from quarry.operators.ranking import ranked_counts
+from quarry.operators.profiling import activity_per_key
 from quarry.operators.splits import holdout_per_user, kfold_contiguous
 from quarry.plans.films import COUNTED_RATINGS_SQL, YEAR_SQL, typed_catalogue
 from quarry.sources.tables import read_table
@@ -34,8 +34,8 @@ def rating_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def ratings_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Counted ratings per user, positions from least to most active."""
-    counts = ratings(spark, root).groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))
-    return ranked_counts(counts, "ratings", "user_id", ascending=True).select("position", "user_id", "ratings")
+    ranked = activity_per_key(ratings(spark, root), "user_id", "ratings")
+    return ranked.select("position", "user_id", "ratings")
 
 
 def rating_time_of_day(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from quarry.functions.parsing import feed_payload
 from quarry.functions.scalars import interval_start
 from quarry.session import work_dir
 from quarry.sources.tables import stream_table
+from quarry.streaming.operators import count_by_key, filter_range, route_topics
 from quarry.streaming.runner import BatchLog, dedup_stream, latest_rows, read_or_empty, run_available
 
 DEDUP_DELAY = "10 minutes"
@@ -30,8 +31,8 @@ def run_topic_routing(
 ) -> str:
     """Append integer-valued messages of ``topics`` to a table partitioned by topic."""
     topics = topics or FEED_TOPICS
-    routed = feed_stream(spark, root, max_files).filter(
-        F.col("topic").isin(topics) & F.col("_p.int_value").isNotNull()
+    routed = route_topics(feed_stream(spark, root, max_files), "topic", topics).filter(
+        F.col("_p.int_value").isNotNull()
     ).select(
         "topic", "msg_id", interval_start("received_at", 1).alias("batch_start"), F.col("_p.int_value").alias("value")
     )
@@ -55,9 +56,7 @@ def run_value_range_filter(
 ) -> str:
     """Append messages whose integer value v has lo < v < hi."""
     v = F.col("_p.int_value")
-    matches = feed_stream(spark, root, max_files).filter((v > lo) & (v < hi)).select(
-        "msg_id", "topic", v.alias("value")
-    )
+    matches = filter_range(feed_stream(spark, root, max_files), v, lo, hi).select("msg_id", "topic", v.alias("value"))
     out = os.path.join(out_dir, "in_range")
     writer = matches.writeStream.format("parquet").outputMode("append")
     run_available(writer, os.path.join(out_dir, "checkpoint_in_range"), out)
@@ -72,9 +71,7 @@ def feed_value_range_filter(spark: SparkSession, root: str) -> DataFrame:
 def run_count_by_key(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> str:
     """Counts per one-second batch and key (value mod 10), fresh in each batch."""
     keyed = feed_stream(spark, root, max_files).filter(F.col("_p.int_value").isNotNull())
-    counts = keyed.groupBy(
-        F.window("received_at", "1 second"), F.pmod(F.col("_p.int_value"), F.lit(10)).cast("int").alias("key")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    counts = count_by_key(keyed, "received_at", 1, F.pmod(F.col("_p.int_value"), F.lit(10)).cast("int"))
     out = os.path.join(out_dir, "key_counts")
     writer = counts.writeStream.outputMode("update").foreachBatch(
         BatchLog(out, lambda df: df.withColumn("batch_start", F.col("window.start")).drop("window"))

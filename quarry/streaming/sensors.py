@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.operators.regression import elastic_net_line, load_line, save_line
 from quarry.session import work_dir
 from quarry.sources.tables import read_table, stream_table
+from quarry.streaming.operators import score_line
 from quarry.streaming.runner import read_or_empty, run_available
 
 CUTOFF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
@@ -34,9 +35,8 @@ def run_sensor_scoring(
     at or after ``cutoff`` that has a speed."""
     slope, intercept = load_line(spark, model_path)
     readings = stream_table(spark, root, "sensor_readings", max_files)
-    scored = readings.filter((F.col("read_at") >= _cutoff_col(cutoff)) & F.col("speed").isNotNull()).select(
-        "reading_id", "read_at", (F.lit(intercept) + F.lit(slope) * F.col("speed")).alias("prediction")
-    )
+    arriving = readings.filter((F.col("read_at") >= _cutoff_col(cutoff)) & F.col("speed").isNotNull())
+    scored = score_line(arriving, "speed", slope, intercept).select("reading_id", "read_at", "prediction")
     out = os.path.join(out_dir, "scored")
     run_available(scored.writeStream.format("parquet").outputMode("append"), os.path.join(out_dir, "checkpoint_scored"), out)
     return out
