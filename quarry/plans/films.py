@@ -12,13 +12,16 @@ from quarry.operators.profiling import count_by_year, item_age_counts, mean_medi
 from quarry.sources.tables import read_table
 
 UNKNOWN_YEAR = 1900
+GENRE_COUNT = 19  # genre positions 0-18
 
 
 def typed_catalogue(films: DataFrame) -> DataFrame:
     """movie_id, title, release_year (sentinel 1900 when unknown), genres (the
-    positions 0-18 whose flag is 1, ascending), url and video_release_date."""
+    positions 0-18 whose flag is 1, ascending), url and video_release_date.
+    The positions are read without leaving the JVM: a filter over 0..18."""
     flags = F.col("genre_flags")
-    genres = F.filter(F.sequence(F.lit(0), F.size(flags) - 1), lambda i: F.get(flags, i) == 1)
+    last = F.least(F.size(flags), F.lit(GENRE_COUNT)) - 1
+    genres = F.filter(F.sequence(F.lit(0), last), lambda i: F.get(flags, i) == 1)
     genres = F.when(F.size(flags) > 0, genres).otherwise(F.array().cast("array<int>"))
     return films.select(
         "movie_id",
@@ -140,7 +143,7 @@ COUNTED_RATINGS_SQL = """counted AS (
 
 MOVIE_CATALOG_SQL = f"""
 SELECT movie_id, title, {YEAR_SQL} AS release_year,
-       CAST(list_filter(range(0, len(genre_flags)), lambda i: genre_flags[i + 1] = 1) AS INTEGER[]) AS genres,
+       CAST(list_filter(range(0, least(len(genre_flags), 19)), lambda i: genre_flags[i + 1] = 1) AS INTEGER[]) AS genres,
        url, video_release_date
 FROM films"""
 
@@ -176,6 +179,6 @@ FROM per LEFT JOIN films f ON per.movie_id = f.movie_id"""
 
 GENRE_RATING_PROFILE_SQL = f"""
 WITH {COUNTED_RATINGS_SQL},
-g AS (SELECT movie_id, unnest(list_filter(range(0, len(genre_flags)), lambda i: genre_flags[i + 1] = 1)) AS genre FROM films)
+g AS (SELECT movie_id, unnest(list_filter(range(0, least(len(genre_flags), 19)), lambda i: genre_flags[i + 1] = 1)) AS genre FROM films)
 SELECT CAST(g.genre AS INTEGER) AS genre, count(*) AS ratings, avg(c.rating) AS mean_rating
 FROM counted c JOIN g ON c.movie_id = g.movie_id GROUP BY g.genre"""
