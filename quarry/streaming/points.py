@@ -126,13 +126,15 @@ def _stored_models(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def advance_models(
     spark: SparkSession, out_dir: str, steps: tuple[float, ...] = STEPS, dim: int = DIM, final: bool = True,
-    chunk: int = 500,
+    chunk: int = 500, iters: int = 1,
 ) -> int:
     """Apply the batches not yet applied, in time order, to every model.
 
-    Starts from the last stored weights (zero weights if none).  With
-    ``final=False`` the newest batch is held back, since more of its points may
-    still arrive.  Returns the number of batches applied."""
+    Starts from the last stored weights (zero weights if none) and takes
+    ``iters`` gradient steps per batch; the error is measured before the first.
+    Since the batch statistics are kept, extra steps need no pass over the
+    points.  With ``final=False`` the newest batch is held back, since more of
+    its points may still arrive.  Returns the number of batches applied."""
     stored = _stored_models(spark, out_dir)
     done = stored.agg(F.max("batch_start").alias("last"), F.max("run").alias("run")).first()
     last, run = done["last"], (done["run"] + 1 if done["run"] is not None else 0)
@@ -165,12 +167,15 @@ def advance_models(
             x = np.array(stat["raw_x"] or [], dtype=np.float64).reshape(-1, dim)
             for s in steps:
                 w = weights[s]
-                xw = x @ w
-                gw = x.T @ xw + (g @ w if g is not None else 0.0)
-                mse = float((w @ gw - 2.0 * (w @ h) + stat["yy"]) / n)
+                mse = None
+                for _ in range(iters):
+                    gw = x.T @ (x @ w) + (g @ w if g is not None else 0.0)
+                    if mse is None:
+                        mse = float((w @ gw - 2.0 * (w @ h) + stat["yy"]) / n)
+                    w = w - s * (gw - h) / n
                 if np.isfinite(mse) and mse < 0:
                     mse = 0.0
-                weights[s] = w - s * (gw - h) / n
+                weights[s] = w
                 rows.append((stat["batch_start"], float(s), weights[s].tolist(), mse, float(np.sqrt(mse))))
             applied += 1
             if applied % chunk == 0:
