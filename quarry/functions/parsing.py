@@ -20,17 +20,18 @@ def purchase_fields(line: Column) -> Column:
     user = F.trim(F.get(parts, 0))
     product = F.trim(F.get(parts, 1))
     price_text = F.trim(F.get(parts, 2))
+    price = price_text.try_cast("decimal(10,2)")
     reason = (
         F.when(n != 3, F.lit("field_count"))
         .when((user == "") | (product == ""), F.lit("empty_field"))
-        .when(~plain_decimal(price_text), F.lit("bad_price"))
+        .when(~plain_decimal(price_text) | price.isNull(), F.lit("bad_price"))
     )
     valid = reason.isNull()
     return F.struct(
         valid.alias("valid"),
         F.when(valid, user).alias("user"),
         F.when(valid, product).alias("product"),
-        F.when(valid, price_text.cast("decimal(10,2)")).alias("price"),
+        F.when(valid, price).alias("price"),
         reason.alias("reason"),
     )
 

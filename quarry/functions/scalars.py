@@ -70,10 +70,10 @@ def range_midpoint(text: ColumnOrName) -> Column:
     t = _c(text)
     pair = r"^ *([0-9]+) *- *([0-9]+) *$"
     plus = r"^ *([0-9]+) *\+ *$"
-    lo = F.regexp_extract(t, pair, 1).try_cast("int")
-    hi = F.regexp_extract(t, pair, 2).try_cast("int")
+    lo = F.regexp_extract(t, pair, 1).try_cast("long")
+    hi = F.regexp_extract(t, pair, 2).try_cast("long")
     return (
-        F.when(t.rlike(pair), ((lo + hi) / 2).cast("int"))
+        F.when(t.rlike(pair), F.try_divide(F.try_add(lo, hi), F.lit(2)).cast("long").try_cast("int"))
         .when(t.rlike(plus), F.regexp_extract(t, plus, 1).try_cast("int"))
     )
 
