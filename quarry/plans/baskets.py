@@ -27,7 +27,7 @@ def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.3)
 
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check basket parsing.
+# SQL stating the same result (DuckDB dialect), used by the tests to check basket parsing.
 BASKET_ITEMS_SQL = """
 SELECT basket_id, list_sort(list_distinct(list_filter(string_split(line, ' '), lambda s: s <> ''))) AS items,
        CAST(len(list_distinct(list_filter(string_split(line, ' '), lambda s: s <> ''))) AS INTEGER) AS n_items

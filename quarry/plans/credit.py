@@ -110,7 +110,7 @@ def keyed_random_split(spark: SparkSession, root: str) -> DataFrame:
     return holders.select("user_id", part.alias("part"))
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# SQL stating the same result (DuckDB dialect), used by the tests to check the jobs above.
 
 KEYED_SPLIT_SQL = """
 SELECT user_id,

@@ -34,7 +34,7 @@ def feed_json_encode(spark: SparkSession, root: str) -> DataFrame:
     return msgs.select("msg_id", json_encode("msg_id", "topic").alias("json"))
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above
+# SQL stating the same result (DuckDB dialect), used by the tests to check the jobs above
 # and the streaming jobs over the same feed.
 
 FEED_ENCODE_SQL = """

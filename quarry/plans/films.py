@@ -127,7 +127,7 @@ def genre_rating_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# SQL stating the same results (DuckDB dialect, tables as views under their names), used by
 # the tests to check the jobs above.
 
 YEAR_SQL = (

@@ -248,7 +248,7 @@ def logistic_param_override(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# SQL stating the same result (DuckDB dialect), used by the tests to check the jobs above.
 
 def _number_sql(col: str) -> str:
     v = f"TRY_CAST(trim({col}) AS DOUBLE)"

@@ -131,7 +131,7 @@ def write_rating_folds(spark: SparkSession, root: str, out_dir: str, k: int = 5)
     return paths
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# SQL stating the same result (DuckDB dialect), used by the tests to check the jobs above.
 
 
 HOUR_SQL = "coalesce(CAST((rated_epoch % 86400 + 86400) % 86400 // 3600 AS INTEGER), 0)"

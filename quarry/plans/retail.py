@@ -74,7 +74,7 @@ def retail_purchase_regression(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check the cleaning job.
+# SQL stating the same result (DuckDB dialect), used by the tests to check the cleaning job.
 
 def _whole(expr: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({expr}), '-?[0-9]+') THEN TRY_CAST(trim({expr}) AS INTEGER) END"

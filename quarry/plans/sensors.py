@@ -67,7 +67,7 @@ def sensor_ordered_split(spark: SparkSession, root: str) -> DataFrame:
     return split.select("reading_id", "seq", "part")
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# SQL stating the same result (DuckDB dialect), used by the tests to check the jobs above.
 
 _PAIR_MOMENTS = """SELECT count(*) AS n, avg(speed) AS mx, avg(flow) AS my, stddev_pop(speed) AS sx,
        stddev_pop(flow) AS sy, covar_pop(speed, flow) AS cxy"""

@@ -97,8 +97,8 @@ def text_model_persist(spark: SparkSession, root: str) -> DataFrame:
     return persist_text_classifier(spark, root, work_dir(spark, "text-model"))
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check tokenizing.
-TOKENS_REFERENCE_SQL = """
+# SQL stating the same result (DuckDB dialect), used by the tests to check tokenizing.
+SNIPPET_TOKENS_SQL = """
 WITH t AS (SELECT snippet_id, regexp_replace(lower(text), '[\\t\\n\\x0B\\f\\r ]+$', '') AS s FROM text_snippets)
 SELECT snippet_id, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[\\t\\n\\x0B\\f\\r ]') END AS tokens,
        CAST(CASE WHEN s = '' THEN 0 ELSE len(regexp_split_to_array(s, '[\\t\\n\\x0B\\f\\r ]')) END AS INTEGER) AS n_tokens

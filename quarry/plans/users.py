@@ -92,7 +92,7 @@ def occupation_time_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
+# SQL stating the same result (DuckDB dialect), used by the tests to check the jobs above.
 
 AGE_SQL = "CASE WHEN regexp_full_match(trim(age), '-?[0-9]+') THEN TRY_CAST(trim(age) AS INTEGER) END"
 

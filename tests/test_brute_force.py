@@ -1,4 +1,4 @@
-"""Jobs without a reference SQL statement, checked against a direct
+"""Jobs without an equivalent SQL statement, checked against a direct
 computation over collected rows of the small sample."""
 
 import itertools

@@ -48,7 +48,7 @@ def test_running_totals_survive_restart_and_redelivery(spark, purchase_input, sc
     purchase_streams.run_running_totals(spark, root, out_dir)
     deliver(target, chunks, 2)
     out = purchase_streams.run_running_totals(spark, root, out_dir)
-    # The three files without the repeated one are the reference input.
+    # The three files without the repeated one are the expected input.
     ref_root = os.path.join(scratch, "ref")
     os.makedirs(os.path.join(ref_root, "purchase_lines.parquet"))
     for i in range(3):
