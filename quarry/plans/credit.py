@@ -133,3 +133,26 @@ JOIN {_frequency_code('gender')} g ON p.gender = g.v
 JOIN {_frequency_code('student')} s ON p.student = s.v
 JOIN {_frequency_code('married')} m ON p.married = m.v
 JOIN {_frequency_code('ethnicity')} e ON p.ethnicity = e.v"""
+
+
+def _codes_sql(col: str) -> str:
+    return (
+        f"(SELECT {col} AS v, row_number() OVER (ORDER BY count(*) DESC, {col}) - 1 AS code, "
+        f"count(*) OVER () AS k FROM kept GROUP BY {col})"
+    )
+
+
+def _indicators_sql(alias: str) -> str:
+    return f"list_transform(range(0, {alias}.k - 1), lambda i: CASE WHEN {alias}.code = i THEN 1.0 ELSE 0.0 END)"
+
+
+FEATURE_VECTORS_SQL = f"""
+WITH kept AS (SELECT * FROM credit_profiles WHERE {' AND '.join(f'{c} IS NOT NULL' for c in NUMERIC)})
+SELECT kept.user_id,
+       CAST([{', '.join(NUMERIC)}] AS DOUBLE[]) || {_indicators_sql('g')} || {_indicators_sql('s')}
+         || {_indicators_sql('m')} || {_indicators_sql('e')} AS features
+FROM kept
+JOIN {_codes_sql('gender')} g ON kept.gender = g.v
+JOIN {_codes_sql('student')} s ON kept.student = s.v
+JOIN {_codes_sql('married')} m ON kept.married = m.v
+JOIN {_codes_sql('ethnicity')} e ON kept.ethnicity = e.v"""

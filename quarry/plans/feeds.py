@@ -42,12 +42,13 @@ SELECT DISTINCT msg_id, CASE WHEN topic IS NULL THEN '{"msg_id":' || msg_id || '
                         ELSE '{"msg_id":' || msg_id || ',"topic":' || to_json(topic) || '}' END AS json
 FROM feed_messages"""
 
-FEED_INT_VALUES_SQL = """vals AS (
-  SELECT DISTINCT msg_id, topic, received_at,
-         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
-                   AND json_type(payload, '$.value') IN ('BIGINT', 'UBIGINT')
-              THEN CAST(json_extract(payload, '$.value') AS BIGINT) END AS v
-  FROM feed_messages)"""
+FEED_INT_VALUES_SQL = """valid AS (
+  SELECT DISTINCT msg_id, topic, received_at, CASE WHEN json_valid(payload) THEN payload END AS j FROM feed_messages),
+vals AS (
+  SELECT msg_id, topic, received_at,
+         CASE WHEN coalesce(json_type(j) = 'OBJECT', false) AND json_type(j, '$.value') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(j, '$.value') AS BIGINT) END AS v
+  FROM valid)"""
 
 FEED_RANGE_SQL = f"WITH {FEED_INT_VALUES_SQL} SELECT msg_id, topic, v AS value FROM vals WHERE v > 120 AND v < 150"
 
@@ -59,3 +60,14 @@ FEED_KEY_COUNTS_SQL = f"""WITH {FEED_INT_VALUES_SQL}
 SELECT make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 1000000) AS batch_start,
        CAST(((v % 10) + 10) % 10 AS INTEGER) AS key, count(*) AS n
 FROM vals WHERE v IS NOT NULL GROUP BY 1, 2"""
+
+FEED_FIELDS_SQL = """
+WITH d AS (SELECT DISTINCT msg_id, CASE WHEN json_valid(payload) THEN payload END AS j FROM feed_messages),
+o AS (SELECT msg_id, CASE WHEN coalesce(json_type(j) = 'OBJECT', false) THEN j END AS j FROM d)
+SELECT msg_id,
+       CASE WHEN json_type(j, '$.topic') = 'VARCHAR' THEN json_extract_string(j, '$.topic') END AS p_topic,
+       CASE WHEN json_type(j, '$.value') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN json_extract_string(j, '$.value') END AS p_value,
+       CASE WHEN json_type(j, '$.seq') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.seq') AS BIGINT) END AS p_seq,
+       j IS NULL AS corrupt
+FROM o"""

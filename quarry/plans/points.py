@@ -35,3 +35,18 @@ def point_logistic_descent(spark: SparkSession, root: str, iters: int = 5) -> Da
     )
     w = logistic_gradient_descent(points, "x", "y", 10, iters)
     return spark.createDataFrame([(j + 1, float(v)) for j, v in enumerate(w)], "feature int, weight double")
+
+
+# SQL stating the same result (DuckDB dialect), used by the tests to check parsing.
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_FINITE = f"(regexp_full_match(trim({{v}}), '{_NUMBER}') AND isfinite(TRY_CAST(trim({{v}}) AS DOUBLE)))"
+
+PARSED_POINTS_SQL = f"""
+WITH d AS (SELECT DISTINCT line_id, arrived_at, line FROM point_lines),
+h AS (SELECT line_id, arrived_at, string_split(line, chr(9)) AS h FROM d),
+x AS (SELECT line_id, arrived_at, h, string_split(h[2], ',') AS xs FROM h WHERE len(h) = 2)
+SELECT line_id, make_timestamp(epoch_us(arrived_at)) AS arrived_at, CAST(trim(h[1]) AS DOUBLE) AS label,
+       list_transform(xs, lambda v: CAST(trim(v) AS DOUBLE)) AS features
+FROM x
+WHERE {_FINITE.format(v='h[1]')} AND len(xs) = {DIM}
+  AND list_bool_and(list_transform(xs, lambda v: {_FINITE.format(v='v')}))"""
