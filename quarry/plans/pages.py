@@ -282,3 +282,27 @@ def classify_pages(spark: SparkSession, root: str, algorithm: str = "rf") -> Dat
     """Clean, split (keyed 90/10) and classify pages with one algorithm:
     lr, dt, rf, gbt, nb or svm.  Returns the test accuracy row."""
     return page_classifier_report(spark, root, [algorithm])
+
+
+def _svm_steps_sql(steps: int, dim: int) -> str:
+    ctes = [f"w0 AS (SELECT range + 1 AS j, 0.0 AS w FROM range(0, {dim}))"]
+    for t in range(1, steps + 1):
+        eta = f"(1 / sqrt({t}))"
+        ctes.append(
+            f"m{t} AS (SELECT p.rid, p.z, sum(w.w * p.x[w.j]) AS margin FROM p, w{t - 1} w GROUP BY p.rid, p.z)"
+        )
+        ctes.append(
+            f"w{t} AS (SELECT w.j, (1 - 0.01 * {eta}) * w.w + {eta} * "
+            f"sum(CASE WHEN m.z * m.margin < 1 THEN m.z * p.x[w.j] ELSE 0 END) / (SELECT count(*) FROM p) AS w "
+            f"FROM w{t - 1} w, m{t} m JOIN p ON m.rid = p.rid GROUP BY w.j, w.w)"
+        )
+    return ",\n".join(ctes)
+
+
+_SVM_COLUMNS = ["alchemy_category_score"] + PAGE_FEATURES
+LINEAR_SVM_SQL = f"""
+WITH p AS (SELECT urlid AS rid, 2.0 * label - 1 AS z,
+                  [{', '.join(_number_sql(c) for c in _SVM_COLUMNS)}] AS x FROM page_stats),
+{_svm_steps_sql(10, len(_SVM_COLUMNS))},
+scored AS (SELECT p.rid, sum(w.w * p.x[w.j]) AS margin FROM p, w10 w GROUP BY p.rid)
+SELECT rid AS urlid, margin, CASE WHEN margin > 0 THEN 1 ELSE 0 END AS prediction FROM scored"""

@@ -50,3 +50,25 @@ SELECT line_id, make_timestamp(epoch_us(arrived_at)) AS arrived_at, CAST(trim(h[
 FROM x
 WHERE {_FINITE.format(v='h[1]')} AND len(xs) = {DIM}
   AND list_bool_and(list_transform(xs, lambda v: {_FINITE.format(v='v')}))"""
+
+
+def _logistic_steps_sql(steps: int, dim: int) -> str:
+    ctes = [
+        f"w0 AS (SELECT range + 1 AS j, 0.0 AS w FROM range(0, {dim}))",
+    ]
+    for k in range(1, steps + 1):
+        ctes.append(
+            f"m{k} AS (SELECT p.rid, p.y, sum(w.w * p.x[w.j]) AS margin FROM p, w{k - 1} w GROUP BY p.rid, p.y)"
+        )
+        ctes.append(
+            f"w{k} AS (SELECT w.j, w.w - sum((1 / (1 + exp(-m.y * m.margin)) - 1) * m.y * p.x[w.j]) AS w "
+            f"FROM w{k - 1} w, m{k} m JOIN p ON m.rid = p.rid GROUP BY w.j, w.w)"
+        )
+    return ",\n".join(ctes)
+
+
+LOGISTIC_DESCENT_SQL = f"""
+WITH pts AS ({PARSED_POINTS_SQL}),
+p AS (SELECT line_id AS rid, CASE WHEN label > 0 THEN 1.0 ELSE -1.0 END AS y, features[1:10] AS x FROM pts),
+{_logistic_steps_sql(5, 10)}
+SELECT CAST(j AS INTEGER) AS feature, w AS weight FROM w5"""
