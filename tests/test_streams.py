@@ -160,3 +160,21 @@ def test_finalized_windows_are_written_once(spark, purchase_input, scratch):
     assert len(rows) < len(latest)
     hours = spark.read.parquet(os.path.join(out_dir, "finished_hours")).collect()
     assert hours and len(hours) == len({r.hour_start for r in hours})
+
+
+def test_closed_batches_appended_once(spark, purchase_input, scratch):
+    root, target, chunks = purchase_input
+    out_dir = os.path.join(scratch, "out")
+    for i in range(3):
+        deliver(target, chunks, i)
+        summary = purchase_streams.run_batch_summary(spark, root, out_dir)
+        counts = purchase_streams.run_batch_counts(spark, root, out_dir)
+    for folder, reader, log in (
+        ("closed_batch_summaries", purchase_streams.read_batch_summary, summary),
+        ("closed_batch_counts", purchase_streams.read_batch_counts, counts),
+    ):
+        closed = spark.read.parquet(os.path.join(out_dir, folder))
+        final = {r.batch_start: r.asDict() for r in reader(spark, log).collect()}
+        rows = closed.collect()
+        assert rows and len(rows) == len({r.batch_start for r in rows}) < len(final)
+        assert all(final[r.batch_start] == {k: r[k] for k in final[r.batch_start]} for r in rows)
