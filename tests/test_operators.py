@@ -212,3 +212,26 @@ def test_als_error_from_normal_equations_matches_join(spark):
     direct = fz.rmse(cells, users, items, "user_id", "movie_id")
     assert trace[-1][1] == pytest.approx(direct, rel=1e-9)
     assert trace[-1][1] <= trace[0][1]
+
+
+def test_text_line_stream_to_running_totals(spark, scratch):
+    from quarry.functions import purchase_fields
+    from quarry.streaming import operators as sops
+    from quarry.streaming.runner import BatchLog, latest_rows, run_available
+
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    # Made-up purchase lines, including malformed ones.
+    batches = [
+        ["ann,Lamp,10.00", "bob,Mug,2.50", "bad line", "ann,Mug,2.5"],
+        ["bob,Lamp,10", "carl,Mug,N/A", " ann , Lamp ,1.25 ", ""],
+    ]
+    out, cp = os.path.join(scratch, "totals"), os.path.join(scratch, "cp")
+    for i, lines in enumerate(batches):
+        with open(os.path.join(feed, f"part-{i}.txt"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+        parsed = io.stream_lines(spark, feed).select(purchase_fields(F.col("value")).alias("f")).filter("f.valid")
+        totals = sops.running_totals(parsed, F.col("f.user"), F.col("f.price"))
+        run_available(totals.writeStream.outputMode("update").foreachBatch(BatchLog(out)), cp)
+    got = {r.user: (r.purchases, float(r.revenue)) for r in latest_rows(spark, out, ["user"], "user string, purchases long, revenue decimal(18,2)").collect()}
+    assert got == {"ann": (3, 13.75), "bob": (2, 12.5)}
