@@ -235,3 +235,75 @@ def test_text_line_stream_to_running_totals(spark, scratch):
         run_available(totals.writeStream.outputMode("update").foreachBatch(BatchLog(out)), cp)
     got = {r.user: (r.purchases, float(r.revenue)) for r in latest_rows(spark, out, ["user"], "user string, purchases long, revenue decimal(18,2)").collect()}
     assert got == {"ann": (3, 13.75), "bob": (2, 12.5)}
+
+
+def test_small_profiles_on_odd_rows(spark):
+    df = spark.createDataFrame(
+        [("u1", "b", "1.00"), ("u2", "a", "2.50"), ("u1", "a", "0.10"), (None, "c", None), ("u3", "a", "4.00")],
+        "u string, p string, x string",
+    ).withColumn("x", F.col("x").cast("decimal(10,2)"))
+    assert profiling.row_count(df).first().n == 5
+    assert profiling.distinct_count(df, "u").first().n == 3
+    assert float(profiling.total_revenue(df, "x").first().revenue) == 7.6
+    assert {r.p: r.n for r in profiling.value_counts(df, "p").collect()} == {"a": 3, "b": 1, "c": 1}
+    assert [tuple(r) for r in profiling.top_products(df, "p", 2).collect()] == [("a", 3), ("b", 1)]
+    assert [r.u for r in profiling.distinct_values(df, "u").collect()] == [None, "u1", "u2", "u3"]
+    assert [r.p for r in profiling.preview_rows(df, 2, ["p", "u"]).collect()] == ["a", "a"]
+    assert profiling.union_all(df, df).count() == 10
+    stats = profiling.summary_stats(df, "x").first()
+    assert (stats.n, float(stats.min_value), float(stats.max_value)) == (5, 0.1, 4.0)
+    ranked = {r.u: r.position for r in profiling.activity_per_key(df.filter("u IS NOT NULL"), "u").collect()}
+    assert ranked == {"u2": 1, "u3": 2, "u1": 3}
+
+
+def test_year_and_age_counts(spark):
+    df = spark.createDataFrame([("01-Jan-1995",), ("1995",), ("bad",), (None,), ("x-2001",)], "d string")
+    assert {r.year: r.n for r in profiling.count_by_year(df, "d").collect()} == {1995: 2, 1900: 2, 2001: 1}
+    assert {r.age: r.n for r in profiling.item_age_counts(df, "d", 2002).collect()} == {7: 2, 1: 1}
+    assert cleaning.approx_median(spark.range(1, 102).toDF("v"), "v").first().median_approx == 51
+
+
+def test_csv_export_round_trip(spark, scratch):
+    from quarry.sources.sinks import write_predictions_csv
+
+    df = spark.createDataFrame([(1, 0.25, "a,b"), (2, None, "c")], "id long, p double, s string")
+    path = write_predictions_csv(df, os.path.join(scratch, "csv"), single_file=True)
+    back = spark.read.option("header", True).schema(df.schema).csv(path)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+
+
+def test_text_helpers_and_saved_pipeline_on_a_stream(spark, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+
+    from quarry.streaming import operators as sops
+
+    # Made-up snippets: the word "spark" marks the positive class.
+    train = spark.createDataFrame(
+        [("a spark b", 1.0), ("c d", 0.0), ("spark e", 1.0), ("f g h", 0.0)] * 5, "text string, label double"
+    )
+    tokens = features.tokenize(train, "text")
+    hashed = features.hashing_tf(tokens, "words", 64)
+    assert hashed.select("tf").first().tf.size == 64
+    pipeline = Pipeline(stages=[LogisticRegression(featuresCol="tf", maxIter=20)])
+    reloaded = models.save_pipeline(pipeline, pipeline.fit(hashed), os.path.join(scratch, "model"))
+    folder = os.path.join(scratch, "incoming")
+    hashed.select("tf").limit(4).write.parquet(folder)
+    stream = spark.readStream.schema(hashed.select("tf").schema).parquet(folder)
+    q = io.stream_sink(sops.score_model(reloaded, stream).select("prediction"), os.path.join(scratch, "out"),
+                       os.path.join(scratch, "cp"))
+    q.awaitTermination()
+    assert spark.read.parquet(os.path.join(scratch, "out")).count() == 4
+
+
+def test_string_index_one_hot_and_elastic_net(spark):
+    df = spark.createDataFrame([("x", 1.0, 3.0), ("y", 2.0, 5.1), ("x", 3.0, 7.0), ("z", 4.0, 8.9)] * 10,
+                               "c string, a double, y double")
+    _, indexed = features.string_index(df, ["c"])
+    assert {r.c: r.c_idx for r in indexed.select("c", "c_idx").distinct().collect()}["x"] == 0.0
+    _, encoded = features.one_hot(indexed, ["c_idx"])
+    assert encoded.first().c_idx_vec.size == 2
+    data = features.assemble_features(df, ["a"]).withColumnRenamed("y", "label")
+    model = models.linear_elastic_net(data, reg=0.0, l1=0.0, iters=50)
+    assert model.coefficients[0] == pytest.approx(1.96, abs=0.05)
