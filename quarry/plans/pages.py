@@ -145,7 +145,8 @@ def grid_search(spark: SparkSession, root: str, parallelism: int = 4):
     """Score the 20 candidates on a validation split of the training pages
     (keyed: training pages are buckets below 8000, validation the top fifth of
     those), pick the highest accuracy and refit it on all training pages."""
-    data = page_vectors(spark, root)
+    # The cleaned vectors are read by 21 fits; keep them instead of re-deriving them each time.
+    data = page_vectors(spark, root).persist()
     train, test = _split(data, 8000)
     inner, valid = train.filter(F.col("bucket") < 6400), train.filter(F.col("bucket") >= 6400)
     lr, grid = logistic_grid()
@@ -154,10 +155,13 @@ def grid_search(spark: SparkSession, root: str, parallelism: int = 4):
         model = lr.copy(params).fit(inner)
         return float(accuracy(model.transform(valid), "label", "prediction").first()["accuracy"] or 0.0)
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(score, grid))
-    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
-    model = lr.copy(grid[best]).fit(train)
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            scores = list(pool.map(score, grid))
+        best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+        model = lr.copy(grid[best]).fit(train)
+    finally:
+        data.unpersist()
     report = [
         ({p.name: v for p, v in params.items()}, s, i == best) for i, (params, s) in enumerate(zip(grid, scores))
     ]
@@ -203,8 +207,9 @@ ALGORITHMS = ["lr", "dt", "rf", "gbt", "nb", "svm"]
 def page_classifier_report(spark: SparkSession, root: str, algorithms: list[str] | None = None) -> DataFrame:
     """Test accuracy of six classifiers trained on the same keyed 90% split."""
     algorithms = algorithms or ALGORITHMS
-    data = page_vectors(spark, root)
-    clamped = page_vectors(spark, root, clamp=True)
+    # Several fits read the same cleaned vectors; keep them for the duration of the report.
+    data = page_vectors(spark, root).persist()
+    clamped = page_vectors(spark, root, clamp=True).persist()
     estimators = {
         "lr": (LogisticRegression(), data),
         "dt": (DecisionTreeClassifier(**TREE_LIMITS), data),
@@ -226,10 +231,13 @@ def page_classifier_report(spark: SparkSession, root: str, algorithms: list[str]
             "label", (dot_literal("x", w) > 0).cast("int").alias("prediction")
         )
         results.append(accuracy(svm_scored, "label", "prediction").select(F.lit("svm").alias("algorithm"), "*"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("algorithm", F.col("n").alias("n_test"), "correct", "accuracy")
+    rows = [r.first() for r in results]
+    data.unpersist()
+    clamped.unpersist()
+    return spark.createDataFrame(
+        [(r["algorithm"], int(r["n"]), int(r["correct"]), r["accuracy"]) for r in rows],
+        "algorithm string, n_test bigint, correct bigint, accuracy double",
+    )
 
 
 def logistic_param_override(spark: SparkSession, root: str) -> DataFrame:
