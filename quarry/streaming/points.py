@@ -237,3 +237,70 @@ def online_regression_predict(spark: SparkSession, root: str) -> DataFrame:
 def online_model_monitor(spark: SparkSession, root: str) -> DataFrame:
     out = run_online_regression(spark, root, work_dir(spark, "online-monitor"))
     return read_monitor(spark, out)
+
+
+# SQL stating the same results (DuckDB dialect), used by the tests to check the
+# step-0.01 model: one recursive row per batch carries the weights.
+def _online_sql(select: str) -> str:
+    from quarry.plans.points import PARSED_POINTS_SQL
+
+    return f"""
+WITH RECURSIVE pts AS ({PARSED_POINTS_SQL}),
+pb AS (SELECT line_id, label AS y, features AS x,
+              make_timestamp(epoch_us(arrived_at) - epoch_us(arrived_at) % 10000000) AS batch_start FROM pts),
+b AS (SELECT batch_start, row_number() OVER (ORDER BY batch_start) AS k FROM (SELECT DISTINCT batch_start FROM pb)),
+p AS (SELECT pb.*, b.k FROM pb JOIN b USING (batch_start)),
+r(k, w) AS (
+  SELECT 0, list_transform(range(0, {DIM}), lambda i: 0.0::DOUBLE)
+  UNION ALL
+  SELECT r.k + 1,
+         (SELECT list(r.w[j] - 0.01 * g ORDER BY j)
+          FROM (SELECT t.j, avg(q.res * q.x[t.j]) AS g
+                FROM (SELECT list_dot_product(r.w, p.x) - p.y AS res, p.x FROM p WHERE p.k = r.k + 1) q,
+                     range(1, {DIM + 1}) t(j)
+                GROUP BY t.j))
+  FROM r WHERE r.k < (SELECT max(k) FROM b)
+)
+{select}"""
+
+
+ONLINE_WEIGHTS_SQL = _online_sql("SELECT b.batch_start, r.w AS weights FROM r JOIN b ON r.k = b.k")
+
+ONLINE_PREDICTIONS_SQL = _online_sql(
+    "SELECT p.line_id, p.batch_start, p.y AS label, list_dot_product(r.w, p.x) AS prediction "
+    "FROM p JOIN r ON r.k = p.k"
+)
+
+
+def _step_sql(w: str, step: float) -> str:
+    return f"""(SELECT list({w}[j] - {step} * g ORDER BY j)
+          FROM (SELECT t.j, avg(q.res * q.x[t.j]) AS g
+                FROM (SELECT list_dot_product({w}, p.x) - p.y AS res, p.x FROM p WHERE p.k = r.k + 1) q,
+                     range(1, {DIM + 1}) t(j)
+                GROUP BY t.j))"""
+
+
+def _monitor_sql() -> str:
+    from quarry.plans.points import PARSED_POINTS_SQL
+
+    zeros = f"list_transform(range(0, {DIM}), lambda i: 0.0::DOUBLE)"
+    return f"""
+WITH RECURSIVE pts AS ({PARSED_POINTS_SQL}),
+pb AS (SELECT line_id, label AS y, features AS x,
+              make_timestamp(epoch_us(arrived_at) - epoch_us(arrived_at) % 10000000) AS batch_start FROM pts),
+b AS (SELECT batch_start, row_number() OVER (ORDER BY batch_start) AS k FROM (SELECT DISTINCT batch_start FROM pb)),
+p AS (SELECT pb.*, b.k FROM pb JOIN b USING (batch_start)),
+r(k, slow, fast) AS (
+  SELECT 0, {zeros}, {zeros}
+  UNION ALL
+  SELECT r.k + 1, {_step_sql('r.slow', STEPS[0])}, {_step_sql('r.fast', STEPS[1])}
+  FROM r WHERE r.k < (SELECT max(k) FROM b)
+),
+m AS (SELECT p.batch_start, s.step,
+             avg(power(list_dot_product(CASE WHEN s.step = {STEPS[0]} THEN r.slow ELSE r.fast END, p.x) - p.y, 2)) AS mse
+      FROM p JOIN r ON r.k = p.k - 1, (VALUES ({STEPS[0]}::DOUBLE), ({STEPS[1]}::DOUBLE)) s(step)
+      GROUP BY p.batch_start, s.step)
+SELECT batch_start, step, mse, sqrt(mse) AS rmse FROM m"""
+
+
+MONITOR_SQL = _monitor_sql()
