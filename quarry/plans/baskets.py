@@ -32,3 +32,22 @@ BASKET_ITEMS_SQL = """
 SELECT basket_id, list_sort(list_distinct(list_filter(string_split(line, ' '), lambda s: s <> ''))) AS items,
        CAST(len(list_distinct(list_filter(string_split(line, ' '), lambda s: s <> ''))) AS INTEGER) AS n_items
 FROM basket_lines"""
+
+# Every frequent itemset, level by level: a set is extended only by a larger
+# frequent item, and kept while at least ceil(0.3 n) baskets contain it.
+FREQUENT_ITEMSETS_SQL = """
+WITH RECURSIVE baskets AS (SELECT list_distinct(list_filter(string_split(line, ' '), lambda s: s <> '')) AS items
+                          FROM basket_lines),
+need AS (SELECT ceil(0.3 * count(*)) AS m FROM baskets),
+single AS (SELECT item, count(*) AS freq FROM (SELECT unnest(items) AS item FROM baskets)
+           GROUP BY item HAVING count(*) >= (SELECT m FROM need)),
+sets(items, freq) AS (
+  SELECT [item], freq FROM single
+  UNION ALL
+  SELECT c.items, c.freq FROM (
+    SELECT list_append(s.items, x.item) AS items,
+           (SELECT count(*) FROM baskets b WHERE list_has_all(b.items, list_append(s.items, x.item))) AS freq
+    FROM sets s JOIN single x ON x.item > s.items[-1]) c
+  WHERE c.freq >= (SELECT m FROM need)
+)
+SELECT items, freq FROM sets"""

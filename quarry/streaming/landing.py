@@ -26,3 +26,7 @@ def run_retail_landing(spark: SparkSession, root: str, out_dir: str, max_files:
 def retail_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     out = run_retail_landing(spark, root, work_dir(spark, "retail-landing"))
     return read_or_empty(spark, out, ", ".join(f"{c} string" for c in RETAIL_COLUMNS)).select(*RETAIL_COLUMNS)
+
+
+# SQL stating the same result (DuckDB dialect), used by the tests: every row, unchanged.
+LANDED_ROWS_SQL = "SELECT " + ", ".join(RETAIL_COLUMNS) + " FROM retail_records"
