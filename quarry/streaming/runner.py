@@ -42,12 +42,12 @@ def watermark_of(progress: dict | None):
 
 def finalize_windows(
     spark: SparkSession, logged: DataFrame, final_path: str, start_col: str, width_seconds: int, watermark
-) -> int:
+) -> None:
     """Append to ``final_path`` the logged windows that ended at or before the
     watermark and are not there yet.  Such a window can no longer change, so
-    each is written exactly once.  Returns the number appended."""
+    each is written exactly once (a run that closes none appends an empty file)."""
     if watermark is None:
-        return 0
+        return
     end = F.col(start_col) + F.make_interval(secs=F.lit(width_seconds))
     cutoff = F.timestamp_micros(F.lit(int(watermark.timestamp() * 1_000_000)))
     done = logged.filter(end <= cutoff)
@@ -56,12 +56,7 @@ def finalize_windows(
         done = done.join(existing, start_col, "left_anti")
     except AnalysisException:
         pass
-    done = done.persist()
-    n = done.count()
-    if n:
-        done.write.mode("append").parquet(final_path)
-    done.unpersist()
-    return n
+    done.write.mode("append").parquet(final_path)
 
 
 class BatchLog:
