@@ -103,3 +103,50 @@ WITH t AS (SELECT snippet_id, regexp_replace(lower(text), '[\\t\\n\\x0B\\f\\r ]+
 SELECT snippet_id, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[\\t\\n\\x0B\\f\\r ]') END AS tokens,
        CAST(CASE WHEN s = '' THEN 0 ELSE len(regexp_split_to_array(s, '[\\t\\n\\x0B\\f\\r ]')) END AS INTEGER) AS n_tokens
 FROM t"""
+
+
+def _mul32(a: str, c: int) -> str:
+    return f"((CAST({a} AS HUGEINT) * {c}) % 4294967296)"
+
+
+def _rotl32(a: str, r: int) -> str:
+    return f"(((({a}) << {r}) | (({a}) >> {32 - r})) & 4294967295)"
+
+
+def _mix_k(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, 0xCC9E2D51), 15), 0x1B873593)
+
+
+# 32-bit MurmurHash3 (x86, seed 42) of each token's UTF-8 bytes, step by step:
+# 4-byte little-endian blocks mixed into the state, the tail block, then the
+# final avalanche; 128-bit integers keep the 32-bit products exact.
+HASHED_TERM_COUNTS_SQL = f"""
+WITH t AS ({SNIPPET_TOKENS_SQL}),
+tok AS (SELECT snippet_id, unnest(tokens) AS w FROM t),
+b AS (SELECT snippet_id, octet_length(encode(w)) AS n,
+             list_transform(range(0, octet_length(encode(w))),
+                            lambda i: ('0x' || substr(hex(encode(w)), 2 * i + 1, 2))::BIGINT) AS bytes
+      FROM tok),
+body AS (SELECT snippet_id, n, bytes,
+                list_reduce(
+                  list_prepend(CAST(42 AS HUGEINT), list_transform(range(0, n // 4), lambda i: CAST({_mix_k(
+                      "bytes[4*i+1] + bytes[4*i+2] * 256 + bytes[4*i+3] * 65536 + bytes[4*i+4] * 16777216")} AS HUGEINT))),
+                  lambda h, k: CAST(({_rotl32("xor(h, k)", 13)} * 5 + 3864292196) % 4294967296 AS HUGEINT)) AS h
+         FROM b),
+tail AS (SELECT snippet_id, n, h,
+                list_reduce(list_prepend(0, list_transform(range(0, n % 4),
+                            lambda i: bytes[(n // 4) * 4 + i + 1] << (8 * i))), lambda a, x: a | x) AS tk
+         FROM body),
+f0 AS (SELECT snippet_id, xor(CASE WHEN n % 4 > 0 THEN xor(h, {_mix_k("tk")}) ELSE h END, n) AS h FROM tail),
+f1 AS (SELECT snippet_id, {_mul32("xor(h, h >> 16)", 0x85EBCA6B)} AS h FROM f0),
+f2 AS (SELECT snippet_id, {_mul32("xor(h, h >> 13)", 0xC2B2AE35)} AS h FROM f1),
+f3 AS (SELECT snippet_id, xor(h, h >> 16) AS h FROM f2),
+signed AS (SELECT snippet_id, CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS h FROM f3),
+counts AS (SELECT snippet_id, CAST(((h % {NUM_BUCKETS}) + {NUM_BUCKETS}) % {NUM_BUCKETS} AS INTEGER) AS bucket,
+                  CAST(count(*) AS DOUBLE) AS c
+           FROM signed GROUP BY ALL)
+SELECT t.snippet_id,
+       coalesce(list(c.bucket ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), []::INTEGER[]) AS buckets,
+       coalesce(list(c.c ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), []::DOUBLE[]) AS counts
+FROM t LEFT JOIN counts c ON t.snippet_id = c.snippet_id
+GROUP BY t.snippet_id"""
