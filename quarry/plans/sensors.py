@@ -108,3 +108,43 @@ WITH m AS ({_PAIR_MOMENTS} FROM sensor_readings
 s AS (SELECT *, {_ELASTIC_SLOPE} AS slope FROM m)
 SELECT reading_id, make_timestamp(epoch_us(read_at)) AS read_at, (my - slope * mx) + slope * speed AS prediction
 FROM sensor_readings, s WHERE read_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' AND speed IS NOT NULL"""
+
+# OLS coefficient table; the two-sided p value of Student's t with df = n - 2
+# is the regularized incomplete beta I_x(df/2, 1/2) at x = df / (df + t^2),
+# evaluated by its continued fraction (one half-step per recursive row, using
+# the symmetry I_x(a, b) = 1 - I_(1-x)(b, a) where the fraction converges slowly).
+COEFFICIENT_TABLE_SQL = """
+WITH RECURSIVE pairs AS (SELECT speed AS x, flow AS y FROM sensor_readings WHERE speed IS NOT NULL AND flow IS NOT NULL),
+mom AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my, var_pop(x) AS vx, covar_pop(x, y) AS cxy FROM pairs),
+fit AS (SELECT n, mx, n * vx AS sxx, cxy / vx AS slope, my - cxy / vx * mx AS intercept FROM mom),
+sse AS (SELECT sum(power(p.y - (f.intercept + f.slope * p.x), 2)) AS sse FROM pairs p, fit f),
+terms AS (
+  SELECT 'intercept' AS term, f.intercept AS coefficient,
+         sqrt(s.sse / (f.n - 2) * (1.0 / f.n + f.mx * f.mx / f.sxx)) AS std_err, f.n - 2 AS df FROM fit f, sse s
+  UNION ALL
+  SELECT 'speed', f.slope, sqrt(s.sse / (f.n - 2) / f.sxx), f.n - 2 FROM fit f, sse s),
+prm AS (SELECT term, coefficient, std_err, coefficient / std_err AS t_value, df / 2.0 AS a0, 0.5 AS b0,
+               df / (df + power(coefficient / std_err, 2)) AS x0 FROM terms),
+beta AS (SELECT *, x0 > (a0 + 1) / (a0 + b0 + 2) AS flip,
+                CASE WHEN x0 > (a0 + 1) / (a0 + b0 + 2) THEN 1 - x0 ELSE x0 END AS x,
+                CASE WHEN x0 > (a0 + 1) / (a0 + b0 + 2) THEN b0 ELSE a0 END AS a,
+                CASE WHEN x0 > (a0 + 1) / (a0 + b0 + 2) THEN a0 ELSE b0 END AS b FROM prm),
+start AS (SELECT term, 1 - (a + b) * x / (a + 1) AS d0 FROM beta),
+cf(term, s, c, d, h) AS (
+  SELECT term, 0, 1.0::DOUBLE, 1 / (sign(d0) * greatest(abs(d0), 1e-300)), 1 / (sign(d0) * greatest(abs(d0), 1e-300))
+  FROM start
+  UNION ALL
+  SELECT cf.term, cf.s + 1, q.c, q.d, cf.h * q.d * q.c
+  FROM cf JOIN beta USING (term),
+       LATERAL (SELECT CASE WHEN abs(1 + k.aa * cf.d) < 1e-300 THEN 1e300 ELSE 1 / (1 + k.aa * cf.d) END AS d,
+                       CASE WHEN abs(1 + k.aa / cf.c) < 1e-300 THEN 1e-300 ELSE 1 + k.aa / cf.c END AS c
+                FROM (SELECT CASE WHEN (cf.s + 1) % 2 = 1
+                             THEN ((cf.s + 2) // 2) * (beta.b - (cf.s + 2) // 2) * beta.x
+                                  / ((beta.a - 1 + 2 * ((cf.s + 2) // 2)) * (beta.a + 2 * ((cf.s + 2) // 2)))
+                             ELSE -(beta.a + (cf.s + 1) // 2) * (beta.a + beta.b + (cf.s + 1) // 2) * beta.x
+                                  / ((beta.a + 2 * ((cf.s + 1) // 2)) * (beta.a + 1 + 2 * ((cf.s + 1) // 2))) END AS aa) k) q
+  WHERE cf.s < 600
+)
+SELECT beta.term, coefficient, std_err, t_value, CASE WHEN flip THEN 1 - fr.v ELSE fr.v END AS p_value
+FROM beta JOIN cf ON cf.term = beta.term AND cf.s = 600,
+     LATERAL (SELECT exp(lgamma(a + b) - lgamma(a) - lgamma(b) + a * ln(x) + b * ln(1 - x)) * cf.h / a AS v) fr"""
