@@ -11,6 +11,29 @@ import json
 
 from quarry.plans import credit, films, pages, purchases, ratings, recommendation, retail, sensors, texts, users
 from quarry.session import local_session
+from quarry.sources.tables import read_table
+from quarry.streaming import feeds, landing, points
+from quarry.streaming import purchases as purchase_streams
+from quarry.streaming import sensors as sensor_streams
+
+
+def _predict_and_report(job):
+    """Write a classifier's held-out predictions and return their accuracy."""
+
+    def run(spark, input_dir, output):
+        job(spark, input_dir).write.mode("overwrite").parquet(output)
+        return pages.report_test_accuracy(spark.read.parquet(output))
+
+    return run
+
+
+def _upsert(spark, input_dir, output):
+    """Merge the change records in ``input_dir`` into the ratings table under ``output``, as a new version."""
+    import os
+
+    versions = [d for d in os.listdir(output) if d.startswith("v")] if os.path.isdir(output) else []
+    changes = read_table(spark, input_dir, "film_ratings")
+    return ratings.apply_rating_changes(spark, changes, output, len(versions))
 
 # Jobs with their own writers: function of (spark, input_dir, output) returning a printable summary.
 WRITERS = {
@@ -30,6 +53,26 @@ WRITERS = {
     "als_train_evaluate": recommendation.run_als_train_evaluate,
     "text_classifier": texts.write_text_predictions,
     "text_model_persist": texts.persist_text_classifier,
+    "page_decision_tree": _predict_and_report(pages.page_decision_tree),
+    "page_boosted_trees": _predict_and_report(pages.page_boosted_trees),
+    "page_naive_bayes": lambda s, i, o: pages.run_page_naive_bayes(s, i),
+    "upsert_film_ratings": _upsert,
+    # Streaming jobs: the output folder also holds the checkpoint, so running
+    # the same command again resumes where the last run stopped.
+    "purchase_batch_counts": purchase_streams.run_batch_counts,
+    "purchase_batch_summary": purchase_streams.run_batch_summary,
+    "purchase_running_totals": purchase_streams.run_running_totals,
+    "purchase_event_time_windows": purchase_streams.run_event_time_windows,
+    "purchase_hourly_users_approx": purchase_streams.run_hourly_users,
+    "feed_topic_routing": feeds.run_topic_routing,
+    "feed_value_range_filter": feeds.run_value_range_filter,
+    "feed_count_by_key": feeds.run_count_by_key,
+    "retail_stream_landing": landing.run_retail_landing,
+    "parse_labeled_points": points.run_point_stream,
+    "online_regression_train": points.run_online_regression,
+    "sensor_stream_scoring": lambda s, i, o: sensor_streams.run_sensor_scoring(
+        s, i, o, sensor_streams.fit_flow_model(s, i, f"{o}/model")
+    ),
 }
 
 

@@ -71,3 +71,20 @@ def test_cli_runs_a_writer(scratch, data_dir):
     out = os.path.join(scratch, "catalog")
     cli.main(["ingest_movie_catalog", "--input", os.path.join(data_dir, "sf0.001"), "--output", out])
     assert os.path.isdir(out)
+
+
+def test_cli_stream_job_resumes_in_its_output_folder(scratch, data_dir):
+    out = os.path.join(scratch, "totals")
+    args = ["purchase_running_totals", "--input", os.path.join(data_dir, "sf0.001"), "--output", out]
+    cli.main(args)
+    cli.main(args)
+    assert os.path.isdir(os.path.join(out, "checkpoint_running_totals"))
+
+
+def test_cli_upsert_writes_versions(spark, scratch, data_dir):
+    out = os.path.join(scratch, "ratings")
+    args = ["upsert_film_ratings", "--input", os.path.join(data_dir, "sf0.001"), "--output", out]
+    cli.main(args)
+    cli.main(args)
+    v0, v1 = (spark.read.parquet(os.path.join(out, v)) for v in ("v0", "v1"))
+    assert v0.count() == v1.count() == v0.join(v1, ["user_id", "movie_id", "rating"]).count()
