@@ -45,17 +45,23 @@ def finalize_windows(
 ) -> None:
     """Append to ``final_path`` the logged windows that ended at or before the
     watermark and are not there yet.  Such a window can no longer change, so
-    each is written exactly once (a run that closes none appends an empty file)."""
+    each is written exactly once (a run that closes none appends an empty file).
+
+    The watermark only moves forward, so windows close in start order: only
+    windows after the newest one already closed are considered, and that
+    filter on the grouping column reaches the scan of the log, so a run reads
+    recent windows rather than the whole history."""
     if watermark is None:
         return
     end = F.col(start_col) + F.make_interval(secs=F.lit(width_seconds))
     cutoff = F.timestamp_micros(F.lit(int(watermark.timestamp() * 1_000_000)))
     done = logged.filter(end <= cutoff)
     try:
-        existing = spark.read.parquet(final_path).select(start_col)
-        done = done.join(existing, start_col, "left_anti")
+        newest = spark.read.parquet(final_path).agg(F.max(F.unix_micros(start_col))).first()[0]
     except AnalysisException:
-        pass
+        newest = None
+    if newest is not None:
+        done = done.filter(F.col(start_col) > F.timestamp_micros(F.lit(int(newest))))
     done.write.mode("append").parquet(final_path)
 
 
