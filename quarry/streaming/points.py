@@ -136,19 +136,21 @@ def advance_models(
     points.  With ``final=False`` the newest batch is held back, since more of
     its points may still arrive.  Returns the number of batches applied."""
     stored = _stored_models(spark, out_dir)
-    done = stored.agg(F.max("batch_start").alias("last"), F.max("run").alias("run")).first()
+    done = stored.agg(F.max(F.unix_micros("batch_start")).alias("last"), F.max("run").alias("run")).first()
     last, run = done["last"], (done["run"] + 1 if done["run"] is not None else 0)
     weights = {s: np.zeros(dim) for s in steps}
     if last is not None:
-        for row in stored.filter(F.col("batch_start") == F.lit(last)).collect():
+        last_start = F.timestamp_micros(F.lit(int(last)))
+        for row in stored.filter(F.col("batch_start") == last_start).collect():
             weights[float(row["step"])] = np.array(row["weights"], dtype=np.float64)
     stats = read_or_empty(spark, os.path.join(out_dir, "stats"), STATS_SCHEMA)
     pending = combine_statistics(stats, dim)
     if last is not None:
-        pending = pending.filter(F.col("batch_start") > F.lit(last))
+        pending = pending.filter(F.col("batch_start") > F.timestamp_micros(F.lit(int(last))))
     if not final:
-        newest = pending.agg(F.max("batch_start")).first()[0]
-        pending = pending.filter(F.col("batch_start") < F.lit(newest)) if newest is not None else pending
+        newest = pending.agg(F.max(F.unix_micros("batch_start"))).first()[0]
+        if newest is not None:
+            pending = pending.filter(F.col("batch_start") < F.timestamp_micros(F.lit(int(newest))))
     rows: list[tuple] = []
     applied = 0
 
