@@ -77,18 +77,11 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_FILE_COLUMNS).orc(path)
 
 
-def with_global_start(tokens: DataFrame) -> DataFrame:
-    """Add ``start``: how many ids all documents before this one have.
-
-    Only one total per file is summed up in order."""
-    totals = tokens.groupBy("file_no").agg(F.sum("n_tokens").alias("_total"))
-    before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    offsets = totals.select("file_no", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
-    return tokens.join(offsets, "file_no").withColumn("start", F.col("_before") + F.col("start_in_file"))
-
-
 def id_checksums(tokens: DataFrame) -> DataFrame:
-    """doc_id, start, n_tokens and the crc32 of the ids as little-endian unsigned 32-bit integers."""
+    """doc_id, start, n_tokens and the crc32 of the ids as little-endian unsigned 32-bit integers.
+
+    ``start`` counts the ids of all documents before this one; only one total
+    per file is summed up in order for it.  No ids are shuffled."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,12 +89,19 @@ def id_checksums(tokens: DataFrame) -> DataFrame:
             values, offsets = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
             sums = [zlib.crc32(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"],
+                [*(batch[c] for c in places), pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())],
+                names=[*places, "n_tokens", "ids_crc32"],
             )
 
-    columns = with_global_start(tokens).select("doc_id", "start", "ids")
-    return columns.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    places = ["doc_id", "file_no", "start_in_file"]
+    sums = tokens.select(*places, "ids").mapInArrow(
+        digest, "doc_id long, file_no int, start_in_file long, n_tokens long, ids_crc32 long"
+    )
+    totals = tokens.groupBy("file_no").agg(F.sum("n_tokens").alias("_total"))
+    before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    offsets = totals.select("file_no", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    start = (F.col("_before") + F.col("start_in_file")).alias("start")
+    return sums.join(offsets, "file_no").select("doc_id", start, "n_tokens", "ids_crc32")
 
 
 def token_file_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
