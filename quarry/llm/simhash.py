@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,13 @@ def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 16) -> Data
     return pairs.union(stars.where((F.col("a") != F.col("b")) & (apart <= max_bits)))
 
 
+def group_fingerprints(rows: DataFrame, max_bits: int = 2) -> DataFrame:
+    """``bits`` and the ``label`` of its group, for each distinct fingerprint of ``rows``."""
+    prints = stored(rows.select("bits").distinct(), "distinct-fingerprints")
+    labels = stored(connected_components(near_links(prints, max_bits)), "components").toDF("bits", "label")
+    return prints.join(labels, "bits", "left").select("bits", F.coalesce("label", "bits").alias("label"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """doc_id, ``bits`` and ``component_id``, the smallest doc_id that links reach from the row.
 
@@ -120,11 +128,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     row gives one row, repeated ones too; rows without an id take part, and a
     component of such rows alone has a null id.  Other columns are ignored."""
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
-    prints = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    labels = stored(connected_components(near_links(prints, max_bits)), "components").toDF("bits", "label")
-    linked = prints.join(labels, "bits", "left").withColumn("label", F.coalesce("label", "bits"))
-    firsts = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return rows.join(linked.join(firsts, "label").select("bits", "component_id"), "bits")
+    labels = group_fingerprints(rows, max_bits)
+    firsts = rows.groupBy("bits").agg(F.min("doc_id").alias("first")).join(labels, "bits")
+    smallest = firsts.groupBy("label").agg(F.min("first").alias("component_id"))
+    return rows.join(labels.join(smallest, "label").select("bits", "component_id"), "bits")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: that with the smallest doc_id.
+
+    Rows without an id stay only where their whole group has none."""
+
+    @F.pandas_udf("long")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([text_fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    rows = stored(fingerprints(docs, shingle_words), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("bits").alias("bits"))
+    best = rows.groupBy("bits").agg(F.min(order).alias("best")).join(group_fingerprints(rows, max_bits), "bits")
+    best = best.groupBy("label").agg(F.min("best").alias("best")).select(F.col("best.id").alias("best_id"), F.col("best.bits").alias("best_bits"))
+    found = docs.select(F.struct("*").alias("row"), bits(whole_text()).alias("bits"))
+    found = found.join(best, (F.col("bits") == F.col("best_bits")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("best_id")))
+    return found.select("row", "bits").dropDuplicates(["bits"]).select("row.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ ODD_TEXTS = [
 def odd_documents(spark, texts=None):
     texts = ODD_TEXTS if texts is None else texts
     rows = [(i * 3, t, "en", "s", len(t or ""), "clash", "clash") for i, t in enumerate(texts)]
-    rows += [(None, "no id", None, None, None, None, None), (3, texts[1], "en", "s", 0, None, None)] if texts else []
+    rows += [(None, "no id", None, None, None, None, None), (3, texts[-1], "en", "s", 0, None, None)] if texts else []
     return spark.createDataFrame(rows, SCHEMA)
 
 
