@@ -100,12 +100,14 @@ class ChunkTable:
 
 
 def text_groups(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator[list[str | None]]:
-    """Consecutive texts in lists of about ``chars`` characters, so memory stays bounded."""
+    """Consecutive texts in lists of about ``chars`` characters, so memory stays bounded.
+
+    A text counts as 128 characters more than it has, which bounds the texts of a list too."""
     group: list[str | None] = []
     size = 0
     for text in texts:
         group.append(text)
-        size += len(text or "")
+        size += len(text or "") + 128
         if size >= chars:
             yield group
             group, size = [], 0
