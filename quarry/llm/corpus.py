@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import posixpath
 
@@ -36,3 +37,12 @@ def held_out(divisor: int, remainder: int, key: str = "doc_id") -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back."""
     return materialize(df, name)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    They go when the driver collects its garbage, which may be long after a
+    large step whose result is already stored."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

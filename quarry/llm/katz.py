@@ -28,13 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.chunks import text_groups
-from quarry.llm.corpus import held_out, read_corpus_table, stored, whole_text
+from quarry.llm.corpus import held_out, read_corpus_table, release_shuffles, stored, whole_text
 
 #: Ends a text and is the history of the first word of the next; no word has white space.
 BOUNDARY = b"\n"
 #: Counts above this are reliable and stay as they are.
 RELIABLE = 5
 _BLOCK_CHARS = 8_000_000
+#: Characters of the corpus per part of the tables.
 _PART_CHARS = 16_000_000
 _HALF = np.uint64(32)
 
@@ -69,6 +70,16 @@ def part_of(key: Column, parts: int) -> Column:
     return F.shiftright(F.shiftrightunsigned(key, 32) * parts, 32)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """First all leading bytes, then all second ones and so on: sorted or small values compress well that way."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize)[:, ::-1].T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -124,9 +135,9 @@ def _discounted(n: Column, shares: list[float]) -> Column:
 class KatzModel:
     """Counts turned into what each known word and pair adds to a text's score.
 
-    ``grams`` has ``key``, ``known`` (1 for words), ``base`` (log10 of the count
-    and one) and ``score``; ``tokens`` and ``words`` are the training totals, and
-    ``unknown`` is the log10 probability of any word outside them."""
+    ``grams`` has ``key``, ``n`` (a word's count, 0 for pairs) and ``score``;
+    ``tokens`` and ``words`` are the training totals, and ``unknown`` is the log10
+    probability of any word outside them."""
 
     def __init__(self, counts: DataFrame):
         word_counts, pair_counts = (counts.where(c).drop("history") for c in ("history = 0", "history <> 0"))
@@ -151,10 +162,9 @@ class KatzModel:
         words = stored(words.select("word", "n", F.log10("p").alias("p"), total.alias("total"), weight.alias("weight")), "words")
         histories = words.where("total is not null").select(F.col("word").alias("history"), "total", "weight")
         gain = F.log10(F.col("kept") / F.col("total")) - F.col("weight") - F.log10("p")
-        none = F.lit(0.0)
-        self.grams = words.select(
-            F.col("word").alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), (F.col("p") + F.col("weight")).alias("score")
-        ).union(pairs.join(histories, "history").select(gram_key(F.col("history"), F.col("word")), F.lit(0), none, gain))
+        self.grams = words.select(F.col("word").alias("key"), "n", (F.col("p") + F.col("weight")).alias("score")).union(
+            pairs.join(histories, "history").select(gram_key(F.col("history"), F.col("word")), F.lit(0).cast("long"), gain)
+        )
 
 
 def _block_grams(parts: int):
@@ -178,7 +188,7 @@ def _block_grams(parts: int):
                     at = pairs[a:b]
                     heads = np.flatnonzero(new_key[at])
                     columns = keys[at[heads]], np.diff(np.append(heads, b - a)).astype(np.uint16), text_no[at].astype(np.uint16), times[a:b].astype(np.uint32)
-                    rows.append((part, block, *(c.tobytes() for c in columns), None, None))
+                    rows.append((part, block, *map(_packed, columns), None, None))
                 ids = batch["doc_id"].slice(first, len(texts)).to_pylist()
                 rows.append((block % parts, block, b"", b"", b"", b"", ids, np.bincount(text_no) // 2))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ASKED.types)], schema=_ASKED)
@@ -200,7 +210,8 @@ def _answer(asked: pa.Table, grams: pa.Table) -> pa.Table:
     keys = grams["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys = keys[order]
-    values = [grams[c].to_numpy()[order] for c in ("known", "base", "score")]
+    n = grams["n"].to_numpy()[order]
+    values = n > 0, np.log10(n + 1), grams["score"].to_numpy()[order]
     found = []
     for row in asked.to_batches(max_chunksize=1):
         block = row["block"][0].as_py()
@@ -210,7 +221,7 @@ def _answer(asked: pa.Table, grams: pa.Table) -> pa.Table:
             found.append([np.full(len(ids), block), np.arange(len(ids)), ids, n_tokens, zeros.astype(np.int64), zeros, zeros])
             continue
         own, texts_of_key, text_no, times = (
-            np.frombuffer(row[c][0].as_py(), k) for c, k in (("keys", np.uint64), ("texts_of_key", np.uint16), ("text_no", np.uint16), ("times", np.uint32))
+            _unpacked(row[c][0].as_py(), k) for c, k in (("keys", np.uint64), ("texts_of_key", np.uint16), ("text_no", np.uint16), ("times", np.uint32))
         )
         at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
         hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
@@ -244,20 +255,18 @@ def score_texts(docs: DataFrame, model: KatzModel, parts: int) -> DataFrame:
     )
 
 
-def table_parts(docs: DataFrame) -> int:
-    """Parts of bounded size for the tables of ``docs``, and enough of them for all tasks."""
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // _PART_CHARS)
-
-
 def train_and_score(docs: DataFrame, may_learn: Column) -> DataFrame:
     """Learn from the rows of ``docs`` with ``may_learn`` and score all rows.
 
     Null and empty texts are the closing boundary alone.  Repeated rows count as
     often as they occur and are each scored; other columns are ignored.  Without
     any row to learn from, every word is unknown and every score zero."""
-    parts = table_parts(docs)
-    model = KatzModel(stored(count_grams(docs.where(may_learn), parts), "gram-counts"))
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(2 * docs.sparkSession.sparkContext.defaultParallelism, chars // _PART_CHARS)
+    counts = stored(count_grams(docs.where(may_learn), parts), "gram-counts")
+    release_shuffles(docs.sparkSession)
+    model = KatzModel(counts)
+    release_shuffles(docs.sparkSession)
     return score_texts(docs, model, parts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
