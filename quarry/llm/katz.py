@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.chunks import text_groups
-from quarry.llm.corpus import held_out, read_corpus_table, release_shuffles, stored, whole_text
+from quarry.llm.corpus import held_out, read_corpus_table, release_shuffles, stored, stored_for_now, whole_text
 
 #: Ends a text and is the history of the first word of the next; no word has white space.
 BOUNDARY = b"\n"
@@ -49,7 +49,7 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words.append(BOUNDARY)
         ends.append(len(words))
     tokens = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return tokens, np.roll(tokens, 1), np.repeat(np.arange(len(texts)), np.diff(ends))
+    return tokens, np.roll(tokens, 1), np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(ends))
 
 
 def _gram_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -202,38 +202,44 @@ _ASKED = pa.schema([
     ("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("texts_of_key", pa.binary()), ("text_no", pa.binary()),
     ("times", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())),
 ])
-_SUMS = ["block", "text_no", "doc_id", "n_tokens", "n_known", "base", "score"]
+_ANSWERED = "block long, text_no binary, known binary, base binary, score binary, doc_ids array<long>, n_tokens array<long>"
+_SCORED = "doc_id long, n_tokens long, n_known long, base double, score double"
 
 
 def _answer(asked: pa.Table, grams: pa.Table) -> pa.Table:
-    """Sums per text of a block over the words and pairs of one part."""
+    """For each block, sums per text over the words and pairs of one part."""
     keys = grams["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    keys = keys[order]
-    n = grams["n"].to_numpy()[order]
+    keys, n = keys[order], grams["n"].to_numpy()[order]
     values = n > 0, np.log10(n + 1), grams["score"].to_numpy()[order]
     found = []
-    for row in asked.to_batches(max_chunksize=1):
-        block = row["block"][0].as_py()
-        if row["doc_ids"][0].is_valid:
-            ids, n_tokens = row["doc_ids"].flatten(), row["n_tokens"].flatten()
-            zeros = np.zeros(len(ids))
-            found.append([np.full(len(ids), block), np.arange(len(ids)), ids, n_tokens, zeros.astype(np.int64), zeros, zeros])
-            continue
+    for row in asked.select(_ASKED.names).to_pylist():
         own, texts_of_key, text_no, times = (
-            _unpacked(row[c][0].as_py(), k) for c, k in (("keys", np.uint64), ("texts_of_key", np.uint16), ("text_no", np.uint16), ("times", np.uint32))
+            _unpacked(row[c], k) for c, k in (("keys", np.uint64), ("texts_of_key", np.uint16), ("text_no", np.uint16), ("times", np.uint32))
         )
         at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
         hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
         at, hit = np.repeat(at, texts_of_key), np.repeat(hit, texts_of_key)
         at, text_no, times = at[hit], text_no[hit], times[hit]
-        known, base, score = (np.bincount(text_no, v[at] * times) for v in values)
-        texts = np.flatnonzero(np.bincount(text_no))
-        none = pa.nulls(len(texts), pa.int64())
-        found.append([np.full(len(texts), block), texts, none, none, known[texts].astype(np.int64), base[texts], score[texts]])
-    types = [*[pa.int64()] * 5, pa.float64(), pa.float64()]
-    columns = [pa.chunked_array([pa.array(f[i], t) for f in found], t) for i, t in enumerate(types)]
-    return pa.table(columns, names=_SUMS)
+        texts = np.flatnonzero(np.bincount(text_no)).astype(np.uint16)
+        sums = [np.bincount(text_no, v[at] * times)[texts] for v in values]
+        found.append((row["block"], *map(_packed, (texts, sums[0].astype(np.uint32), *sums[1:])), row["doc_ids"], row["n_tokens"]))
+    lists = pa.list_(pa.int64())
+    types = [pa.int64(), *[pa.binary()] * 4, lists, lists]
+    names = ["block", "text_no", "known", "base", "score", "doc_ids", "n_tokens"]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 7, types)], names=names)
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    """One row per text of a block, from the answers of all parts."""
+    whole = next(r for r in answers.select(["doc_ids", "n_tokens"]).to_pylist() if r["doc_ids"] is not None)
+    text_no, known, base, score = (
+        np.concatenate([_unpacked(x.as_py(), k) for x in answers[c]])
+        for c, k in (("text_no", np.uint16), ("known", np.uint32), ("base", np.float64), ("score", np.float64))
+    )
+    known, base, score = (np.bincount(text_no, x, len(whole["doc_ids"])) for x in (known, base, score))
+    columns = [pa.array(whole["doc_ids"], pa.int64()), pa.array(whole["n_tokens"], pa.int64()), *map(pa.array, (known.astype(np.int64), base, score))]
+    return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base", "score"])
 
 
 def score_texts(docs: DataFrame, model: KatzModel, parts: int) -> DataFrame:
@@ -244,10 +250,8 @@ def score_texts(docs: DataFrame, model: KatzModel, parts: int) -> DataFrame:
         "part long, block long, keys binary, texts_of_key binary, text_no binary, times binary, doc_ids array<long>, n_tokens array<long>",
     )
     grams = model.grams.withColumn("part", part_of(F.col("key"), parts))
-    sums = asked.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(
-        _answer, "block long, text_no long, doc_id long, n_tokens long, n_known long, base double, score double"
-    )
-    each = sums.groupBy("block", "text_no").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in _SUMS[3:]))
+    answers = asked.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(_answer, _ANSWERED)
+    each = answers.groupBy("block").applyInArrow(_add_answers, _SCORED)
     return each.select(
         "doc_id", "n_tokens", "n_known",
         (F.col("base") - F.col("n_tokens") * math.log10(model.tokens + model.words + 1)).alias("base_score"),
@@ -263,9 +267,9 @@ def train_and_score(docs: DataFrame, may_learn: Column) -> DataFrame:
     any row to learn from, every word is unknown and every score zero."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(2 * docs.sparkSession.sparkContext.defaultParallelism, chars // _PART_CHARS)
-    counts = stored(count_grams(docs.where(may_learn), parts), "gram-counts")
-    release_shuffles(docs.sparkSession)
-    model = KatzModel(counts)
+    with stored_for_now(count_grams(docs.where(may_learn), parts), "gram-counts") as counts:
+        release_shuffles(docs.sparkSession)
+        model = KatzModel(counts)
     release_shuffles(docs.sparkSession)
     return score_texts(docs, model, parts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
