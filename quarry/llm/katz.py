@@ -238,7 +238,7 @@ def _add_answers(answers: pa.Table) -> pa.Table:
         for c, k in (("text_no", np.uint16), ("known", np.uint32), ("base", np.float64), ("score", np.float64))
     )
     known, base, score = (np.bincount(text_no, x, len(whole["doc_ids"])) for x in (known, base, score))
-    columns = [pa.array(whole["doc_ids"], pa.int64()), pa.array(whole["n_tokens"], pa.int64()), *map(pa.array, (known.astype(np.int64), base, score))]
+    columns = [pa.array(whole["doc_ids"], pa.int64()), pa.array(whole["n_tokens"], pa.int64()), pa.array(known.astype(np.int64)), *(pa.array(x.astype(float)) for x in (base, score))]
     return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base", "score"])
 
 
