@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import plain_decimal
+from quarry.functions.scalars import NUMBER, plain_decimal
 
 
 def purchase_fields(line: Column) -> Column:
@@ -61,18 +61,22 @@ def point_fields(line: Column, dim: int = 100) -> Column:
 def _finite(text: Column) -> Column:
     """A decimal number as a double, or null when unreadable, NaN or infinite."""
     t = F.trim(text)
-    v = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+    v = F.when(t.rlike(NUMBER), t.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
 
 
 def feed_payload(payload: Column) -> Column:
     """Struct (corrupt, topic, value_text, seq, int_value) from a JSON payload.
 
-    ``corrupt`` is true when the payload is not a valid JSON object.  Fields with
-    the wrong JSON type are null.  ``int_value`` is set only when ``value`` is a
+    ``corrupt`` is true when the payload is not one valid JSON object and nothing
+    more.  Fields with the wrong JSON type are null, and a number keeps the text it was written with.  ``int_value`` is set only when ``value`` is a
     JSON number without fraction or exponent."""
     v = F.try_parse_json(payload)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))  # unreadable if anything follows the object
+    is_object = F.coalesce(
+        F.schema_of_variant(v).startswith("OBJECT") & F.try_variant_get(listed, "$[0]", "variant").isNotNull()
+        & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False)
+    )
     topic_v = F.try_variant_get(v, "$.topic", "variant")
     value_v = F.try_variant_get(v, "$.value", "variant")
     seq_v = F.try_variant_get(v, "$.seq", "variant")
@@ -81,7 +85,7 @@ def feed_payload(payload: Column) -> Column:
     seq_t = F.schema_of_variant(seq_v)
     value_text = (
         F.when(value_t == "STRING", F.try_variant_get(value_v, "$", "string"))
-        .when(_is_number_type(value_t), F.to_json(value_v))
+        .when(_is_number_type(value_t), F.from_json(_quoted_numbers(payload), "value string")["value"])
     )
     # A decimal literal such as 12 with no point is stored as an integer type;
     # 12.0 becomes DECIMAL and 1e3 DOUBLE, so only the integer types qualify.
@@ -95,6 +99,11 @@ def feed_payload(payload: Column) -> Column:
     )
 
 
+def _quoted_numbers(json: Column) -> Column:
+    """The JSON text with every number as a string, since parsers rewrite numbers; strings are stepped over whole."""
+    return F.regexp_replace(json, r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+
+
 def _is_int_type(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
 

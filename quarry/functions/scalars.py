@@ -17,11 +17,15 @@ def _c(c: ColumnOrName) -> Column:
 
 # -- numbers from text -------------------------------------------------------
 
+#: A decimal number with an optional sign, fraction and exponent.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def whole_number(text: ColumnOrName) -> Column:
     """Text with surrounding spaces removed, read as a whole number with an
     optional minus sign; anything else (or a value beyond int) gives null."""
     t = F.trim(_c(text))
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("int"))
 
 
 def int_or_default(text: ColumnOrName, default: int = 0) -> Column:
@@ -37,13 +41,14 @@ def int_or_zero(text: ColumnOrName) -> Column:
 def number_or_zero(text: ColumnOrName) -> Column:
     """Trimmed text read as a double; the marker ``?``, unreadable text, null,
     NaN and infinities all give 0.0."""
-    v = F.trim(_c(text)).try_cast("double")
+    t = F.trim(_c(text))
+    v = F.when(t.rlike(NUMBER), t.try_cast("double"))
     return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0.0)).otherwise(v)
 
 
 def plain_decimal(text: ColumnOrName) -> Column:
     """True when the text is digits, an optional point and at most two decimals."""
-    return _c(text).rlike(r"^[0-9]+(\.[0-9]{0,2})?$")
+    return _c(text).rlike(r"^[0-9]+(\.[0-9]{0,2})?\z")
 
 
 # -- coding of categories ----------------------------------------------------
@@ -68,8 +73,8 @@ def range_midpoint(text: ColumnOrName) -> Column:
     """``a-b`` gives (a+b) div 2 and ``n+`` gives n; numbers may carry
     surrounding spaces.  Anything else gives null."""
     t = _c(text)
-    pair = r"^ *([0-9]+) *- *([0-9]+) *$"
-    plus = r"^ *([0-9]+) *\+ *$"
+    pair = r"^ *([0-9]+) *- *([0-9]+) *\z"
+    plus = r"^ *([0-9]+) *\+ *\z"
     lo = F.regexp_extract(t, pair, 1).try_cast("long")
     hi = F.regexp_extract(t, pair, 2).try_cast("long")
     return (

@@ -122,3 +122,22 @@ def test_keyed_bucket_matches_md5(spark, key):
     want = int(hashlib.md5(f"12345:{key}".encode()).hexdigest()[:8], 16) % 10000
     got = spark.createDataFrame([(key,)], "k long").select(keyed_bucket(12345, "k")).first()[0]
     assert got == want
+
+
+def test_closing_line_breaks_and_type_suffixes_are_no_numbers(spark):
+    values = ["25\n", "25\r", "3d", "2f", "1.50\r"]
+    row = one_column(spark, values).select(whole_number("v"), range_midpoint("v"), number_or_zero("v")).collect()
+    assert [tuple(r) for r in row] == [(None, None, 0.0)] * len(values)
+    lines = one_column(spark, ["ann,cup,1.50\r", "ann,cup,1.50\n", "ann,cup,1.50"]).select(purchase_fields(F.col("v")).alias("f"))
+    assert [r["f"]["valid"] for r in lines.collect()] == [False, False, True]
+
+
+def test_payload_numbers_as_written_and_nothing_after_the_object(spark):
+    payloads = {
+        '{"value": 12.50}': (False, "12.50", None), '{"value":1e3}': (False, "1e3", None), '{"value":12.0}': (False, "12.0", None),
+        '{"inner":{"value":7},"value":8}': (False, "8", 8), '{"inner":{"value":7}}': (False, None, None),
+        r'{"a":"\"value\": 5, x-1","value":-0.50 }': (False, "-0.50", None),
+        '{"value":1} x': (True, None, None), '{"value":1},{"value":2}': (True, None, None), "[1]": (True, None, None),
+    }
+    rows = one_column(spark, list(payloads)).select("v", feed_payload(F.col("v")).alias("p")).collect()
+    assert {r["v"]: (r["p"]["corrupt"], r["p"]["value_text"], r["p"]["int_value"]) for r in rows} == payloads
