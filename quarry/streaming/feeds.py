@@ -15,14 +15,13 @@ from quarry.sources.tables import stream_table
 from quarry.streaming.operators import count_by_key, filter_range, route_topics
 from quarry.streaming.runner import BatchLog, dedup_stream, latest_rows, read_or_empty, run_available
 
-DEDUP_DELAY = "10 minutes"
 # Numbered feeds routed by default.
 FEED_TOPICS = ["feed1", "feed2", "feed3", "feed4", "feed5"]
 
 
 def feed_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     raw = stream_table(spark, root, "feed_messages", max_files)
-    deduped = dedup_stream(raw, "received_at", "msg_id", DEDUP_DELAY)
+    deduped = dedup_stream(raw, "msg_id")
     return deduped.withColumn("_p", feed_payload(F.col("payload")))
 
 

@@ -6,14 +6,14 @@ w <- w - step * mean((w.x - y) x).  That mean equals (G w - h) / n with the
 batch's Gram matrix G = sum x x^T, h = sum y x and n points, and the batch's
 squared error before the step is (w.G.w - 2 w.h + sum y^2) / n.
 
-So the stream job computes, on the executors, these statistics per batch
-(pre-aggregated inside each partition, then added per batch), and only the
-statistics of one batch at a time reach the driver, where the recurrence is
-applied in order.  A partial covering fewer points than features keeps the
-points themselves instead of their d x d Gram matrix, so a batch never costs
-more than the smaller of its points and d^2 values.  Weights and errors are stored after each
-batch; a restart resumes from the stored weights, and a batch delivered again
-overwrites its own statistics, so it changes nothing."""
+So the stream job computes these sums per batch on the executors, each of them
+fixed in size however many points a batch has, and only the sums of one batch at
+a time reach the driver, where the recurrence is applied in order.
+
+Weights and errors are stored with the number of points they rest on.  When
+more points of a batch arrive later, the next run goes back to the weights
+before that batch and applies it and all later ones anew; a repeated delivery
+changes nothing."""
 
 from __future__ import annotations
 
@@ -33,59 +33,52 @@ from quarry.streaming.runner import dedup_stream, read_or_empty, run_available
 
 DIM = 100
 STEPS = (0.01, 1.0)
-DEDUP_DELAY = "10 minutes"
-STATS_SCHEMA = (
-    "batch_start timestamp, n long, yy double, xty array<double>, xtx array<double>, "
-    "raw_x array<double>, raw_y array<double>"
-)
-MODEL_SCHEMA = "batch_start timestamp, step double, weights array<double>, mse double, rmse double"
+STATS_SCHEMA = "batch_start timestamp, n long, yy double, xty array<double>, xtx array<double>"
+#: A partition passes its sums on when it holds those of so many batches.
+_HELD_BATCHES = 256
+MODEL_SCHEMA = "batch_start timestamp, step double, weights array<double>, mse double, rmse double, n long"
 
 
 def point_stream(spark: SparkSession, root: str, max_files: int | None = None, dim: int = DIM) -> DataFrame:
     raw = stream_table(spark, root, "point_lines", max_files)
     p = point_fields(F.col("line"), dim)
-    return dedup_stream(raw, "arrived_at", "line_id", DEDUP_DELAY).select(
+    return dedup_stream(raw, "line_id").select(
         "line_id", "arrived_at", "line",
         interval_start("arrived_at", 10).alias("batch_start"),
         p.valid.alias("valid"), p.label.alias("label"), p.features.alias("features"),
     )
 
 
-def _gram_partials(dim: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            out = []
-            for start, grp in pdf.groupby("batch_start", sort=False):
-                x = np.stack(grp["features"].to_numpy()).astype(np.float64).reshape(len(grp), dim)
-                y = grp["label"].to_numpy(dtype=np.float64)
-                if len(grp) < dim:
-                    gram, raw_x, raw_y = None, x.reshape(-1).tolist(), y.tolist()
-                else:
-                    gram, raw_x, raw_y = (x.T @ x).reshape(-1).tolist(), None, None
-                out.append((start, len(grp), float(y @ y), (x.T @ y).tolist(), gram, raw_x, raw_y))
-            yield pd.DataFrame(out, columns=["batch_start", "n", "yy", "xty", "xtx", "raw_x", "raw_y"])
+def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: dict[pd.Timestamp, list] = {}
+
+    def passed_on() -> pd.DataFrame:
+        rows = [(start, n, yy, xty, xtx.reshape(-1)) for start, (n, yy, xty, xtx) in held.items()]
+        held.clear()
+        return pd.DataFrame(rows, columns=["batch_start", "n", "yy", "xty", "xtx"])
 
-    return run
+    for pdf in batches:
+        for start, points in pdf.groupby("batch_start", sort=False):
+            x, y = np.stack(points["features"].to_numpy()), points["label"].to_numpy(np.float64)
+            sums = [len(y), float(y @ y), x.T @ y, x.T @ x]
+            held[start] = [a + b for a, b in zip(held[start], sums)] if start in held else sums
+            if len(held) >= _HELD_BATCHES:
+                yield passed_on()
+    if held:
+        yield passed_on()
 
 
 def batch_statistics(points: DataFrame, dim: int = DIM) -> DataFrame:
-    """n, sum y^2, X^T y and X^T X per batch_start (partial sums per partition first)."""
-    partials = points.select("batch_start", "label", "features").mapInPandas(_gram_partials(dim), STATS_SCHEMA)
+    """n, sum y^2, X^T y and X^T X per batch_start, added up inside each partition first."""
+    partials = points.select("batch_start", "label", "features").mapInPandas(_partial_sums, STATS_SCHEMA)
     return combine_statistics(partials, dim)
 
 
 def combine_statistics(partials: DataFrame, dim: int = DIM) -> DataFrame:
-    """Add the partial statistics of each batch in the JVM (Gram matrices are
-    summed, kept points are concatenated); a batch has at most one partial per
-    input partition and micro-batch."""
+    """Add the partial sums of each batch; a batch has few per partition and micro-batch."""
     return partials.groupBy("batch_start").agg(
         F.sum("n").alias("n"), F.sum("yy").alias("yy"),
-        array_sum_agg("xty", dim).alias("xty"),
-        F.when(F.count("xtx") > 0, array_sum_agg(F.coalesce("xtx", F.array_repeat(F.lit(0.0), dim * dim)), dim * dim)).alias("xtx"),
-        F.flatten(F.collect_list("raw_x")).alias("raw_x"),
-        F.flatten(F.collect_list("raw_y")).alias("raw_y"),
+        array_sum_agg("xty", dim).alias("xty"), array_sum_agg("xtx", dim * dim).alias("xtx"),
     )
 
 
@@ -121,36 +114,35 @@ def run_point_stream(spark: SparkSession, root: str, out_dir: str, max_files: in
 
 
 def _stored_models(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_or_empty(spark, os.path.join(out_dir, "models"), MODEL_SCHEMA + ", run int")
+    """The newest row per batch and step size."""
+    rows = read_or_empty(spark, os.path.join(out_dir, "models"), MODEL_SCHEMA + ", run int")
+    newest = F.max_by(F.struct("weights", "mse", "rmse", "n", "run"), "run").alias("newest")
+    return rows.groupBy("batch_start", "step").agg(newest).select("batch_start", "step", "newest.*")
 
 
 def advance_models(
-    spark: SparkSession, out_dir: str, steps: tuple[float, ...] = STEPS, dim: int = DIM, final: bool = True,
-    chunk: int = 500, iters: int = 1,
+    spark: SparkSession, out_dir: str, steps: tuple[float, ...] = STEPS, dim: int = DIM, chunk: int = 500, iters: int = 1
 ) -> int:
-    """Apply the batches not yet applied, in time order, to every model.
+    """Apply all batches from the first one with new points on, in time order, to every model.
 
-    Starts from the last stored weights (zero weights if none) and takes
-    ``iters`` gradient steps per batch; the error is measured before the first.
-    Since the batch statistics are kept, extra steps need no pass over the
-    points.  With ``final=False`` the newest batch is held back, since more of
-    its points may still arrive.  Returns the number of batches applied."""
+    Starts from the weights stored before that batch (zero weights if none) and
+    takes ``iters`` gradient steps per batch; the error is measured before the
+    first.  Returns the number of batches applied."""
     stored = _stored_models(spark, out_dir)
-    done = stored.agg(F.max(F.unix_micros("batch_start")).alias("last"), F.max("run").alias("run")).first()
-    last, run = done["last"], (done["run"] + 1 if done["run"] is not None else 0)
-    weights = {s: np.zeros(dim) for s in steps}
-    if last is not None:
-        last_start = F.timestamp_micros(F.lit(int(last)))
-        for row in stored.filter(F.col("batch_start") == last_start).collect():
-            weights[float(row["step"])] = np.array(row["weights"], dtype=np.float64)
     stats = read_or_empty(spark, os.path.join(out_dir, "stats"), STATS_SCHEMA)
-    pending = combine_statistics(stats, dim)
-    if last is not None:
-        pending = pending.filter(F.col("batch_start") > F.timestamp_micros(F.lit(int(last))))
-    if not final:
-        newest = pending.agg(F.max(F.unix_micros("batch_start"))).first()[0]
-        if newest is not None:
-            pending = pending.filter(F.col("batch_start") < F.timestamp_micros(F.lit(int(newest))))
+    applied_points = stored.groupBy("batch_start").agg(F.max("n").alias("applied"))
+    changed = stats.groupBy("batch_start").agg(F.sum("n").alias("n")).join(applied_points, "batch_start", "left")
+    first = changed.where(~F.col("n").eqNullSafe(F.col("applied"))).agg(F.min(F.unix_micros("batch_start"))).first()[0]
+    if first is None:
+        return 0
+    start = F.timestamp_micros(F.lit(int(first)))
+    weights = {s: np.zeros(dim) for s in steps}
+    before = stored.where(F.col("batch_start") < start).groupBy("step").agg(F.max_by("weights", "batch_start").alias("weights"))
+    for row in before.collect():  # one row per step size
+        weights[float(row["step"])] = np.array(row["weights"], dtype=np.float64)
+    last_run = stored.agg(F.max("run")).first()[0]
+    run = 0 if last_run is None else last_run + 1
+    pending = combine_statistics(stats.where(F.col("batch_start") >= start), dim)
     rows: list[tuple] = []
     applied = 0
 
@@ -165,20 +157,19 @@ def advance_models(
         for stat in pending.orderBy("batch_start").toLocalIterator():
             n = float(stat["n"])
             h = np.array(stat["xty"], dtype=np.float64)
-            g = np.array(stat["xtx"], dtype=np.float64).reshape(dim, dim) if stat["xtx"] is not None else None
-            x = np.array(stat["raw_x"] or [], dtype=np.float64).reshape(-1, dim)
+            g = np.array(stat["xtx"], dtype=np.float64).reshape(dim, dim)
             for s in steps:
                 w = weights[s]
                 mse = None
                 for _ in range(iters):
-                    gw = x.T @ (x @ w) + (g @ w if g is not None else 0.0)
+                    gw = g @ w
                     if mse is None:
                         mse = float((w @ gw - 2.0 * (w @ h) + stat["yy"]) / n)
                     w = w - s * (gw - h) / n
                 if np.isfinite(mse) and mse < 0:
                     mse = 0.0
                 weights[s] = w
-                rows.append((stat["batch_start"], float(s), weights[s].tolist(), mse, float(np.sqrt(mse))))
+                rows.append((stat["batch_start"], float(s), weights[s].tolist(), mse, float(np.sqrt(mse)), stat["n"]))
             applied += 1
             if applied % chunk == 0:
                 flush()

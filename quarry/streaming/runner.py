@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> dict | None:
-    """Process everything available now, then stop, and return the last
-    progress report.  Progress is kept in ``checkpoint``; running again with
+def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
+    """Process everything available now, then stop.  Progress is kept in ``checkpoint``; running again with
     the same checkpoint resumes after the last committed micro-batch, so
     nothing is lost or repeated."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -26,50 +25,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
-    return query.lastProgress
-
-
-def watermark_of(progress: dict | None):
-    """The event-time watermark in a progress report, as a UTC datetime (or None)."""
-    import datetime as dt
-
-    text = ((progress or {}).get("eventTime") or {}).get("watermark")
-    if not text:
-        return None
-    stamp = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return stamp if stamp.timestamp() > 0 else None
-
-
-def finalize_windows(
-    spark: SparkSession, logged: DataFrame, final_path: str, start_col: str, width_seconds: int, watermark
-) -> None:
-    """Append to ``final_path`` the logged windows that ended at or before the
-    watermark and are not there yet.  Such a window can no longer change, so
-    each is written exactly once (a run that closes none appends an empty file).
-
-    The watermark only moves forward, so windows close in start order: only
-    windows after the newest one already closed are considered, and that
-    filter on the grouping column reaches the scan of the log, so a run reads
-    recent windows rather than the whole history."""
-    if watermark is None:
-        return
-    end = F.col(start_col) + F.make_interval(secs=F.lit(width_seconds))
-    cutoff = F.timestamp_micros(F.lit(int(watermark.timestamp() * 1_000_000)))
-    done = logged.filter(end <= cutoff)
-    try:
-        newest = spark.read.parquet(final_path).agg(F.max(F.unix_micros(start_col))).first()[0]
-    except AnalysisException:
-        newest = None
-    if newest is not None:
-        done = done.filter(F.col(start_col) > F.timestamp_micros(F.lit(int(newest))))
-    done.write.mode("append").parquet(final_path)
 
 
 class BatchLog:
     """foreachBatch sink that writes each micro-batch under ``<path>/batch_id=<n>``.
 
-    A micro-batch with no rows (such as one that only advances the watermark)
-    writes nothing."""
+    A micro-batch with no rows writes nothing."""
 
     def __init__(self, path: str, transform=None):
         self.path = path
@@ -87,7 +48,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     has been written there yet (a stream that produced no rows)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -99,7 +62,8 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) ->
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def dedup_stream(stream: DataFrame, time_col: str, key: str, delay: str) -> DataFrame:
-    """Drop repeated deliveries of ``key``.  Copies share their event time, so
-    state for a key can be dropped once the watermark passes it by ``delay``."""
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key])
+def dedup_stream(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeated deliveries of ``key``, however late a copy or a new row comes.
+
+    The state keeps every key seen, spread over the state store's partitions."""
+    return stream.dropDuplicates([key])

@@ -94,13 +94,12 @@ def test_online_regression_resumes_from_stored_weights(spark, data_dir, scratch)
     target, chunks = split_table(data_dir, "point_lines", "arrived_at", root)
     staged = os.path.join(scratch, "staged")
     single = os.path.join(scratch, "single")
-    for i in range(3):
+    for i in (0, 2, 1):  # files end inside a batch, and the last comes before the second
         deliver(target, chunks, i)
-        point_streams.run_point_stream(spark, root, staged)
-        point_streams.advance_models(spark, staged, final=(i == 2))
+        point_streams.run_online_regression(spark, root, staged)
     deliver(target, chunks, 0, "redelivered-000.parquet")
     point_streams.run_point_stream(spark, root, staged)
-    point_streams.advance_models(spark, staged)
+    assert point_streams.advance_models(spark, staged) == 0
     point_streams.run_online_regression(spark, root, single)
     a = {r["batch_start"]: r["weights"] for r in point_streams.read_weights(spark, staged).collect()}
     b = {r["batch_start"]: r["weights"] for r in point_streams.read_weights(spark, single).collect()}
@@ -145,36 +144,42 @@ def test_sensor_scoring_uses_saved_model_across_restart(spark, data_dir, scratch
     assert_same(spark.read.parquet(out), duck_over(root), sensors.STREAM_SCORING_SQL)
 
 
-def test_finalized_windows_are_written_once(spark, purchase_input, scratch):
+def test_purchases_newest_file_first(spark, purchase_input, scratch):
     root, target, chunks = purchase_input
     out_dir = os.path.join(scratch, "out")
-    for i in range(3):
+    jobs = {
+        purchase_streams.run_running_totals: (purchase_streams.read_running_totals, purchases.RUNNING_TOTALS_SQL),
+        purchase_streams.run_batch_counts: (purchase_streams.read_batch_counts, purchases.BATCH_COUNTS_SQL),
+        purchase_streams.run_batch_summary: (purchase_streams.read_batch_summary, purchases.BATCH_SUMMARY_SQL),
+        purchase_streams.run_event_time_windows: (purchase_streams.read_event_time_windows, purchases.EVENT_TIME_WINDOWS_SQL),
+    }
+    for i in (2, 1, 0):
         deliver(target, chunks, i)
-        out = purchase_streams.run_event_time_windows(spark, root, out_dir)
-        purchase_streams.run_hourly_users(spark, root, out_dir)
-    final = spark.read.parquet(os.path.join(out_dir, "final_event_windows"))
-    latest = {r.window_start: (r.purchases, r.revenue) for r in purchase_streams.read_event_time_windows(spark, out).collect()}
-    rows = final.collect()
-    assert rows and len(rows) == len({r.window_start for r in rows})
-    assert all(latest[r.window_start] == (r.purchases, r.revenue) for r in rows)
-    assert len(rows) < len(latest)
-    hours = spark.read.parquet(os.path.join(out_dir, "finished_hours")).collect()
-    assert hours and len(hours) == len({r.hour_start for r in hours})
-
-
-def test_closed_batches_appended_once(spark, purchase_input, scratch):
-    root, target, chunks = purchase_input
-    out_dir = os.path.join(scratch, "out")
-    for i in range(3):
+        outs = {run: run(spark, root, out_dir, max_files=1) for run in jobs}
+    con = duck_over(root)
+    for run, (read, sql) in jobs.items():
+        assert_same(read(spark, outs[run]), con, sql)
+
+
+def test_feeds_newest_file_first(spark, data_dir, scratch):
+    root = os.path.join(scratch, "in")
+    target, chunks = split_table(data_dir, "feed_messages", "received_at", root)
+    for i in (2, 1, 0):
         deliver(target, chunks, i)
-        summary = purchase_streams.run_batch_summary(spark, root, out_dir)
-        counts = purchase_streams.run_batch_counts(spark, root, out_dir)
-    for folder, reader, log in (
-        ("closed_batch_summaries", purchase_streams.read_batch_summary, summary),
-        ("closed_batch_counts", purchase_streams.read_batch_counts, counts),
-    ):
-        closed = spark.read.parquet(os.path.join(out_dir, folder))
-        final = {r.batch_start: r.asDict() for r in reader(spark, log).collect()}
-        rows = closed.collect()
-        assert rows and len(rows) == len({r.batch_start for r in rows}) < len(final)
-        assert all(final[r.batch_start] == {k: r[k] for k in final[r.batch_start]} for r in rows)
+        routed = feed_streams.run_topic_routing(spark, root, os.path.join(scratch, "out"), max_files=1)
+    assert_same(feed_streams.read_topic_routing(spark, routed), duck_over(root), feeds.FEED_ROUTING_SQL)
+
+
+def test_many_points_in_one_batch(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    points = spark.range(12_000, numPartitions=3).select(
+        F.lit("2026-01-01").cast("timestamp").alias("batch_start"), (F.col("id") % 7).cast("double").alias("label"),
+        F.array((F.col("id") % 5).cast("double"), (F.col("id") % 3).cast("double")).alias("features"),
+    )
+    got = point_streams.batch_statistics(points, dim=2).first()
+    ids = np.arange(12_000)
+    x, y = np.stack([ids % 5, ids % 3], axis=1).astype(float), (ids % 7).astype(float)
+    assert (got["n"], got["yy"]) == (12_000, y @ y)
+    assert got["xty"] == (x.T @ y).tolist() and got["xtx"] == (x.T @ x).ravel().tolist()
