@@ -42,13 +42,13 @@ _HALF = np.uint64(32)
 
 def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each token of all texts, of the token before it, and the number of its text."""
-    words: list[bytes] = []
-    ends = [0]
+    hashes, ends = [], [0]
     for text in texts:
-        words += text.encode().lower().split()  # bytes: only A-Z are lowered, only ASCII white space separates
+        words = text.encode().lower().split()  # bytes: only A-Z are lowered, only ASCII white space separates
         words.append(BOUNDARY)
-        ends.append(len(words))
-    tokens = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+        ends.append(ends[-1] + len(words))
+    tokens = np.concatenate(hashes)
     return tokens, np.roll(tokens, 1), np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(ends))
 
 
