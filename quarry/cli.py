@@ -9,8 +9,10 @@ from __future__ import annotations
 import argparse
 import json
 
-from quarry.plans import credit, films, pages, purchases, ratings, recommendation, retail, sensors, texts, users
-from quarry.session import local_session
+from quarry.plans import baskets, credit, films, pages, purchases, ratings, recommendation, retail, sensors, texts, users
+from quarry.plans import feeds as feed_batches
+from quarry.plans import points as point_batches
+from quarry.session import launched_session, local_session
 from quarry.sources.tables import read_table
 from quarry.streaming import feeds, landing, points
 from quarry.streaming import purchases as purchase_streams
@@ -29,11 +31,8 @@ def _predict_and_report(job):
 
 def _upsert(spark, input_dir, output):
     """Merge the change records in ``input_dir`` into the ratings table under ``output``, as a new version."""
-    import os
+    return ratings.apply_rating_changes(spark, read_table(spark, input_dir, "film_ratings"), output)
 
-    versions = [d for d in os.listdir(output) if d.startswith("v")] if os.path.isdir(output) else []
-    changes = read_table(spark, input_dir, "film_ratings")
-    return ratings.apply_rating_changes(spark, changes, output, len(versions))
 
 # Jobs with their own writers: function of (spark, input_dir, output) returning a printable summary.
 WRITERS = {
@@ -73,18 +72,44 @@ WRITERS = {
     "sensor_stream_scoring": lambda s, i, o: sensor_streams.run_sensor_scoring(
         s, i, o, sensor_streams.fit_flow_model(s, i, f"{o}/model")
     ),
+    "well_flow_models": sensors.run_well_flow_models,
 }
 
+# Jobs whose result table is all they write: functions of (spark, input_dir).
+RESULTS = {job.__name__: job for job in (
+    films.movie_year_counts, films.movie_age_counts, films.movie_year_imputation, films.movie_year_mean_median,
+    films.release_year_approx_median, films.film_title_search, films.movie_rating_profile, films.genre_rating_profile,
+    ratings.rating_stats, ratings.rating_value_counts, ratings.ratings_per_user, ratings.rating_time_of_day,
+    ratings.viewer_retention, recommendation.als_convergence,
+    users.user_age_histogram, users.occupation_counts, users.user_cardinality_profile, users.occupation_one_of_k,
+    users.occupation_time_profile, purchases.product_popularity, purchases.purchase_feed_lateness,
+    pages.page_missing_category, pages.page_linear_svm, pages.page_classifier_report, pages.logistic_param_override,
+    retail.retail_sales_cleaning, credit.credit_category_index, credit.credit_numeric_elastic_net,
+    credit.credit_feature_vectors, credit.keyed_random_split, credit.credit_model_report,
+    sensors.sensor_ols_fit, sensors.sensor_coefficient_table, sensors.sensor_single_predictions, sensors.sensor_ordered_split,
+    baskets.parse_baskets, baskets.frequent_itemsets, baskets.basket_association_rules, point_batches.point_logistic_descent,
+    feed_batches.feed_json_extract, feed_batches.feed_json_encode, texts.text_tokens, texts.text_hashed_term_counts,
+    points.online_regression_predict, points.online_model_monitor,
+)}
+
+
+def write_result(spark, job: str, input_dir: str, output: str) -> str:
+    RESULTS[job](spark, input_dir).write.mode("overwrite").parquet(output)
+    return output
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(WRITERS))
+    parser.add_argument("job", choices=sorted({*WRITERS, *RESULTS}))
     parser.add_argument("--input", required=True, help="folder holding one <table>.parquet per input")
     parser.add_argument("--output", required=True, help="output path or folder")
-    parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster master is configured")
+    parser.add_argument("--cores", type=int, help="run locally on this many cores instead of the launcher's master")
     args = parser.parse_args(argv)
-    spark = local_session(args.cores)
-    result = WRITERS[args.job](spark, args.input, args.output)
+    spark = local_session(args.cores) if args.cores else launched_session()
+    if args.job in RESULTS:
+        result = write_result(spark, args.job, args.input, args.output)
+    else:
+        result = WRITERS[args.job](spark, args.input, args.output)
     if hasattr(result, "write"):
         result.write.mode("overwrite").parquet(f"{args.output}/result")
         result = f"{args.output}/result"

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 
 def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """mse, rmse, r2 = 1 - SSE/SST and explained variance = mean((p - mean(y))^2), in one pass."""
+    """mse, rmse, r2 = 1 - SSE/SST and explained variance = mean((p - mean(y))^2), in one pass.
+
+    Without rows all metrics are null; r2 is also null where all labels are equal."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -21,7 +23,7 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
         "n",
         "mse",
         F.sqrt("mse").alias("rmse"),
-        (1 - F.col("mse") / F.col("_var_y")).alias("r2"),
+        (1 - F.try_divide("mse", "_var_y")).alias("r2"),
         (F.col("_p2") - 2 * F.col("_p") * F.col("_mean_y") + F.col("_mean_y") * F.col("_mean_y")).alias(
             "explained_variance"
         ),

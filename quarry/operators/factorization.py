@@ -2,9 +2,9 @@
 
 Each half-sweep joins the rating cells to the current factors of one side and
 solves, for every id of the other side, (sum u u^T + reg m I) v = sum r u over
-its m cells.  The normal-equation sums are pre-aggregated inside each input
-partition (one partial row per id and partition), so a very popular film
-never sends its raw cells to a single task; only the partials meet per id.
+its m cells.  The entries of the normal equations are plain sums, which Spark
+combines before the shuffle, so a very popular film never sends its raw cells
+to a single task.
 Factors stay distributed and are written to the checkpoint folder after
 every half-sweep, which cuts the lineage."""
 
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import array_sum_agg, dot
+from quarry.functions.scalars import dot
 from quarry.session import materialize
 
 
@@ -30,31 +30,6 @@ def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFr
     return ids.select(id_col, F.array(*comps).alias("factor"))
 
 
-def _partial_sums(rank: int, target: str):
-    """mapInPandas body: per target id within one batch, m, sum u u^T, sum r u and sum r^2."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            u = np.stack(pdf["factor"].to_numpy()).astype(np.float64)
-            r = pdf["rating"].to_numpy(dtype=np.float64)
-            keys = pdf[target].to_numpy()
-            order = np.argsort(keys, kind="stable")
-            keys, u, r = keys[order], u[order], r[order]
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            outer = (u[:, :, None] * u[:, None, :]).reshape(len(u), rank * rank)
-            ata = np.add.reduceat(outer, starts, axis=0)
-            atb = np.add.reduceat(u * r[:, None], starts, axis=0)
-            rr = np.add.reduceat(r * r, starts)
-            m = np.diff(np.r_[starts, len(keys)])
-            yield pd.DataFrame(
-                {target: keys[starts], "m": m, "ata": list(ata), "atb": list(atb), "rr": rr}
-            )
-
-    return run
-
-
 def _batched_solve(rank: int, reg: float, target: str):
     """mapInPandas body: solve (A + reg m I) v = b for every id of a batch at
     once, and the id's squared error over its cells, sum r^2 - 2 v.b + v^T A v."""
@@ -77,15 +52,18 @@ def _batched_solve(rank: int, reg: float, target: str):
 
 
 def solve_side(cells: DataFrame, fixed: DataFrame, fixed_id: str, target: str, rank: int, reg: float) -> DataFrame:
-    joined = cells.join(fixed, fixed_id).select(target, "rating", "factor")
-    key_type = cells.schema[target].dataType.simpleString()
-    partial_schema = f"{target} {key_type}, m long, ata array<double>, atb array<double>, rr double"
-    partials = joined.mapInPandas(_partial_sums(rank, target), partial_schema)
-    # At most one partial per id and input partition, so each gathered list is bounded.
-    summed = partials.groupBy(target).agg(
-        F.sum("m").alias("m"), array_sum_agg("ata", rank * rank).alias("ata"), array_sum_agg("atb", rank).alias("atb"),
-        F.sum("rr").alias("rr"),
+    """New factors of every ``target`` id, and its squared error over its cells."""
+    u = [F.col(f"_u{i}") for i in range(rank)]
+    r = F.col("rating")
+    joined = cells.join(fixed, fixed_id).select(target, "rating", *[F.col("factor")[i].alias(f"_u{i}") for i in range(rank)])
+    sums = joined.groupBy(target).agg(
+        F.count(F.lit(1)).alias("m"), F.sum(r * r).alias("rr"),
+        *[F.sum(u[i] * u[j]).alias(f"_a{i}_{j}") for i in range(rank) for j in range(i, rank)],
+        *[F.sum(r * u[i]).alias(f"_b{i}") for i in range(rank)],
     )
+    gram = F.array(*[f"_a{min(i, j)}_{max(i, j)}" for i in range(rank) for j in range(rank)])
+    summed = sums.select(target, "m", "rr", gram.alias("ata"), F.array(*[f"_b{i}" for i in range(rank)]).alias("atb"))
+    key_type = cells.schema[target].dataType.simpleString()
     return summed.mapInPandas(
         _batched_solve(rank, reg, target), f"{target} {key_type}, factor array<double>, sse double"
     )

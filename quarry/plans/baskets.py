@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import basket_items
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 
@@ -26,6 +27,25 @@ def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.3)
 
 
 
+def basket_association_rules(
+    spark: SparkSession, root: str, min_support: float = 0.3, min_percent: int = 80
+) -> DataFrame:
+    """Single items that at least ``min_percent`` of the baskets with certain other items also hold.
+
+    Lift compares that share with the item's share of all baskets.  Both come
+    from the counts of frequent itemsets, without another pass over the baskets."""
+    sets = materialize(frequent_itemsets(spark, root, min_support), "itemsets")
+    n = read_table(spark, root, "basket_lines").count()
+    splits = sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
+    splits = splits.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "freq")
+    before = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("n_before"))
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("n_single"))
+    rules = splits.join(before, "antecedent").where(F.col("freq") * 100 >= F.col("n_before") * min_percent)
+    confidence = F.col("freq") / F.col("n_before")
+    return rules.join(single, "consequent").select(
+        "antecedent", "consequent", "freq", confidence.alias("confidence"), (confidence / (F.col("n_single") / n)).alias("lift")
+    )
+
 
 # SQL stating the same result (DuckDB dialect), used by the tests to check basket parsing.
 BASKET_ITEMS_SQL = """
@@ -51,3 +71,15 @@ sets(items, freq) AS (
   WHERE c.freq >= (SELECT m FROM need)
 )
 SELECT items, freq FROM sets"""
+
+# Rules from every frequent itemset, counted anew in the baskets.
+ASSOCIATION_RULES_SQL = FREQUENT_ITEMSETS_SQL.replace("SELECT items, freq FROM sets", """, parts AS (
+  SELECT list_filter(items, lambda s: s <> c) AS antecedent, c AS consequent, freq
+  FROM (SELECT items, freq, unnest(items) AS c FROM sets WHERE len(items) > 1)),
+counted AS (
+  SELECT *, (SELECT count(*) FROM baskets b WHERE list_has_all(b.items, antecedent)) AS n_before,
+         (SELECT count(*) FROM baskets b WHERE list_contains(b.items, consequent)) AS n_single,
+         (SELECT count(*) FROM baskets) AS n
+  FROM parts)
+SELECT antecedent, consequent, freq, freq / n_before AS confidence, (freq / n_before) / (n_single / n) AS lift
+FROM counted WHERE freq * 10 >= n_before * 8""")

@@ -4,6 +4,8 @@ the numeric attributes, and the keyed 80/20 split."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import keyed_bucket
+from quarry.operators.evaluation import regression_metrics
 from quarry.sources.tables import read_table
 
 NUMERIC = ["income", "credit_limit", "rating", "cards", "age", "education"]
@@ -80,8 +83,6 @@ def credit_balance_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def run_credit_balance_regression(spark: SparkSession, root: str, model_path: str) -> dict[str, float]:
     """Fit, save the fitted pipeline and report R squared on the test rows."""
-    from quarry.operators.evaluation import regression_metrics
-
     train, test = balance_split(spark, root)
     model = fit_balance_model(train)
     model.write().overwrite().save(model_path)
@@ -103,6 +104,23 @@ def credit_numeric_elastic_net(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def credit_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Errors on held-out card holders of the least-squares model, of an elastic
+    net on the numeric attributes, and of always guessing the training mean."""
+    train, test = (part.na.drop(subset=CATEGORICAL) for part in balance_split(spark, root))
+    numbers = VectorAssembler(inputCols=NUMERIC, outputCol="numbers")
+    net = LinearRegression(featuresCol="numbers", labelCol="label", maxIter=10, regParam=0.3, elasticNetParam=0.8)
+    scored = {
+        "ols": fit_balance_model(train).transform(test),
+        "elastic_net": Pipeline(stages=[numbers, net]).fit(train).transform(test),
+        "mean": test.withColumn("prediction", F.lit(train.agg(F.avg("label")).first()[0])),
+    }
+    rows = [regression_metrics(of, "label", "prediction").withColumn("model", F.lit(model)) for model, of in scored.items()]
+    return reduce(DataFrame.union, rows).select(
+        "model", F.col("n").alias("n_test"), "mse", "rmse", "r2", "explained_variance"
+    )
+
+
 def keyed_random_split(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable 80/20 train/test label per holder from a hash of its key."""
     holders = read_table(spark, root, "credit_profiles").select("user_id")

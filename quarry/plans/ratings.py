@@ -11,7 +11,9 @@ from quarry.operators.dedup import counted_ratings
 from quarry.operators.profiling import activity_per_key
 from quarry.operators.splits import holdout_per_user, kfold_contiguous
 from quarry.plans.films import COUNTED_RATINGS_SQL, YEAR_SQL, typed_catalogue
+from quarry.sources.storage import names_in, path_exists
 from quarry.sources.tables import read_table
+from quarry.sources.text import sql_over_view
 
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -64,19 +66,41 @@ def upsert_film_ratings(spark: SparkSession, root: str) -> DataFrame:
     return merge_ratings(None, read_table(spark, root, "film_ratings"))
 
 
-def apply_rating_changes(spark: SparkSession, changes: DataFrame, table_dir: str, version: int) -> str:
-    """Merge ``changes`` into the table stored under ``table_dir`` and write
-    the result as version ``version``; earlier versions stay readable."""
-    import os
+def apply_rating_changes(spark: SparkSession, changes: DataFrame, table_dir: str) -> str:
+    """Merge ``changes`` into the newest finished version of the table under
+    ``table_dir`` and write the result as a new version, whose path is returned.
 
-    current = None
-    if version > 0:
-        current = spark.read.parquet(os.path.join(table_dir, f"v{version - 1}"))
-    out = os.path.join(table_dir, f"v{version}")
-    merge_ratings(current, changes).write.mode("overwrite").parquet(out)
+    Versions are folders v0, v1 and so on.  One that a failed run left without
+    its success marker is neither read nor overwritten."""
+    numbers = sorted(int(name[1:]) for name in names_in(spark, table_dir) if name[:1] == "v" and name[1:].isdecimal())
+    finished = [n for n in numbers if path_exists(spark, f"{table_dir}/v{n}/_SUCCESS")]
+    current = spark.read.parquet(f"{table_dir}/v{finished[-1]}") if finished else None
+    out = f"{table_dir}/v{numbers[-1] + 1 if numbers else 0}"
+    merge_ratings(current, changes).write.parquet(out)
     return out
 
 
+#: Over the views ``active_months`` (user_id, month) and ``user_cohorts`` (user_id, cohort_month).
+RETENTION_QUERY = """
+WITH counts AS (
+  SELECT cohort_month, CAST(months_between(month, cohort_month) AS INT) AS months_since, count(*) AS active_users
+  FROM active_months JOIN user_cohorts USING (user_id) GROUP BY cohort_month, month),
+sizes AS (SELECT cohort_month, active_users AS cohort_users FROM counts WHERE months_since = 0)
+SELECT cohort_month, months_since, cohort_users, active_users, active_users / cohort_users AS retention
+FROM counts JOIN sizes USING (cohort_month)"""
+
+
+def viewer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first ratings: how many of its users rate in each month after.
+
+    The activity and the cohorts stay available to SQL as temporary views."""
+    timed = read_table(spark, root, "film_ratings").where("rated_epoch IS NOT NULL")
+    day = F.date_from_unix_date(F.floor(F.col("rated_epoch") / 86400).cast("int"))
+    active = timed.select("user_id", F.trunc(day, "month").alias("month")).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    return sql_over_view(spark, RETENTION_QUERY, active_months=active, user_cohorts=cohorts)
+
+
 def rating_fact_table(spark: SparkSession, root: str) -> DataFrame:
     """Every counted rating with its rater's profile and its film's title and year."""
     users = read_table(spark, root, "app_users").select(
@@ -170,3 +194,12 @@ KFOLD_SQL = f"""WITH {COUNTED_RATINGS_SQL}
 SELECT user_id, movie_id, rating,
        CAST(ntile(5) OVER (ORDER BY rated_epoch ASC NULLS FIRST, user_id, movie_id) AS INTEGER) AS fold
 FROM counted"""
+
+VIEWER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp(rated_epoch * 1000000))::DATE AS month
+           FROM film_ratings WHERE rated_epoch IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM a),
+n AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_users FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM c JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_users"""

@@ -4,6 +4,9 @@ held-out predictions and the time-ordered split.  Streaming scoring lives in
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import keyed_bucket
 from quarry.operators.regression import elastic_net_line, ols_line, save_line
+from quarry.operators.ranking import global_row_number
 from quarry.operators.splits import ordered_split
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 SPLIT_SEED = 12345
@@ -67,6 +72,71 @@ def sensor_ordered_split(spark: SparkSession, root: str) -> DataFrame:
     return split.select("reading_id", "seq", "part")
 
 
+def flag_glitches(pairs: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """Add ``glitch``: whether a value lies over 1.5 quartile ranges outside its group's quartiles.
+
+    Quartiles are exact.  They are read off one distributed ranking of all
+    values, so a group may hold any share of the rows."""
+    pairs = materialize(pairs, "pairs")
+    values = pairs.select(group, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("_v")).select(group, "_v.*")
+    ranked = global_row_number(values, [F.col(group), F.col("column"), F.col("value")], "_place")
+    firsts = ranked.groupBy(group, "column").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    place = lambda q: F.col("_first") + q * (F.col("_n") - 1)
+    at = lambda p: F.max(F.when(F.col("_place") == p, F.col("value")))
+    quartiles = ranked.join(firsts, [group, "column"]).groupBy(group, "column", "_first", "_n").agg(
+        *[at(f(place(q))).alias(f"_{name}{k}") for k, q in ((1, 0.25), (3, 0.75)) for name, f in (("low", F.floor), ("high", F.ceil))]
+    )
+    quartile = lambda k, q: F.col(f"_low{k}") + (F.col(f"_high{k}") - F.col(f"_low{k}")) * (place(q) - F.floor(place(q)))
+    bounds = quartiles.select(group, "column", quartile(1, 0.25).alias("q1"), quartile(3, 0.75).alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    fences = bounds.groupBy(group).agg(*[
+        F.max(F.when(F.col("column") == c, F.struct((F.col("q1") - reach).alias("least"), (F.col("q3") + reach).alias("most")))).alias(f"_{c}")
+        for c in columns
+    ])
+    outside = [(F.col(c) < F.col(f"_{c}.least")) | (F.col(c) > F.col(f"_{c}.most")) for c in columns]
+    return pairs.join(fences, group).select(*pairs.columns, reduce(or_, outside).alias("glitch"))
+
+
+def well_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with finite speed and flow, and whether they are glitches within their well."""
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("speed", "flow")]
+    readings = read_table(spark, root, "sensor_readings").where(finite[0] & finite[1])
+    return flag_glitches(readings.select("reading_id", "well_id", "speed", "flow"), "well_id", ["speed", "flow"])
+
+
+def fit_wells(pairs: DataFrame) -> DataFrame:
+    """Per well: readings kept and set aside, and the least-squares line of flow on speed over those kept."""
+    kept = ~F.col("glitch")
+    speed, flow = F.when(kept, F.col("speed")), F.when(kept, F.col("flow"))
+    sums = pairs.groupBy("well_id").agg(
+        F.count_if(kept).alias("n_kept"), F.count_if(F.col("glitch")).alias("n_glitches"),
+        (F.min(speed) < F.max(speed)).alias("_speeds"), (F.min(flow) < F.max(flow)).alias("_flows"),
+        F.avg(speed).alias("_x"), F.avg(flow).alias("_y"),
+        F.covar_pop(speed, flow).alias("_xy"), F.var_pop(speed).alias("_xx"), F.var_pop(flow).alias("_yy"),
+    )
+    slope = F.when(F.col("_speeds"), F.try_divide("_xy", "_xx"))
+    r2 = F.when(F.col("_speeds") & F.col("_flows"), F.try_divide(F.col("_xy") * F.col("_xy"), F.col("_xx") * F.col("_yy")))
+    return sums.select(
+        "well_id", "n_kept", "n_glitches", slope.alias("slope"), (F.col("_y") - slope * F.col("_x")).alias("intercept"), r2.alias("r2")
+    )
+
+
+def well_flow_models(spark: SparkSession, root: str) -> DataFrame:
+    """A line of flow on speed for every well, without its glitch readings."""
+    return fit_wells(well_pairs(spark, root))
+
+
+def run_well_flow_models(spark: SparkSession, root: str, output: str) -> dict[str, int]:
+    """Write the lines to ``models`` and the glitch readings to ``quarantine`` under ``output``."""
+    pairs = materialize(well_pairs(spark, root), "well-pairs")
+    fit_wells(pairs).write.mode("overwrite").parquet(f"{output}/models")
+    glitches = pairs.where("glitch").drop("glitch")
+    glitches.write.mode("overwrite").parquet(f"{output}/quarantine")
+    return {"glitches": glitches.count()}
+
+
 # SQL stating the same result (DuckDB dialect), used by the tests to check the jobs above.
 
 _PAIR_MOMENTS = """SELECT count(*) AS n, avg(speed) AS mx, avg(flow) AS my, stddev_pop(speed) AS sx,
@@ -148,3 +218,16 @@ cf(term, s, c, d, h) AS (
 SELECT beta.term, coefficient, std_err, t_value, CASE WHEN flip THEN 1 - fr.v ELSE fr.v END AS p_value
 FROM beta JOIN cf ON cf.term = beta.term AND cf.s = 600,
      LATERAL (SELECT exp(lgamma(a + b) - lgamma(a) - lgamma(b) + a * ln(x) + b * ln(1 - x)) * cf.h / a AS v) fr"""
+
+WELL_MODELS_SQL = """
+WITH p AS (SELECT well_id, speed, flow FROM sensor_readings WHERE isfinite(speed) AND isfinite(flow)),
+q AS (SELECT well_id, quantile_cont(speed, 0.25) AS s1, quantile_cont(speed, 0.75) AS s3,
+             quantile_cont(flow, 0.25) AS f1, quantile_cont(flow, 0.75) AS f3 FROM p GROUP BY well_id),
+k AS (SELECT p.*, speed BETWEEN s1 - 1.5 * (s3 - s1) AND s3 + 1.5 * (s3 - s1)
+                  AND flow BETWEEN f1 - 1.5 * (f3 - f1) AND f3 + 1.5 * (f3 - f1) AS kept FROM p JOIN q USING (well_id)),
+m AS (SELECT well_id, count(*) FILTER (kept) AS n_kept, count(*) FILTER (NOT kept) AS n_glitches,
+             min(speed) FILTER (kept) < max(speed) FILTER (kept) AS speeds, min(flow) FILTER (kept) < max(flow) FILTER (kept) AS flows,
+             regr_slope(flow, speed) FILTER (kept) AS slope, regr_intercept(flow, speed) FILTER (kept) AS intercept,
+             regr_r2(flow, speed) FILTER (kept) AS r2 FROM k GROUP BY well_id)
+SELECT well_id, n_kept, n_glitches, CASE WHEN speeds THEN slope END, CASE WHEN speeds THEN intercept END,
+       CASE WHEN speeds AND flows THEN r2 END FROM m"""

@@ -27,6 +27,11 @@ def local_session(cores: int = 8, app_name: str = "quarry") -> SparkSession:
     )
 
 
+def launched_session(app_name: str = "quarry") -> SparkSession:
+    """A session with the master and settings of whatever launched the program, such as spark-submit."""
+    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

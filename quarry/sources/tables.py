@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.schemas import SCHEMAS
+from quarry.sources.storage import is_single_file
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,6 +35,6 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_single_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -41,9 +41,9 @@ def test_rating_merge_is_order_and_batch_independent(spark, root, scratch):
     changes = spark.read.parquet(os.path.join(root, "film_ratings.parquet"))
     halves = changes.randomSplit([0.5, 0.5], 3)
     folder = os.path.join(scratch, "ratings")
-    ratings.apply_rating_changes(spark, halves[1], folder, 0)
-    ratings.apply_rating_changes(spark, halves[0], folder, 1)
-    last = ratings.apply_rating_changes(spark, changes, folder, 2)
+    ratings.apply_rating_changes(spark, halves[1], folder)
+    ratings.apply_rating_changes(spark, halves[0], folder)
+    last = ratings.apply_rating_changes(spark, changes, folder)
     assert_same(spark.read.parquet(last), duck(root), ratings.UPSERT_RATINGS_SQL)
 
 
@@ -88,3 +88,26 @@ def test_cli_upsert_writes_versions(spark, scratch, data_dir):
     cli.main(args)
     v0, v1 = (spark.read.parquet(os.path.join(out, v)) for v in ("v0", "v1"))
     assert v0.count() == v1.count() == v0.join(v1, ["user_id", "movie_id", "rating"]).count()
+
+
+def test_rating_versions_on_a_uri_keep_every_key_and_skip_unfinished_ones(spark, root, scratch):
+    changes = spark.read.parquet(os.path.join(root, "film_ratings.parquet"))
+    halves = changes.randomSplit([0.5, 0.5], 5)
+    folder = f"file://{scratch}/ratings"
+    ratings.apply_rating_changes(spark, halves[0], folder)
+    os.makedirs(os.path.join(scratch, "ratings", "v1"))  # as a run that failed leaves it
+    last = ratings.apply_rating_changes(spark, halves[1], folder)
+    assert last == f"{folder}/v2"
+    assert_same(spark.read.parquet(last), duck(root), ratings.UPSERT_RATINGS_SQL)
+
+
+def test_purchases_appended_twice_to_a_uri_are_stored_once(spark, root, scratch):
+    paths = f"file://{scratch}/purchases", f"file://{scratch}/quarantine"
+    assert purchases.append_purchases(spark, root, *paths) > 0
+    assert purchases.append_purchases(spark, root, *paths) == 0
+
+
+def test_glitches_and_lines_are_written(spark, root, scratch):
+    out = cli.WRITERS["well_flow_models"](spark, root, scratch)
+    models = spark.read.parquet(f"{scratch}/models")
+    assert models.agg(F.sum("n_glitches")).first()[0] == out["glitches"] == spark.read.parquet(f"{scratch}/quarantine").count()
