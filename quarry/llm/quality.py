@@ -179,12 +179,15 @@ def judge_quality(docs: DataFrame, least_probability: float = 0.5) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, least_probability: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that pass the base rules and are probably good, with all their columns."""
-    signals = text_signals(whole_text())
-    ratios = estimate_rules(docs.select(rule_votes(signals).alias("votes")))
-    judged = docs.select(F.struct("*").alias("row"), signals.alias("signals"))
-    kept = ~base_failed(F.col("signals")) & (good_probability(rule_votes(F.col("signals")), ratios) >= least_probability)
-    return judged.where(kept).select("row.*")
+    """The rows of ``docs`` that pass the base rules and are probably good, with all their columns.
+
+    The rows are stored beside their votes: reading texts again is far cheaper than
+    taking their signals again once the rules are estimated."""
+    signals = F.col("signals")
+    rows = docs.select(F.struct("*").alias("row"), text_signals(whole_text()).alias("signals"))
+    rows = stored(rows.select("row", base_failed(signals).alias("failed"), rule_votes(signals).alias("votes")), "voted-documents")
+    probability = good_probability(F.col("votes"), estimate_rules(rows))
+    return rows.where(~F.col("failed") & (probability >= least_probability)).select("row.*")
 
 
 def corpus_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
