@@ -3,8 +3,7 @@
 Counts of words and word pairs are discounted by Good-Turing estimates, and the
 mass taken from the pairs of a history goes to all other words in proportion to
 their own probability, with a weight that makes each history sum to exactly one.
-A pair seen only once counts as unseen: such pairs are most of the table, and
-their estimate is hardly more than what backing off gives.
+Pairs seen only once are most of the table, and keep their discounted count too.
 
 The tables are never in one place.  Documents are read in blocks; a block sends
 its distinct words and pairs, with their documents, to the part of the tables
@@ -84,8 +83,8 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def count_grams(docs: DataFrame, parts: int, least_pair: int = 2) -> DataFrame:
-    """``history``, ``word`` and ``n`` of all words (history 0) and of pairs found ``least_pair`` times or more."""
+def count_grams(docs: DataFrame, parts: int) -> DataFrame:
+    """``history``, ``word`` and ``n`` of all words (history 0) and of all pairs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,8 +106,7 @@ def count_grams(docs: DataFrame, parts: int, least_pair: int = 2) -> DataFrame:
         order = np.argsort(keys)
         starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
         total, at = np.add.reduceat(n[order].astype(np.int64), starts), order[starts]
-        kept = (history[at] == 0) | (total >= least_pair)
-        columns = history[at][kept].view(np.int64), word[at][kept].view(np.int64), total[kept]
+        columns = history[at].view(np.int64), word[at].view(np.int64), total
         return pa.table([pa.array(c) for c in columns], names=["history", "word", "n"])
 
     packed = docs.select(whole_text().alias("text")).mapInArrow(count, "part long, history binary, word binary, n binary")
@@ -140,12 +138,10 @@ class KatzModel:
     probability of any word outside them."""
 
     def __init__(self, counts: DataFrame):
-        word_counts, pair_counts = (counts.where(c).drop("history") for c in ("history = 0", "history <> 0"))
+        word_counts = counts.where("history = 0").drop("history")
         self.tokens, self.words = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
         few = counts.where(F.col("n") <= RELIABLE + 1).groupBy((F.col("history") == 0).alias("single"), "n").count().collect()
         having = {single: {r["n"]: r["count"] for r in few if r["single"] == single} for single in (True, False)}
-        in_kept_pairs = pair_counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        having[False][1] = self.tokens - in_kept_pairs  # every token is in one pair
         of_words, of_pairs = good_turing_discounts(having[True]), good_turing_discounts(having[False])
 
         kept = _discounted(F.col("n"), of_words)
@@ -155,15 +151,18 @@ class KatzModel:
         words = word_counts.select("word", "n", (kept / total).alias("p"))
         pairs = counts.where("history <> 0").withColumn("kept", _discounted(F.col("n"), of_pairs)).drop("n")
         pairs = stored(pairs.join(words.select("word", "p"), "word"), "pairs-with-words")
+        release_shuffles(counts.sparkSession)
         sums = pairs.groupBy("history").agg(F.sum("kept").alias("mass"), F.sum("p").alias("known"))
         words = words.join(sums.withColumnRenamed("history", "word"), "word", "left")
         total = F.greatest("n", F.col("mass") + 0.5)
         weight = F.coalesce(F.log10((1 - F.col("mass") / total) / (1 - F.col("known"))), F.lit(0.0))
         words = stored(words.select("word", "n", F.log10("p").alias("p"), total.alias("total"), weight.alias("weight")), "words")
         histories = words.where("total is not null").select(F.col("word").alias("history"), "total", "weight")
-        gain = F.log10(F.col("kept") / F.col("total")) - F.col("weight") - F.log10("p")
+        over_word = F.log10(F.col("kept") / F.col("p")).alias("over_word")
+        pairs = pairs.select("history", gram_key(F.col("history"), F.col("word")).alias("key"), over_word)  # the join moves no more than this
+        gain = F.col("over_word") - F.log10("total") - F.col("weight")
         self.grams = words.select(F.col("word").alias("key"), "n", (F.col("p") + F.col("weight")).alias("score")).union(
-            pairs.join(histories, "history").select(gram_key(F.col("history"), F.col("word")), F.lit(0).cast("long"), gain)
+            pairs.join(histories, "history").select("key", F.lit(0).cast("long"), gain)
         )
 
 

@@ -23,7 +23,7 @@ def direct_model(texts):
     mass = sum(kept(n, of_words) for n in words.values())
     total = max(sum(words.values()), mass + 0.5)
     single = {w: kept(n, of_words) / total for w, n in words.items()}
-    pairs = {p: kept(n, of_pairs) for p, n in pairs.items() if n >= 2}
+    pairs = {p: kept(n, of_pairs) for p, n in pairs.items()}
 
     def probability(word, history):
         backed_off = single.get(word, 1 - mass / total)
@@ -52,6 +52,12 @@ def test_scores_equal_the_direct_model(spark):
         assert r["score"] == pytest.approx(sum(math.log10(probability(w, h)) for h, w in zip(["<end>", *tokens], tokens)))
 
 
+def test_pairs_seen_once_are_counted(spark):
+    docs = spark.createDataFrame([("a b a b c",), ("a b d",)], "text string")
+    found = katz.count_grams(docs, 3).where("history <> 0").groupBy("n").count().collect()
+    assert {r["n"]: r["count"] for r in found} == {1: 5, 2: 1, 3: 1}  # b a, b c, b d, and the ends after c and d
+
+
 def test_odd_rows_and_nothing_to_learn(spark):
     docs = odd_documents(spark)
     scored = katz.train_and_score(docs, F.lit(True)).collect()
