@@ -34,6 +34,30 @@ def test_rows_without_id_and_repeated_rows_are_kept(spark):
     assert spotsigs.fingerprint_edits(docs).count() == docs.count()
 
 
+def test_near_copies_meet_wherever_they_stand(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"the w{a} w{b}" for a, b in rng.integers(0, 60, (rng.integers(4, 40), 2))) for _ in range(120)]
+    for i in range(0, 120, 3):  # made-up near copies, far from their originals
+        words = texts[i].split()
+        texts.append(" ".join(words[: len(words) - 3 * int(rng.integers(0, 4))]))
+    sets = [spotsigs.spot_signatures(t) for t in texts]
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if spotsigs.pruned_jaccard(sets[i], sets[j], 0.6):
+                old, new = max(classes[i], classes[j]), min(classes[i], classes[j])
+                classes = [new if c == old else c for c in classes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in spotsigs.fingerprint_edits(docs, least=0.6).collect()}
+    assert found == dict(enumerate(classes)) and len(set(classes)) < 130
+
+
+def test_links_connect_what_comparing_all_pairs_does():
+    sets = [np.arange(a, a + 10, dtype=np.uint32) for a in (0, 2, 4, 50, 51, 90)]
+    assert len(links := spotsigs.like_links(sets, 0.6)) == 3
+    assert {frozenset(x) for x in links} == {frozenset(x) for x in ((0, 1), (1, 2), (3, 4))}
+
+
 def test_spots_start_at_common_words():
     spots = spotsigs.spot_signatures("The old man is at the sea, the sea.")
     assert len(spots) == 3  # the old man; is at sea; the sea sea; the last anchor has no chain
