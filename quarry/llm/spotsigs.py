@@ -2,7 +2,9 @@
 
 A spot is a very common word followed by a chain of content words; the set of a
 text's spots is its fingerprint.  Running prose is full of them, while lists,
-menus and markup hold few, so the fingerprint follows the article text.
+menus and markup hold few, so the fingerprint follows the article text.  In
+long stretches without a common word, such as tables, chains start at the word
+with the least hash instead, so that an edit changes only the spots near it.
 
 Likeness is the Jaccard similarity of two sets.  Sets whose sizes differ too
 much cannot be alike, which prunes most comparisons before any spot is read.
@@ -36,20 +38,35 @@ COMMON_WORDS = (
 _SPACED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _hash = xxhash.xxh64_intdigest
 _ANCHORS = np.sort(np.array([_hash(w.encode()) for w in COMMON_WORDS], np.uint64))
+#: So many words without a common one are a stretch of their own.
+_STRETCH = 16
+_BLOCK = 1 << 16
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def _starts_in_stretches(hashes: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Place of the least hash in every run of _STRETCH words without a common word."""
+    if len(hashes) < _STRETCH:
+        return np.empty(0, np.int64)
+    runs = np.lib.stride_tricks.sliding_window_view(hashes, _STRETCH)
+    common = np.concatenate([[0], np.cumsum(anchor)])
+    free = np.flatnonzero(common[_STRETCH:] == common[:-_STRETCH])
+    blocks = (free[i : i + _BLOCK] for i in range(0, len(free), _BLOCK))  # bounds the memory for long texts
+    return np.unique(np.concatenate([np.empty(0, np.int64), *(b + runs[b].argmin(axis=1) for b in blocks)]))
+
+
 def spot_signatures(text: str, chain: int = 2) -> np.ndarray:
     """The distinct spots of a text as sorted 32-bit hashes.
 
-    A text without any spot has its whole word sequence as its one spot, and a
+    A short text without any spot has its whole word sequence as its one spot, and a
     text without words the hash of nothing: equal texts are always alike."""
     words = text.encode().lower().translate(_SPACED).split()
     hashes = np.fromiter(map(_hash, words), np.uint64, len(words))
     anchor = _ANCHORS[np.searchsorted(_ANCHORS, hashes) % len(_ANCHORS)] == hashes
     content = np.flatnonzero(~anchor)
-    at = np.flatnonzero(anchor)
-    first = np.searchsorted(content, at)
+    followed = max(len(words) - chain, 0)
+    at = np.concatenate([np.flatnonzero(anchor), _starts_in_stretches(hashes[:followed], anchor[:followed])])
+    first = np.searchsorted(content, at, "right")
     at, first = at[first + chain <= len(content)], first[first + chain <= len(content)]
     if not len(at):
         return np.array([_hash(b" ".join(words)) >> 32], np.uint32)

@@ -58,6 +58,13 @@ def test_links_connect_what_comparing_all_pairs_does():
     assert {frozenset(x) for x in links} == {frozenset(x) for x in ((0, 1), (1, 2), (3, 4))}
 
 
+def test_edited_tables_stay_alike():
+    cells = [str(n) for n in np.random.default_rng(1).integers(0, 10**6, 400)]
+    table, edited = (spotsigs.spot_signatures(" | ".join(c)) for c in (cells, [*cells[:200], "new", *cells[201:]]))
+    assert spotsigs.pruned_jaccard(table, edited) > 0.8
+    assert spotsigs.pruned_jaccard(*(spotsigs.spot_signatures("word " * n) for n in (30, 40))) == 1
+
+
 def test_spots_start_at_common_words():
     spots = spotsigs.spot_signatures("The old man is at the sea, the sea.")
     assert len(spots) == 3  # the old man; is at sea; the sea sea; the last anchor has no chain
