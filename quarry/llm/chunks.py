@@ -125,12 +125,21 @@ def byte_level_table(tokenizer_json: str) -> ChunkTable:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        around_added = re.compile(f"({'|'.join(map(re.escape, added))})" if added else r"(?!)")
+
+        def split(text: str) -> list[str]:
+            """Each added token is a chunk of its own, and what stands between them is cut by itself."""
+            parts = around_added.split(text)
+            chunks = BYTE_LEVEL_CHUNK.findall(parts[0])
+            for token, rest in zip(parts[1::2], parts[2::2]):
+                chunks += [token, *BYTE_LEVEL_CHUNK.findall(rest)]
+            return chunks
 
         def segment(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
             done = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
             words = np.array(done.word_ids, np.int64)
             return np.array(done.ids, np.int32), np.bincount(words, minlength=len(chunks))
 
-        _tables[tokenizer_json] = ChunkTable(BYTE_LEVEL_CHUNK.findall, segment)
+        _tables[tokenizer_json] = ChunkTable(split, segment)
     return _tables[tokenizer_json]

@@ -11,6 +11,7 @@ from corpus_rows import odd_documents, sample_documents
 from pyspark.sql import functions as F
 
 from quarry.llm import packing, pieces, token_files
+from quarry.llm.chunks import byte_level_table
 from quarry.llm.corpus import tokenizer_file
 
 
@@ -18,7 +19,6 @@ def whole_text_ids(texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -43,6 +43,12 @@ def test_token_files_hold_every_document_in_order(spark, docs, scratch):
     assert [r["start"] for r in found] == np.cumsum([0, *[r["n_tokens"] for r in found]])[:-1].tolist()
 
 
+def test_added_tokens_keep_their_id():
+    texts = ["<|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|>b c", "no <|endoftext |> here"]  # made up for the test
+    found = [ids.tolist() for ids in byte_level_table(tokenizer_file("byte_bpe_50k.json")).encode(texts)]
+    assert found == whole_text_ids(texts) and found[0] == [50256]
+
+
 def index_bytes(spark, path):
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".orc")]
