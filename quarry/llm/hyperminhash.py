@@ -10,7 +10,9 @@ Bands of registers are the keys under which similar sets meet.  Sets that meet
 are compared by their sketches first, and the pairs that may be similar enough
 are verified on the full sets.  Where many sets share a band, each is compared
 with a few hubs of the band; only the sets that this leaves in different
-components are compared with each other, in blocks.
+components are compared with each other, in blocks that name only the links
+that join components.  So the pairs that are passed on grow with the number of
+sets, not with the square of a group's.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.chunks import text_groups
 from quarry.llm.components import connected_components
-from quarry.llm.corpus import read_corpus_table, stored, stored_for_now, whole_text
+from quarry.llm.corpus import read_corpus_table, release_shuffles, stored, stored_for_now, whole_text
 
 REGISTERS = 128
 BAND = 4  # registers of 16 bits: a band is exactly one 64-bit number
@@ -35,7 +37,8 @@ MANTISSA = 9
 MARGIN = 0.2
 #: Bands shared by more sets than this have hubs.
 FEW = 8
-_HUB_ORDERS = 4
+#: Most hubs that one set is compared with.
+HUBS = 4
 _PAIRS_PER_COPY = 256
 _BLOCK = 1024
 _OWN_HASH = np.uint16(1 << 15)
@@ -108,13 +111,18 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
+def _band_keys(registers: np.ndarray) -> np.ndarray:
+    """A number for each band of each sketch; its last five bits say which band it is."""
+    bands = registers.view(np.uint64)
+    return (_mixed(bands) & ~np.uint64(31) | np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
+
+
 def band_members(sets: DataFrame) -> DataFrame:
     """``key`` and ``node`` for each band of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = _registers(batch["registers"]).view(np.uint64)
-            keys = _mixed(bands ^ _SEEDS[: bands.shape[1]]).view(np.int64)
+            keys = _band_keys(_registers(batch["registers"]))
             nodes = np.repeat(batch["node"].to_numpy(), keys.shape[1])
             yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(nodes)], names=["key", "node"])
 
@@ -129,29 +137,31 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
     return pairs.join(sets.select("node", value, "n_shingles"), "node").join(hubs, copy).drop("copy")
 
 
-def likely_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs whose sketches allow a similarity of ``least``."""
+def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches allow a similarity of ``percent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             equal = (_registers(batch["registers"]) == _registers(batch["hub_registers"])).sum(axis=1)
-            near = estimated_jaccard(equal, batch["n_shingles"].to_numpy(), batch["hub_n"].to_numpy()) >= least - MARGIN
+            near = estimated_jaccard(equal, batch["n_shingles"].to_numpy(), batch["hub_n"].to_numpy()) >= percent / 100 - MARGIN
             yield batch.select(["node", "hub", "copies"]).filter(pa.array(near))
 
     return _with_sets(pairs, sets, "registers").mapInArrow(run, "node long, hub long, copies long")
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Edges (``a``, ``b``) between the sets that do have a Jaccard similarity of ``least``, to the hundredth."""
-    percent = round(least * 100)
+def _alike(own: bytes, other: bytes, percent: int) -> bool:
+    """Whether two full sets do have a Jaccard similarity of ``percent``."""
+    own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+    common = len(np.intersect1d(own, other, assume_unique=True))
+    return 100 * common >= percent * (len(own) + len(other) - common)
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) between the sets that are alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = []
-            for own, other in zip(batch["shingles"], batch["hub_shingles"]):
-                own, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, other))
-                common = len(np.intersect1d(own, other, assume_unique=True))
-                near.append(100 * common >= percent * (len(own) + len(other) - common))
+            near = [_alike(a.as_buffer(), b.as_buffer(), percent) for a, b in zip(batch["shingles"], batch["hub_shingles"])]
             links = batch.select(["node", "hub"]).filter(pa.array(near, pa.bool_()))
             yield pa.RecordBatch.from_arrays(links.columns, names=["a", "b"])
 
@@ -159,70 +169,84 @@ def verified_links(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame
 
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
-    """All pairs of sets that share a band with few others, and each other set with its band's hub."""
+    """All pairs of sets that share a band with few others, and each other set with a few hubs of its bands."""
     few, many = shared.where(F.col("n") <= FEW), shared.where(F.col("n") > FEW)
     pairs = few.select("key", "node").join(few.select("key", F.col("node").alias("hub")), "key").where("node > hub")
-    pairs = pairs.select("node", "hub", F.lit(1).alias("n")).union(many.where("node <> hub").select("node", "hub", "n"))
+    first = F.min(F.struct(F.xxhash64("hub").alias("order"), "hub", "n")).alias("first")
+    hubs = many.where("node <> hub").groupBy("node", F.pmod("key", F.lit(HUBS))).agg(first).select("node", "first.hub", "first.n")
+    pairs = pairs.select("node", "hub", F.lit(1).alias("n")).union(hubs)
     return pairs.groupBy("node", "hub").agg((F.max("n") / _PAIRS_PER_COPY + 1).cast("long").alias("copies"))
 
 
-def _remaining_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Likely pairs across components among the sets of bands that many share.
+def _mixed_bands(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key``, ``node``, its ``label`` and a number of ``blocks`` for the bands that many sets of different components share.
 
-    The bands that hold the same sets count once.  A band's sets are compared
-    in blocks, so a task holds two blocks whatever their number."""
+    Of bands that hold the same sets only the first counts."""
     members = shared.where(F.col("n") > FEW).join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     digest = (F.sum(F.xxhash64("node").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("node", F.lit(1))))
     bands = members.groupBy("key").agg(
         (F.min("label") < F.max("label")).alias("mixed"), F.count(F.lit(1)).alias("n"), *(d.alias(f"digest_{i}") for i, d in enumerate(digest))
     )
-    bands = bands.where("mixed").groupBy("n", "digest_0", "digest_1").agg(F.min("key").alias("key"))
-    blocks = F.ceil(F.col("n") / _BLOCK)
-    rows = members.join(bands.select("key", blocks.alias("blocks")), "key")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).join(sets.select("node", "n_shingles", "registers"), "node")
+    bands = bands.where("mixed").groupBy("n", "digest_0", "digest_1").agg(F.min(F.struct(F.pmod("key", F.lit(32)), "key"))["key"].alias("key"))
+    return members.join(bands.select("key", F.ceil(F.col("n") / _BLOCK).alias("blocks")), "key")
+
+
+def _joining_links(mixed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Verified edges across components among the sets of each band.
+
+    A pair is compared in the first band that it shares.  A band's sets are
+    compared in blocks, so a task holds two blocks, whatever their number."""
+    rows = mixed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).join(full, "node")
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        registers = _registers(table["registers"])
-        node, label, n, block = (table[c].to_numpy() for c in ("node", "label", "n_shingles", "block"))
-        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for own in left if len(np.unique(label)) > 1 else []:
-            equal = (registers[right] == registers[own]).sum(axis=1)
-            near = (estimated_jaccard(equal, n[right], n[own]) >= least - MARGIN) & (label[right] != label[own])
-            near &= (node[right] > node[own]) | (block[right] != block[own])
-            b.append(node[right[near]])
-            a.append(np.full(len(b[-1]), node[own]))
-        return pa.table({"node": np.concatenate(a), "hub": np.concatenate(b)})
-
-    lower, upper = F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper")
-    found = rows.groupBy("key", lower, upper).applyInArrow(compare, "node long, hub long")
-    return found.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).groupBy("node", "hub").agg(F.lit(1).cast("long").alias("copies"))
-
-
-def _all_links(rows: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Edges that connect all sets with a Jaccard similarity of ``least`` or more."""
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        shared_key, lower, upper = (k.as_py() for k in key)
+        registers, shingles = _registers(table["registers"]), table["shingles"].to_pylist()
+        keys = _band_keys(registers)
+        node, label, n, block = (table[c].to_numpy().copy() for c in ("node", "label", "n_shingles", "block"))
+        left, right = np.flatnonzero(block == lower), np.flatnonzero(block == upper)
+        links = []
+        for own in left:
+            others = right[label[right] != label[own]]
+            near = (registers[others] == registers[own]).sum(axis=1)
+            others = others[estimated_jaccard(near, n[others], n[own]) >= percent / 100 - MARGIN]
+            agree = keys[others] == keys[own]
+            for other in others[keys[own][agree.argmax(axis=1)] == shared_key]:
+                if label[other] != label[own] and _alike(shingles[own], shingles[other], percent):
+                    links.append((node[own], node[other]))
+                    label[label == label[other]] = label[own]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return rows.groupBy("key", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(compare, "a long, b long")
+
+
+def _all_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all sets with a Jaccard similarity of ``percent`` or more."""
+    spark = rows.sparkSession
+
+    def full_sets(nodes: DataFrame) -> DataFrame:
+        nodes = stored(nodes.distinct(), "nodes")  # so Spark knows its size and can spare the full sets a shuffle
+        return rows.select(F.col("row").alias("node"), "n_shingles", "registers", "shingles").join(nodes, "node", "left_semi")
+
     members = band_members(sets.where("n_shingles > 0"))
-    order = F.xxhash64("node", F.pmod("key", F.lit(_HUB_ORDERS)))
-    bands = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(order.alias("order"), "node")).alias("hub")).where("n > 1")
+    hub = F.min(F.struct(F.xxhash64("node").alias("order"), "node")).alias("hub")
+    bands = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), hub).where("n > 1")
     shared = stored(members.join(bands.select("key", "n", F.col("hub.node").alias("hub")), "key"), "shared-bands")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = stored(likely_pairs(pairs, sets, least), "likely-pairs")
-        nodes = likely.select("node").union(likely.select("hub")).distinct()
-        with stored_for_now(rows.select(F.col("row").alias("node"), "n_shingles", "shingles").join(nodes, "node", "left_semi"), "full-sets") as full:
-            return stored(verified_links(likely, full, least), "near-links")
-
-    links = confirmed(_first_pairs(shared))
-    rest = stored(_remaining_pairs(shared, connected_components(links).toDF("node", "label"), sets, least), "remaining-pairs")
-    return links if rest.isEmpty() else links.union(confirmed(rest))
+    release_shuffles(spark)
+    likely = stored(likely_pairs(_first_pairs(shared), sets, percent), "likely-pairs")
+    release_shuffles(spark)
+    with stored_for_now(full_sets(likely.select("node").union(likely.select("hub"))), "full-sets") as full:
+        links = stored(verified_links(likely, full, percent), "near-links")
+    release_shuffles(spark)
+    mixed = stored(_mixed_bands(shared, connected_components(links).toDF("node", "label")), "mixed-bands")
+    return links.union(stored(_joining_links(mixed, full_sets(mixed.select("node")), percent), "joining-links"))
 
 
-def near_duplicate_components(docs: DataFrame, shingle_words: int = 2, least: float = 0.8) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, shingle_words: int = 2, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and ``kept`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    component_id is the smallest doc_id that links of ``least`` or more reach,
+    component_id is the smallest doc_id that links of ``percent`` or more similarity reach,
     the row's own included; ``kept`` marks the row that has it.  Null texts and
     texts without words have no shingles and link with nothing.  Repeated rows
     are equal sets.  Rows without an id take part; where all of a component lack
@@ -231,7 +255,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 2, least: fl
     with stored_for_now(sketched_rows(docs, shingle_words).withColumn("row", F.monotonically_increasing_id()), "sketches") as rows:
         same = rows.groupBy("print").agg(F.min(F.struct("row", "n_shingles", "registers")).alias("one"), F.min("doc_id").alias("first"))
         sets = stored(same.select("print", "first", F.col("one.row").alias("node"), "one.n_shingles", "one.registers"), "distinct-sets")
-        labels = stored(connected_components(_all_links(rows, sets, least)), "components").toDF("node", "label")
+        labels = stored(connected_components(_all_links(rows, sets, percent)), "components").toDF("node", "label")
         named = sets.select("print", "first", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         smallest = named.groupBy("label").agg(F.min("first").alias("component_id"))
         found = rows.select("doc_id", "n_shingles", "print").join(named.join(smallest, "label").select("print", "component_id"), "print")
