@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import feed_payload
 from quarry.functions.scalars import interval_start
 from quarry.session import work_dir
-from quarry.sources.tables import stream_table
 from quarry.streaming.operators import count_by_key, filter_range, route_topics
-from quarry.streaming.runner import BatchLog, dedup_stream, latest_rows, read_or_empty, run_available
+from quarry.streaming.runner import BatchLog, latest_rows, read_or_empty, run_available, stream_once
 
 # Numbered feeds routed by default.
 FEED_TOPICS = ["feed1", "feed2", "feed3", "feed4", "feed5"]
 
 
-def feed_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    raw = stream_table(spark, root, "feed_messages", max_files)
-    deduped = dedup_stream(raw, "msg_id")
-    return deduped.withColumn("_p", feed_payload(F.col("payload")))
+def feed_stream(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+    messages = stream_once(spark, root, "feed_messages", "msg_id", "received_at", out_dir, max_files)
+    return messages.withColumn("_p", feed_payload(F.col("payload")))
 
 
 def run_topic_routing(
@@ -30,7 +28,7 @@ def run_topic_routing(
 ) -> str:
     """Append integer-valued messages of ``topics`` to a table partitioned by topic."""
     topics = topics or FEED_TOPICS
-    routed = route_topics(feed_stream(spark, root, max_files), "topic", topics).filter(
+    routed = route_topics(feed_stream(spark, root, out_dir, max_files), "topic", topics).filter(
         F.col("_p.int_value").isNotNull()
     ).select(
         "topic", "msg_id", interval_start("received_at", 1).alias("batch_start"), F.col("_p.int_value").alias("value")
@@ -55,7 +53,7 @@ def run_value_range_filter(
 ) -> str:
     """Append messages whose integer value v has lo < v < hi."""
     v = F.col("_p.int_value")
-    matches = filter_range(feed_stream(spark, root, max_files), v, lo, hi).select("msg_id", "topic", v.alias("value"))
+    matches = filter_range(feed_stream(spark, root, out_dir, max_files), v, lo, hi).select("msg_id", "topic", v.alias("value"))
     out = os.path.join(out_dir, "in_range")
     writer = matches.writeStream.format("parquet").outputMode("append")
     run_available(writer, os.path.join(out_dir, "checkpoint_in_range"), out)
@@ -69,7 +67,7 @@ def feed_value_range_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def run_count_by_key(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None) -> str:
     """Counts per one-second batch and key (value mod 10), fresh in each batch."""
-    keyed = feed_stream(spark, root, max_files).filter(F.col("_p.int_value").isNotNull())
+    keyed = feed_stream(spark, root, out_dir, max_files).filter(F.col("_p.int_value").isNotNull())
     counts = count_by_key(keyed, "received_at", 1, F.pmod(F.col("_p.int_value"), F.lit(10)).cast("int"))
     out = os.path.join(out_dir, "key_counts")
     writer = counts.writeStream.outputMode("update").foreachBatch(

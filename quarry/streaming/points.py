@@ -28,21 +28,22 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import point_fields
 from quarry.functions.scalars import array_sum_agg, dot, interval_start
 from quarry.session import work_dir
-from quarry.sources.tables import stream_table
-from quarry.streaming.runner import dedup_stream, read_or_empty, run_available
+from quarry.streaming.runner import read_or_empty, run_available, stream_once
 
 DIM = 100
 STEPS = (0.01, 1.0)
 STATS_SCHEMA = "batch_start timestamp, n long, yy double, xty array<double>, xtx array<double>"
 #: A partition passes its sums on when it holds those of so many batches.
 _HELD_BATCHES = 256
+#: The sums of so many groups of partitions are added up apart.
+_LANES = 100
 MODEL_SCHEMA = "batch_start timestamp, step double, weights array<double>, mse double, rmse double, n long"
 
 
-def point_stream(spark: SparkSession, root: str, max_files: int | None = None, dim: int = DIM) -> DataFrame:
-    raw = stream_table(spark, root, "point_lines", max_files)
+def point_stream(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None, dim: int = DIM) -> DataFrame:
+    lines = stream_once(spark, root, "point_lines", "line_id", "arrived_at", out_dir, max_files)
     p = point_fields(F.col("line"), dim)
-    return dedup_stream(raw, "line_id").select(
+    return lines.select(
         "line_id", "arrived_at", "line",
         interval_start("arrived_at", 10).alias("batch_start"),
         p.valid.alias("valid"), p.label.alias("label"), p.features.alias("features"),
@@ -75,11 +76,16 @@ def batch_statistics(points: DataFrame, dim: int = DIM) -> DataFrame:
 
 
 def combine_statistics(partials: DataFrame, dim: int = DIM) -> DataFrame:
-    """Add the partial sums of each batch; a batch has few per partition and micro-batch."""
-    return partials.groupBy("batch_start").agg(
-        F.sum("n").alias("n"), F.sum("yy").alias("yy"),
-        array_sum_agg("xty", dim).alias("xty"), array_sum_agg("xtx", dim * dim).alias("xtx"),
-    )
+    """Add the partial sums of each batch, first within lanes and then across them.
+
+    So no task gathers the matrices of all partitions that hold points of a batch."""
+    laned = partials.withColumn("lane", F.spark_partition_id() % _LANES)
+    for keys in (["batch_start", "lane"], ["batch_start"]):
+        laned = laned.groupBy(*keys).agg(
+            F.sum("n").alias("n"), F.sum("yy").alias("yy"),
+            array_sum_agg("xty", dim).alias("xty"), array_sum_agg("xtx", dim * dim).alias("xtx"),
+        )
+    return laned
 
 
 class PointBatchWriter:
@@ -108,7 +114,7 @@ class PointBatchWriter:
 
 
 def run_point_stream(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None, dim: int = DIM) -> str:
-    writer = point_stream(spark, root, max_files, dim).writeStream.foreachBatch(PointBatchWriter(out_dir, dim))
+    writer = point_stream(spark, root, out_dir, max_files, dim).writeStream.foreachBatch(PointBatchWriter(out_dir, dim))
     run_available(writer, os.path.join(out_dir, "checkpoint_points"))
     return out_dir
 
