@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from quarry.plans import baskets, credit, films, pages, purchases, ratings, recommendation, retail, sensors, texts, users
+from quarry.plans import baskets, credit, films, pages, purchases, ratings, recommendation, retail, segments, sensors, texts, users
 from quarry.plans import feeds as feed_batches
 from quarry.plans import points as point_batches
 from quarry.session import launched_session, local_session
@@ -50,6 +50,7 @@ WRITERS = {
     "retail_purchase_regression": retail.write_retail_predictions,
     "sensor_line_fit": sensors.run_sensor_line_fit,
     "als_train_evaluate": recommendation.run_als_train_evaluate,
+    "film_recommendations": recommendation.run_film_recommendations,
     "text_classifier": texts.write_text_predictions,
     "text_model_persist": texts.persist_text_classifier,
     "page_decision_tree": _predict_and_report(pages.page_decision_tree),
@@ -63,6 +64,8 @@ WRITERS = {
     "purchase_running_totals": purchase_streams.run_running_totals,
     "purchase_event_time_windows": purchase_streams.run_event_time_windows,
     "purchase_hourly_users_approx": purchase_streams.run_hourly_users,
+    "purchase_sessions": purchase_streams.run_sessions,
+    "revenue_restatements": purchase_streams.run_revenue_restatements,
     "feed_topic_routing": feeds.run_topic_routing,
     "feed_value_range_filter": feeds.run_value_range_filter,
     "feed_count_by_key": feeds.run_count_by_key,
@@ -80,11 +83,11 @@ RESULTS = {job.__name__: job for job in (
     films.movie_year_counts, films.movie_age_counts, films.movie_year_imputation, films.movie_year_mean_median,
     films.release_year_approx_median, films.film_title_search, films.movie_rating_profile, films.genre_rating_profile,
     ratings.rating_stats, ratings.rating_value_counts, ratings.ratings_per_user, ratings.rating_time_of_day,
-    ratings.viewer_retention, recommendation.als_convergence,
+    ratings.viewer_retention, recommendation.als_convergence, recommendation.similar_films,
     users.user_age_histogram, users.occupation_counts, users.user_cardinality_profile, users.occupation_one_of_k,
     users.occupation_time_profile, purchases.product_popularity, purchases.purchase_feed_lateness,
     pages.page_missing_category, pages.page_linear_svm, pages.page_classifier_report, pages.logistic_param_override,
-    retail.retail_sales_cleaning, credit.credit_category_index, credit.credit_numeric_elastic_net,
+    retail.retail_sales_cleaning, retail.retail_purchase_effects, segments.buyer_segments, credit.credit_category_index, credit.credit_numeric_elastic_net,
     credit.credit_feature_vectors, credit.keyed_random_split, credit.credit_model_report,
     sensors.sensor_ols_fit, sensors.sensor_coefficient_table, sensors.sensor_single_predictions, sensors.sensor_ordered_split,
     baskets.parse_baskets, baskets.frequent_itemsets, baskets.basket_association_rules, point_batches.point_logistic_descent,

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import dot
@@ -100,3 +100,42 @@ def alternating_least_squares(
     finally:
         cells.unpersist()
     return trace, users, items
+
+
+def best_unseen(
+    users: DataFrame, items: DataFrame, cells: DataFrame, user: str, item: str, most: int = 10, block: int = 2048
+) -> DataFrame:
+    """The ``most`` items per user with the highest products of factors, without those the user has a cell for.
+
+    Users and items meet in blocks, and each pair of blocks hands on at most
+    ``most`` items per user, so the full user-by-item table never exists.  Ties
+    go to the smaller item.  Returns the user, ``position``, the item and ``score``."""
+    user_blocks, item_blocks = (max(1, -(-side.count() // block)) for side in (users, items))
+    of_user, of_item = F.pmod(F.xxhash64(user), F.lit(user_blocks)), F.pmod(F.xxhash64(item), F.lit(item_blocks))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    rated = cells.groupBy(user, of_item.alias("item_block")).agg(F.collect_set(item).alias("rated"))  # at most a block of items
+    waiting = users.select(user, "factor", of_user.alias("user_block"), every(item_blocks).alias("item_block"))
+    waiting = waiting.join(rated, [user, "item_block"], "left")
+    offered = items.select(item, "factor", of_item.alias("item_block"), every(user_blocks).alias("user_block"))
+
+    def score(asking: pd.DataFrame, offer: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or offer.empty:
+            return pd.DataFrame({user: [], item: [], "score": []})
+        offer = offer.sort_values(item)
+        ids = offer[item].to_numpy()
+        scores = np.stack(asking["factor"].to_numpy()) @ np.stack(offer["factor"].to_numpy()).T
+        for row, seen in zip(scores, asking["rated"]):
+            if seen is not None:
+                row[np.searchsorted(ids, seen)] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
+        found = pd.DataFrame({
+            user: np.repeat(asking[user].to_numpy(), best.shape[1]), item: ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()
+        })
+        return found[found["score"] > -np.inf]
+
+    keys = ["user_block", "item_block"]
+    schema = f"{user} long, {item} long, score double"
+    near = waiting.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInPandas(score, schema)
+    order = Window.partitionBy(user).orderBy(F.col("score").desc(), item)
+    ranked = near.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most)
+    return ranked.select(user, "position", item, "score")

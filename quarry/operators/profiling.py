@@ -140,7 +140,8 @@ def preview_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b)
+    """All rows of both; columns are matched by position and keep the names of ``a``."""
+    return a.union(b)
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +21,26 @@ def parse_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.3) -> DataFrame:
-    """Every itemset contained in at least ceil(min_support * n) baskets, n
-    counting empty baskets too.  Parallel FP-growth: the conditional trees are
-    built per item group on the executors."""
-    baskets = parse_baskets(spark, root).select("items")
-    found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets).freqItemsets
-    return found.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+    """Every itemset contained in at least ceil(min_support * n) baskets, n counting empty baskets too.
 
+    Baskets are cut to their frequent items and equal ones counted once, which
+    leaves few.  Frequent sets are then extended item by item.  Counts are added
+    up before each shuffle, so an item in nearly all baskets fills no task."""
+    baskets = parse_baskets(spark, root).select("items")
+    least = math.ceil(Decimal(str(min_support)) * baskets.count())
+    frequent = baskets.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least)
+    held = baskets.withColumn("basket", F.monotonically_increasing_id()).select("basket", F.explode("items").alias("item"))
+    held = held.join(frequent.select("item"), "item", "left_semi").groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("rest"))
+    rows = held.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).withColumn("items", F.array().cast("array<string>"))
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        grown = rows.select("items", "n", "rest", F.posexplode("rest").alias("at", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"), "n", F.expr("slice(rest, at + 2, size(rest))").alias("rest")
+        )
+        grown = materialize(grown.groupBy("items", "rest").agg(F.sum("n").alias("n")), "grown-itemsets")
+        levels.append(materialize(grown.groupBy("items").agg(F.sum("n").alias("freq")).where(F.col("freq") >= least), "itemsets"))
+        rows = grown.join(levels[-1], "items", "left_semi")
+    return reduce(DataFrame.union, levels)
 
 
 def basket_association_rules(

@@ -141,30 +141,35 @@ def logistic_grid() -> tuple[LogisticRegression, list[dict]]:
     return lr, grid
 
 
-def grid_search(spark: SparkSession, root: str, parallelism: int = 4):
-    """Score the 20 candidates on a validation split of the training pages
-    (keyed: training pages are buckets below 8000, validation the top fifth of
-    those), pick the highest accuracy and refit it on all training pages."""
-    # The cleaned vectors are read by 21 fits; keep them instead of re-deriving them each time.
-    data = page_vectors(spark, root).persist()
-    train, test = _split(data, 8000)
-    inner, valid = train.filter(F.col("bucket") < 6400), train.filter(F.col("bucket") >= 6400)
+def best_logistic(train: DataFrame, buckets: int, parallelism: int = 4):
+    """Fit the 20 candidates on the first four fifths of the ``buckets`` of ``train``, take the one with the
+    highest accuracy on the rest and refit it on all.
+
+    Returns the model and each candidate's settings, accuracy and whether it was chosen."""
+    split = buckets * 4 // 5
+    inner, valid = train.filter(F.col("bucket") < split), train.filter(F.col("bucket") >= split)
     lr, grid = logistic_grid()
 
     def score(params: dict) -> float:
         model = lr.copy(params).fit(inner)
         return float(accuracy(model.transform(valid), "label", "prediction").first()["accuracy"] or 0.0)
 
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(score, grid))
+    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+    report = [({p.name: v for p, v in params.items()}, s, i == best) for i, (params, s) in enumerate(zip(grid, scores))]
+    return lr.copy(grid[best]).fit(train), report
+
+
+def grid_search(spark: SparkSession, root: str):
+    """Choose and refit a logistic model on 80% of the pages; also its predictions for the others and the candidates' scores."""
+    # The cleaned vectors are read by 21 fits; keep them instead of re-deriving them each time.
+    data = page_vectors(spark, root).persist()
+    train, test = _split(data, 8000)
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            scores = list(pool.map(score, grid))
-        best = max(range(len(grid)), key=lambda i: (scores[i], -i))
-        model = lr.copy(grid[best]).fit(train)
+        model, report = best_logistic(train, 8000)
     finally:
         data.unpersist()
-    report = [
-        ({p.name: v for p, v in params.items()}, s, i == best) for i, (params, s) in enumerate(zip(grid, scores))
-    ]
     return model, _predictions(model, test), report
 
 
@@ -211,7 +216,7 @@ def page_classifier_report(spark: SparkSession, root: str, algorithms: list[str]
     data = page_vectors(spark, root).persist()
     clamped = page_vectors(spark, root, clamp=True).persist()
     estimators = {
-        "lr": (LogisticRegression(), data),
+        "lr": (None, data),
         "dt": (DecisionTreeClassifier(**TREE_LIMITS), data),
         "rf": (random_forest(), data),
         "gbt": (GBTClassifier(maxIter=10, seed=SPLIT_SEED), data),
@@ -222,7 +227,7 @@ def page_classifier_report(spark: SparkSession, root: str, algorithms: list[str]
         if name not in algorithms:
             continue
         tr, te = _split(source, 9000)
-        scored = _predictions(est.fit(tr), te)
+        scored = _predictions(est.fit(tr) if est else best_logistic(tr, 9000)[0], te)
         results.append(accuracy(scored, "label", "prediction").select(F.lit(name).alias("algorithm"), "*"))
     if "svm" in algorithms:
         points = svm_points(spark, root, PAGE_FEATURES)

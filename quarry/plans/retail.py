@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalars import (
     binary_flag, category_code, int_or_default, int_or_zero, range_midpoint, strip_affix_int, whole_number,
 )
+from quarry.operators.effects import category_effects
 from quarry.sources.tables import read_table
 
 # Terms of the purchase model, in model order; age is coded but not a term.
@@ -74,6 +75,20 @@ def retail_purchase_regression(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+EFFECTS_FORMULA = (
+    "purchase ~ gender + age + occupation + city_category + stay_in_current_city_years + marital_status"
+    " + product_category_1 + product_category_2 + product_category_3"
+)
+
+
+def retail_purchase_effects(spark: SparkSession, root: str, formula: str = EFFECTS_FORMULA) -> DataFrame:
+    """How much each level of the formula's terms raises or lowers the purchase amount, other terms equal.
+
+    Levels are the raw texts; rows count whose purchase is a whole number."""
+    rows = read_table(spark, root, "retail_records").withColumn("purchase", whole_number("purchase"))
+    return category_effects(rows, formula)
+
+
 # SQL stating the same result (DuckDB dialect), used by the tests to check the cleaning job.
 
 def _whole(expr: str) -> str:

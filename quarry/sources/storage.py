@@ -24,3 +24,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of what lies in ``folder``; none if there is no such folder."""
     files, found = _located(spark, folder)
     return [entry.getPath().getName() for entry in files.listStatus(found)] if files.exists(found) else []
+
+
+def order_files(spark: SparkSession, folder: str, rank) -> None:
+    """Give the files in the subfolders of ``folder`` times, a second apart, in the order of ``rank`` of the subfolder's name."""
+    files, found = _located(spark, folder)
+    parts = [part.getPath() for part in files.listStatus(found) if part.isDirectory() and "=" in part.getPath().getName()]
+    for second, part in enumerate(sorted(parts, key=lambda p: rank(p.getName())), 1):
+        for entry in files.listStatus(part):
+            files.setTimes(entry.getPath(), second * 1000, -1)

@@ -67,8 +67,15 @@ def test_tree_models_beat_majority(spark, large, job):
     assert acc["accuracy"] >= majority
 
 
-def test_classifier_report_has_six_rows(spark, small):
-    rows = {r["algorithm"]: r for r in pages.page_classifier_report(spark, small).collect()}
+def test_classifier_report_has_six_rows(spark, large):
+    rows = {r["algorithm"]: r for r in pages.page_classifier_report(spark, large).collect()}
+    train, test = pages._split(pages.page_vectors(spark, large), 9000)
+    model, candidates = pages.best_logistic(train, 9000)
+    assert len(candidates) == 20 and max(candidates, key=lambda c: c[1])[1] == next(s for _, s, chosen in candidates if chosen)
+    assert rows["lr"]["correct"] == accuracy(model.transform(test), "label", "prediction").first()["correct"]
+    majority = max(r["count"] for r in test.groupBy("label").count().collect())
+    if rows["lr"]["n_test"] >= 1000:
+        assert all(rows[a]["correct"] >= majority for a in ("lr", "dt", "rf", "gbt"))
     assert set(rows) == {"lr", "dt", "rf", "gbt", "nb", "svm"}
     assert len({r["n_test"] for r in rows.values()}) == 1
     assert all(0 <= r["accuracy"] <= 1 and r["correct"] == round(r["accuracy"] * r["n_test"]) for r in rows.values())

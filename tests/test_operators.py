@@ -185,17 +185,16 @@ def test_delimited_readers_round_trip(spark, scratch):
     assert [r.items for r in text.read_transactions(spark, baskets).collect()] == [["a", "b"], [], ["c"]]
 
 
-def test_replay_and_stream_sink(spark, scratch):
-    df = spark.createDataFrame([(b, b * 10 + i) for b in range(3) for i in range(4)], "batch int, v int")
-    folder = os.path.join(scratch, "replay")
-    io.stream_replay(df, "batch", folder)
-    stream = spark.readStream.schema("batch int, v int").option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", True
-    ).parquet(folder)
-    q = io.stream_sink(stream, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
-    q.awaitTermination()
-    out = spark.read.parquet(os.path.join(scratch, "out"))
-    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.collect())
+def test_replay_takes_batches_in_order(spark, scratch):
+    df = spark.createDataFrame([(b, b * 100 + i) for b in (10, 9, 2, 100) for i in range(4)], "batch int, v int")
+    folder, seen = os.path.join(scratch, "replay"), []
+    stream = io.stream_replay(df.repartition(3), "batch", folder)
+    watched = stream.writeStream.foreachBatch(lambda rows, _: seen.append(sorted(map(tuple, rows.select("batch", "v").collect()))))
+    watched.option("checkpointLocation", os.path.join(scratch, "seen")).trigger(availableNow=True).start().awaitTermination()
+    assert seen == [[(b, b * 100 + i) for i in range(4)] for b in (2, 9, 10, 100)]
+    io.stream_sink(io.stream_replay(df, "batch", folder), os.path.join(scratch, "out"), os.path.join(scratch, "cp")).awaitTermination()
+    out = spark.read.parquet(os.path.join(scratch, "out")).select("batch", "v")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
 
 
 def test_sql_over_views(spark):
@@ -250,6 +249,8 @@ def test_small_profiles_on_odd_rows(spark):
     assert [r.u for r in profiling.distinct_values(df, "u").collect()] == [None, "u1", "u2", "u3"]
     assert [r.p for r in profiling.preview_rows(df, 2, ["p", "u"]).collect()] == ["a", "a"]
     assert profiling.union_all(df, df).count() == 10
+    swapped = [spark.createDataFrame([values], names) for values, names in (((1, 2), "a int, b int"), ((3, 4), "b int, a int"))]
+    assert sorted(map(tuple, profiling.union_all(*swapped).select("a", "b").collect())) == [(1, 2), (3, 4)]
     stats = profiling.summary_stats(df, "x").first()
     assert (stats.n, float(stats.min_value), float(stats.max_value)) == (5, 0.1, 4.0)
     ranked = {r.u: r.position for r in profiling.activity_per_key(df.filter("u IS NOT NULL"), "u").collect()}
