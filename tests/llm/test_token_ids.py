@@ -107,9 +107,9 @@ def test_pieces_equal_the_model_on_whole_texts(docs):
 
     path = tokenizer_file("piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
-    for row in pieces.encode_pieces(docs, path).join(docs.select("doc_id", "text"), "doc_id").collect():
-        ids = model.encode(row["text"] or "")
-        assert row["ids"] == ids and row["decoded"] == model.decode(ids)
+    texts = [(r["doc_id"], model.encode(r["text"] or "")) for r in docs.select("doc_id", "text").collect()]
+    found = [(r["doc_id"], r["ids"], r["decoded"]) for r in pieces.encode_pieces(docs, path).collect()]
+    assert sorted(found, key=repr) == sorted(((i, ids, model.decode(ids)) for i, ids in texts), key=repr)  # an id may repeat
 
 
 def test_piece_digests(spark, data_dir):
