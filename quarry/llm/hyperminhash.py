@@ -85,26 +85,45 @@ def estimated_jaccard(equal: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.nda
     return (equal / REGISTERS - chance) / (1 - chance)
 
 
-def sketched_rows(docs: DataFrame, shingle_words: int = 2) -> DataFrame:
-    """doc_id, ``print`` (a hash of the whole set), n_shingles, ``registers`` and ``shingles`` of every row."""
-    names = ["doc_id", "print", "n_shingles", "registers", "shingles"]
+def _in_groups(run, names: list[str]):
+    """A mapInArrow function that gives ``run`` the sets of some texts at a time; the first name is a column carried along."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mapped(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for group in text_groups(t.as_py() for t in batch["text"]):
-                sets = [shingle_set(t, shingle_words) for t in group]
-                raw = [s.tobytes() for s in sets]
-                columns = [
-                    batch["doc_id"].slice(first, len(sets)),
-                    pa.array(map(xxhash.xxh3_128_digest, raw), pa.binary()), pa.array(map(len, sets), pa.int64()),
-                    pa.array([sketch(s).tobytes() if len(s) else b"" for s in sets], pa.binary()), pa.array(raw, pa.binary()),
-                ]
-                first += len(sets)
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                carried = [batch[name].slice(first, len(group)) for name in batch.schema.names if name != "text"]
+                first += len(group)
+                yield pa.RecordBatch.from_arrays(carried + run([shingle_set(t, shingle_words) for t in group]), names=names)
+
+    return mapped
+
+
+def sketched_rows(docs: DataFrame, shingle_words: int = 2) -> DataFrame:
+    """doc_id, ``node`` (a hash of the text), ``print`` (one of the whole set), n_shingles and ``registers`` of every row."""
+
+    def sketches(sets: list[np.ndarray]) -> list[pa.Array]:
+        prints = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
+        return [prints, pa.array(map(len, sets), pa.int64()), pa.array([sketch(s).tobytes() if len(s) else b"" for s in sets], pa.binary())]
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return rows.mapInArrow(run, "doc_id long, print binary, n_shingles long, registers binary, shingles binary")
+    run = _in_groups(sketches, ["doc_id", "node", "print", "n_shingles", "registers"])
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))
+    return rows.mapInArrow(lambda b: run(b, shingle_words), "doc_id long, node long, print binary, n_shingles long, registers binary")
+
+
+def full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int = 2) -> DataFrame:
+    """``node``, n_shingles, ``registers`` and all ``shingles`` of the texts that ``nodes`` names, each once.
+
+    These few are made anew from their texts, so the sets of all texts are never stored."""
+
+    def whole(sets: list[np.ndarray]) -> list[pa.Array]:
+        return [pa.array(map(len, sets), pa.int64()), pa.array([sketch(s).tobytes() for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
+
+    run = _in_groups(whole, ["node", "n_shingles", "registers", "shingles"])
+    nodes = stored(nodes.distinct(), "nodes")  # so Spark knows its size and can spare the texts a shuffle
+    texts = docs.select(F.xxhash64(whole_text()).alias("node"), whole_text().alias("text")).join(nodes, "node", "left_semi")
+    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    return texts.mapInArrow(lambda b: run(b, shingle_words), "node long, n_shingles long, registers binary, shingles binary")
 
 
 def _registers(column: pa.Array) -> np.ndarray:
@@ -221,14 +240,9 @@ def _joining_links(mixed: DataFrame, full: DataFrame, percent: int) -> DataFrame
     return rows.groupBy("key", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(compare, "a long, b long")
 
 
-def _all_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _all_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Edges that connect all sets with a Jaccard similarity of ``percent`` or more."""
-    spark = rows.sparkSession
-
-    def full_sets(nodes: DataFrame) -> DataFrame:
-        nodes = stored(nodes.distinct(), "nodes")  # so Spark knows its size and can spare the full sets a shuffle
-        return rows.select(F.col("row").alias("node"), "n_shingles", "registers", "shingles").join(nodes, "node", "left_semi")
-
+    spark = docs.sparkSession
     members = band_members(sets.where("n_shingles > 0"))
     hub = F.min(F.struct(F.xxhash64("node").alias("order"), "node")).alias("hub")
     bands = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), hub).where("n > 1")
@@ -236,11 +250,13 @@ def _all_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     release_shuffles(spark)
     likely = stored(likely_pairs(_first_pairs(shared), sets, percent), "likely-pairs")
     release_shuffles(spark)
-    with stored_for_now(full_sets(likely.select("node").union(likely.select("hub"))), "full-sets") as full:
+    with stored_for_now(full_sets(docs, likely.select("node").union(likely.select("hub")), shingle_words), "full-sets") as full:
         links = stored(verified_links(likely, full, percent), "near-links")
     release_shuffles(spark)
     mixed = stored(_mixed_bands(shared, connected_components(links).toDF("node", "label")), "mixed-bands")
-    return links.union(stored(_joining_links(mixed, full_sets(mixed.select("node")), percent), "joining-links"))
+    with stored_for_now(full_sets(docs, mixed.select("node"), shingle_words), "full-sets") as full:
+        release_shuffles(spark)
+        return links.union(stored(_joining_links(mixed, full, percent), "joining-links"))
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 2, percent: int = 80) -> DataFrame:
@@ -252,15 +268,15 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 2, percent:
     are equal sets.  Rows without an id take part; where all of a component lack
     one, its id is null and they are kept.  Other columns are ignored, and an
     empty table gives none."""
-    with stored_for_now(sketched_rows(docs, shingle_words).withColumn("row", F.monotonically_increasing_id()), "sketches") as rows:
-        same = rows.groupBy("print").agg(F.min(F.struct("row", "n_shingles", "registers")).alias("one"), F.min("doc_id").alias("first"))
-        sets = stored(same.select("print", "first", F.col("one.row").alias("node"), "one.n_shingles", "one.registers"), "distinct-sets")
-        labels = stored(connected_components(_all_links(rows, sets, percent)), "components").toDF("node", "label")
-        named = sets.select("print", "first", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        smallest = named.groupBy("label").agg(F.min("first").alias("component_id"))
-        found = rows.select("doc_id", "n_shingles", "print").join(named.join(smallest, "label").select("print", "component_id"), "print")
-        found = found.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-        return stored(found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")), "near-duplicates")
+    rows = stored(sketched_rows(docs, shingle_words), "sketches")
+    same = rows.groupBy("print").agg(F.min(F.struct("node", "n_shingles", "registers")).alias("one"), F.min("doc_id").alias("first"))
+    sets = stored(same.select("print", "first", "one.*"), "distinct-sets")
+    labels = stored(connected_components(_all_links(docs, sets, shingle_words, percent)), "components").toDF("node", "label")
+    named = sets.select("print", "first", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    smallest = named.groupBy("label").agg(F.min("first").alias("component_id"))
+    found = rows.select("doc_id", "n_shingles", "print").join(named.join(smallest, "label").select("print", "component_id"), "print")
+    found = found.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def corpus_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
