@@ -3,8 +3,9 @@
 Each word is cut into two disjoint chunks, its first and its last half.  One
 inserted, deleted or replaced letter leaves one of the two whole, and at most
 one place from where it was.  So the shorter word offers its chunks, the other
-its grams at those places, and equal ones meet in a join; the few words that
-meet are verified by their edit distance.
+its grams at those places, and equal ones meet in a join.  In the other half, one
+edit can't change both the letter next to the chunk and the outermost one.  Words
+that agree in either are verified by their edit distance.
 """
 
 from __future__ import annotations
@@ -66,12 +67,19 @@ def near_words(words: DataFrame) -> DataFrame:
     sized = words.select("word", "n", F.length("word").alias("letters"))
     halves = lambda size: F.explode(F.array(F.lit(0), size - F.floor(size / 2).cast("int")))
     chunks = sized.select("word", "n", F.col("letters").alias("size"), halves(F.col("letters")).alias("place"))
-    chunks = chunks.withColumn("chunk", F.expr("substring(word, place + 1, size div 2)"))
+    # the outermost letter is the last of the word for its first half, and the first one for its last half
+    parts = lambda word, at: [
+        F.expr(f"substring({word}, {at} + 1, size div 2)").alias("chunk"),
+        F.expr(f"substring({word}, if(place = 0, {at} + size div 2 + 1, {at}), 1)").alias(f"{word}_next"),
+        F.expr(f"if(place = 0, right({word}, 1), left({word}, 1))").alias(f"{word}_end"),
+    ]
+    chunks = chunks.select("word", "n", "size", "place", *parts("word", "place"))
     grams = sized.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "letters", F.explode(F.array(F.col("letters") - 1, "letters")).alias("size"))
     grams = grams.select("*", halves(F.col("size")).alias("place"))
     grams = grams.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("letters") - F.col("size"))))
-    grams = grams.withColumn("chunk", F.expr("substring(near, place + shift + 1, size div 2)"))
+    grams = grams.select("near", "near_n", "letters", "size", "place", *parts("near", "(place + shift)"))
     met = chunks.join(grams, ["size", "place", "chunk"]).where((F.col("size") < F.col("letters")) | (F.col("word") < F.col("near")))
+    met = met.where("word_next = near_next OR word_end = near_end")
     pairs = met.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
