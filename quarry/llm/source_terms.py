@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,25 +32,39 @@ TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
 #: Closes a complete term; no term holds it.
 END = b"\0"
 #: Bytes of the first level; each level has twice as many as the one before.
-FIRST_LEVEL = 4
-_HELD_KEYS = 200_000
+FIRST_LEVEL = 6
 _MOST_BITS = 1 << 27
-_TERMS, _SOURCES = 4096, 64
+#: Rows whose terms are looked at together.
+_ROWS = 4096
+_TERMS, _SOURCES = 512, 64
 SHARE = 1_000_000_000
 
 
 def document_terms(docs: DataFrame) -> DataFrame:
-    """lang, source, and the distinct ``terms`` of each row with their ``counts``; only A-Z are lowered."""
+    """lang, source, and the distinct ``terms`` of each row, each closed by END, with their ``counts`` as 32-bit numbers.
+
+    Only A-Z are lowered.  Both are single binary values, which pass between Spark and Python at no cost per term."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [Counter(TERM.findall(text.as_py().encode().lower())) for text in batch["text"]]
-            terms = pa.array([[t + END for t in c] for c in found], pa.list_(pa.binary()))
-            counts = pa.array([list(c.values()) for c in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], terms, counts], names=["lang", "source", "terms", "counts"])
+            terms = pa.array([END.join([*c, b""]) for c in found], pa.binary())
+            counts = pa.array([np.fromiter(c.values(), np.uint32, len(c)).tobytes() for c in found], pa.binary())
+            columns = [batch["lang"], batch["source"], terms, counts]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "terms", "counts"])
 
     rows = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")), whole_text().alias("text"))
-    return rows.mapInArrow(run, "lang string, source string, terms array<binary>, counts array<long>")
+    return rows.mapInArrow(run, "lang string, source string, terms binary, counts binary")
+
+
+def _split_terms(column: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Row number and term for each term of a batch."""
+    joined = b"".join(column.to_pylist())
+    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == END[0]) + 1
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    terms = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+    row_ends = np.cumsum(pc.binary_length(column).to_numpy())
+    return np.searchsorted(row_ends, ends), terms.dictionary_encode()
 
 
 class KnownTerms:
@@ -63,62 +78,51 @@ class KnownTerms:
         self.words = np.zeros(self.size // 32, np.uint32)
         self.words[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
 
-    def of_lang(self, lang: str) -> _Lookup:
-        return _Lookup(self, zlib.crc32(lang.encode() + END))
-
+    def holds(self, lang: str, prefixes: Iterable[bytes]) -> np.ndarray:
+        """Whether the table knows each of the prefixes."""
+        start = zlib.crc32(lang.encode() + END)
+        place = np.fromiter((zlib.crc32(p, start) for p in prefixes), np.int64) % self.size
+        return (self.words[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
 
-class _Lookup(dict):
-    """Remembers which prefixes of one language the table knows."""
 
-    def __init__(self, known: KnownTerms, start: int):
-        self.known, self.start = known, start
+def _prefix_counts(rows: DataFrame, level: int | None = None, before: int = 0, known: KnownTerms | None = None, uses: bool = False) -> DataFrame:
+    """lang, ``prefix`` of ``level`` bytes (null level: the whole term) and ``n``, the rows that hold it.
 
-    def __missing__(self, prefix: bytes) -> bool:
-        place = zlib.crc32(prefix, self.start) % self.known.size
-        found = bool(self.known.words[place >> 5] >> np.uint32(place & 31) & np.uint32(1))
-        if len(self) < _HELD_KEYS:
-            self[prefix] = found
-        return found
-
-
-def _sums(rows: DataFrame, columns: list[str], count, value: str, schema: str) -> DataFrame:
-    """Sum of what ``count`` adds to a Counter per row and key; each task adds up its own rows first."""
+    Terms of more than ``before`` bytes count, if ``known`` knows their first
+    ``before`` (0: all).  With ``uses``, n adds up occurrences, and per source.  A task looks at
+    each distinct term of a batch once and sends one sum per batch."""
+    keys = ["lang", "source"] if uses else ["lang"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple, Counter] = defaultdict(Counter)
-
-        def passed_on() -> pa.RecordBatch:
-            keys = [pa.array([key[i] for key, c in held.items() for _ in c], pa.string()) for i in range(len(columns))]
-            values = [pa.array([v for c in held.values() for v in c], pa.binary()), pa.array([n for c in held.values() for n in c.values()], pa.int64())]
-            held.clear()
-            return pa.RecordBatch.from_arrays(keys + values, names=[*columns, value, "n"])
-
-        lookups: dict = {}
-        for batch in batches:
-            keys = zip(*(batch[c].to_pylist() for c in columns))
-            for key, terms, counts in zip(keys, batch["terms"], batch["counts"]):
-                count(held[key], key[0], terms.as_py(), counts, lookups)
-                if sum(map(len, held.values())) > _HELD_KEYS:
-                    yield passed_on()
-        yield passed_on()
-
-    keyed = rows.select(*columns, "terms", "counts").mapInArrow(run, schema)
-    return keyed.groupBy(*columns, value).agg(F.sum("n").alias("n"))
-
-
-def _prefixes(terms: DataFrame, level: int, before: int, known: KnownTerms | None) -> DataFrame:
-    """Number of documents per language and prefix of ``level`` bytes, among the prefixes that extend known ones."""
-
-    def count(held: Counter, lang: str, found: list[bytes], counts, lookups: dict) -> None:
-        if known is None:
-            held.update({t[:level] for t in found})
-            return
-        if lang not in lookups:
-            lookups[lang] = known.of_lang(lang)
-        alive = lookups[lang]
-        held.update({t[:level] for t in found if len(t) > before and alive[t[:before]]})
-
-    return _sums(terms, ["lang"], count, "prefix", "lang string, prefix binary, n long")
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
+            row, terms = _split_terms(batch["terms"])
+            code, words = terms.indices.to_numpy(), terms.dictionary.to_pylist()
+            lang, source = (batch[c].dictionary_encode() for c in ("lang", keys[-1]))
+            lang_of, source_of = lang.indices.to_numpy()[row], source.indices.to_numpy()[row].astype(np.int64)
+            for i, name in enumerate(lang.dictionary.to_pylist()):
+                own = np.flatnonzero(lang_of == i)
+                held = np.flatnonzero(np.bincount(code[own], minlength=len(words)))
+                held = held[np.fromiter((len(words[c]) > before for c in held), bool, len(held))]
+                if known is not None:
+                    held = held[known.holds(name, (words[c][: before or None] for c in held))]
+                prefixes: dict[bytes, int] = {}
+                number = np.full(len(words), -1)
+                number[held] = [prefixes.setdefault(words[c][:level], len(prefixes)) for c in held]
+                own = own[number[code[own]] >= 0]
+                prefix, size = number[code[own]], max(len(prefixes), 1)
+                if uses:
+                    pairs, at = np.unique(source_of[own] * size + prefix, return_inverse=True)
+                    n = np.bincount(at, np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint32)[own], len(pairs)).astype(np.int64)
+                else:  # a row that holds several terms with one prefix counts once
+                    pairs, n = np.unique(np.unique(row[own] * size + prefix) % size, return_counts=True)
+                found = {
+                    "lang": pa.array([name] * len(pairs), pa.string()), "source": source.dictionary.take(pa.array(pairs // size)),
+                    "prefix": pa.array(prefixes.keys(), pa.binary()).take(pa.array(pairs % size)), "n": pa.array(n, pa.int64()),
+                }
+                yield pa.RecordBatch.from_pydict({c: found[c] for c in (*keys, "prefix", "n")})
+
+    schema = ", ".join(f"{k} string" for k in keys) + ", prefix binary, n long"
+    return rows.mapInArrow(run, schema).groupBy(*keys, "prefix").agg(F.sum("n").alias("n"))
 
 
 def frequent_terms(terms: DataFrame, least_docs: int = 30) -> DataFrame:
@@ -126,7 +130,7 @@ def frequent_terms(terms: DataFrame, least_docs: int = 30) -> DataFrame:
     level, before, known, kept = FIRST_LEVEL, 0, None, None
     complete = F.endswith("prefix", F.lit(bytearray(END)))
     while True:
-        found = stored(_prefixes(terms, level, before, known).where(F.col("n") >= least_docs).select("lang", "prefix"), "prefixes")
+        found = stored(_prefix_counts(terms, level, before, known).where(F.col("n") >= least_docs).select("lang", "prefix"), "prefixes")
         kept = found.where(complete) if kept is None else kept.union(found.where(complete))
         growing = found.where(~complete)
         entries = growing.count()
@@ -209,15 +213,7 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, most_terms: int = 50)
     with stored_for_now(document_terms(docs), "document-terms") as terms:
         kept = stored(frequent_terms(terms, least_docs), "kept-terms")
         sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept_terms"))
-        known = KnownTerms(kept, kept.count())
-
-        def count(held: Counter, lang: str, found: list[bytes], counts, lookups: dict) -> None:
-            alive = lookups.setdefault(lang, known.of_lang(lang))
-            for term, n in zip(found, counts.as_py()):
-                if alive[term]:
-                    held[term] += n
-
-        counts = _sums(terms, ["lang", "source"], count, "prefix", "lang string, source string, prefix binary, n long")
+        counts = _prefix_counts(terms, known=KnownTerms(kept, kept.count()), uses=True)
         counts = counts.join(kept, ["lang", "prefix"], "left_semi").withColumn("term", F.expr("substring(prefix, 1, length(prefix) - 1)"))
         counts = stored(counts.select("lang", "source", "term", "n"), "term-counts")
         totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -64,9 +64,9 @@ def test_differences_match_a_direct_computation(spark, data_dir, monkeypatch, ki
 def test_rare_prefixes_are_not_extended(spark):
     docs = spark.createDataFrame([("common word" if i % 2 else f"rari{'abcdefgh'[i]} common", "en", "s") for i in range(8)], "text string, lang string, source string")
     terms = source_terms.document_terms(docs)
-    first = source_terms._prefixes(terms, 4, 0, None).where("n >= 4").select("lang", "prefix")
+    first = source_terms._prefix_counts(terms, 4).where("n >= 4").select("lang", "prefix")
     assert {bytes(r["prefix"]) for r in first.collect()} == {b"comm", b"word", b"rari"}
     known = source_terms.KnownTerms(first, 3)
-    second = source_terms._prefixes(terms, 8, 4, known).where("n >= 4")
+    second = source_terms._prefix_counts(terms, 8, 4, known).where("n >= 4")
     assert {bytes(r["prefix"]) for r in second.collect()} == {b"common\0", b"word\0"}
     assert {bytes(r["prefix"]) for r in source_terms.frequent_terms(terms, 4).collect()} == {b"common\0", b"word\0"}
