@@ -47,10 +47,12 @@ def document_terms(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(TERM.findall(text.as_py().encode().lower())) for text in batch["text"]]
-            terms = pa.array([END.join([*c, b""]) for c in found], pa.binary())
-            counts = pa.array([np.fromiter(c.values(), np.uint32, len(c)).tobytes() for c in found], pa.binary())
-            columns = [batch["lang"], batch["source"], terms, counts]
+            terms, counts = [], []
+            for text in batch["text"]:
+                found = Counter(TERM.findall(text.as_py().encode().lower()))
+                terms.append(END.join([*found, b""]))
+                counts.append(np.fromiter(found.values(), np.uint32, len(found)).tobytes())
+            columns = [batch["lang"], batch["source"], pa.array(terms, pa.binary()), pa.array(counts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "terms", "counts"])
 
     rows = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")), whole_text().alias("text"))
