@@ -9,6 +9,10 @@ the exact bit distance is then verified.
 A cell that gathers many fingerprints, as a large group of near copies does, is
 refined to segments of one bit.  There a cell holds at most 65 fingerprints,
 all within two bits, and they link to the smallest one instead of in pairs.
+
+Both sides of every join grow with the corpus, and stored fingerprints look small
+beside the cells made from them.  The joins therefore ask for a merge, so that
+no side is gathered on the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -99,10 +103,10 @@ def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 16) -> Data
         raise ValueError("fingerprints meet in cells one step away: max_bits is 0, 1 or 2")
     cells = grid_cells(prints, segments)
     sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(cells.join(sizes, "cell"), "shared-cells")
+    shared = stored(cells.join(sizes.hint("merge"), "cell"), "shared-cells")
     few = shared.where(F.col("n") <= CELL_FINGERPRINTS)
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = few.select("cell", F.col("bits").alias("a")).join(few.select("cell", F.col("bits").alias("b")), "cell")
+    pairs = few.select("cell", F.col("bits").alias("a")).join(few.select("cell", F.col("bits").alias("b")).hint("merge"), "cell")
     pairs = pairs.where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
     many = shared.where(F.col("n") > CELL_FINGERPRINTS).select("bits").distinct()
     fine = grid_cells(many, 64).groupBy("cell").agg(F.collect_set("bits").alias("near")).where(F.size("near") > 1)
@@ -118,7 +122,7 @@ def group_fingerprints(rows: DataFrame, max_bits: int = 2) -> DataFrame:
     """``bits`` and the ``label`` of its group, for each distinct fingerprint of ``rows``."""
     prints = stored(rows.select("bits").distinct(), "distinct-fingerprints")
     labels = stored(connected_components(near_links(prints, max_bits)), "components").toDF("bits", "label")
-    return prints.join(labels, "bits", "left").select("bits", F.coalesce("label", "bits").alias("label"))
+    return prints.join(labels.hint("merge"), "bits", "left").select("bits", F.coalesce("label", "bits").alias("label"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -129,9 +133,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     component of such rows alone has a null id.  Other columns are ignored."""
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     labels = group_fingerprints(rows, max_bits)
-    firsts = rows.groupBy("bits").agg(F.min("doc_id").alias("first")).join(labels, "bits")
+    firsts = rows.groupBy("bits").agg(F.min("doc_id").alias("first")).join(labels.hint("merge"), "bits")
     smallest = firsts.groupBy("label").agg(F.min("first").alias("component_id"))
-    return rows.join(labels.join(smallest, "label").select("bits", "component_id"), "bits")
+    return rows.join(labels.join(smallest.hint("merge"), "label").select("bits", "component_id").hint("merge"), "bits")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -145,10 +149,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("bits").alias("bits"))
-    best = rows.groupBy("bits").agg(F.min(order).alias("best")).join(group_fingerprints(rows, max_bits), "bits")
+    best = rows.groupBy("bits").agg(F.min(order).alias("best")).join(group_fingerprints(rows, max_bits).hint("merge"), "bits")
     best = best.groupBy("label").agg(F.min("best").alias("best")).select(F.col("best.id").alias("best_id"), F.col("best.bits").alias("best_bits"))
     found = docs.select(F.struct("*").alias("row"), bits(whole_text()).alias("bits"))
-    found = found.join(best, (F.col("bits") == F.col("best_bits")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("best_id")))
+    found = found.join(best.hint("merge"), (F.col("bits") == F.col("best_bits")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("best_id")))
     return found.select("row", "bits").dropDuplicates(["bits"]).select("row.*")
 
 

@@ -77,3 +77,12 @@ def test_components_of_chains_and_stars(spark):
     labels = connected_components(spark.createDataFrame(chain + star, "a long, b long"))
     found = labels.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("n")).collect()
     assert sorted((r["first"], r["n"]) for r in found) == [(0, 301), (1000, 400)]
+
+
+def test_joins_gather_no_side_on_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"one two three four {i // 2}") for i in range(40)], "doc_id long, text string")
+    prints = simhash.fingerprints(docs).select("bits").distinct()
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long")
+    for found in (simhash.near_links(prints), simhash.near_duplicate_groups(docs), connected_components(edges)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
