@@ -20,6 +20,14 @@ def test_similar_films_match_all_pairs(spark, data_dir, monkeypatch, sample):
     assert_same(recommendation.similar_films(spark, root), duck(root), recommendation.SIMILAR_FILMS_SQL)
 
 
+def test_tasks_hand_on_only_the_most_alike():
+    ids, ones = np.arange(300), np.ones(300)
+    side = (ids, ones, np.zeros(300, int), ids, ones)  # one user rated everything
+    found = similarity._most_alike(side, side, users=1, most=10)
+    assert len(found) == 3000 and (found["common"] == 1).all() and (found["similarity"] == 1).all()
+    assert found.loc[found["item"] == 4, "similar"].tolist() == [0, 1, 2, 3, 5, 6, 7, 8, 9, 10]
+
+
 def test_best_unseen_matches_the_full_product(spark):
     rng = np.random.default_rng(3)
     u, v = rng.integers(-2, 3, (50, 4)).astype(float), rng.integers(-2, 3, (70, 4)).astype(float)  # many ties
