@@ -153,3 +153,15 @@ def test_retail_effects_of_given_formulas(spark, data_dir):
     for wrong in ("purchase", "~ a", "y ~ a + a", "y ~ a +"):
         with pytest.raises(ValueError):
             effects.parse_formula(wrong)
+
+
+def test_recommender_takes_ids_beyond_32_bits(spark, scratch):
+    rows = [(u + 10**10, f + 10**11, (u * f) % 5 + 1, u) for u in range(40) for f in range(30) if (u + f) % 3]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_epoch long").write.parquet(os.path.join(scratch, "film_ratings.parquet"))
+    found = recommendation.als_train_evaluate(spark, scratch).collect()
+    assert {(r["user_id"], r["movie_id"], r["rating"]) for r in found} == {
+        (r["user_id"], r["movie_id"], r["rating"]) for r in recommendation.rating_split(spark, scratch)[1].collect()
+    }
+    report = recommendation.run_als_train_evaluate(spark, scratch, os.path.join(scratch, "out"))
+    assert report["scored"] == len(found) and report["dropped_cold"] == 0
+    assert {r["id"] for r in spark.read.parquet(os.path.join(scratch, "out", "user_factors")).collect()} == {u + 10**10 for u in range(40)}
