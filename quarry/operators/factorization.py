@@ -2,10 +2,11 @@
 
 Each half-sweep joins the rating cells to the current factors of one side and
 solves, for every id of the other side, (sum u u^T + reg m I) v = sum r u over
-its m cells.  The entries of the normal equations are plain sums, which Spark
-combines before the shuffle, so a very popular film never sends its raw cells
-to a single task.
-Factors stay distributed and are written to the checkpoint folder after
+its m cells.  The entries of the normal equations are plain sums.  There are
+many more of them than components of a factor, so an id with few cells has them
+sent with their factors and summed where they arrive.  Those of a very popular
+film are summed before the shuffle, so its raw cells never reach a single task.
+Factors are kept in single precision, which halves what is sent.  They stay distributed and are written to the checkpoint folder after
 every half-sweep, which cuts the lineage."""
 
 from __future__ import annotations
@@ -21,10 +22,16 @@ from quarry.functions.scalars import dot
 from quarry.session import materialize
 
 
+#: Ids with more cells than this per partition have their sums combined before the shuffle.
+CROWD = 12
+#: Scores that a task holds at once.
+_SCORES = 1 << 22
+
+
 def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
     """Repeatable pseudo-random factors in [0, 1) from a hash of (seed, id, k)."""
     comps = [
-        (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.lit(k)), F.lit(1_000_003)) / F.lit(1_000_003.0))
+        (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.lit(k)), F.lit(1_000_003)) / F.lit(1_000_003.0)).cast("float").cast("double")
         for k in range(rank)
     ]
     return ids.select(id_col, F.array(*comps).alias("factor"))
@@ -42,7 +49,7 @@ def _batched_solve(rank: int, reg: float, target: str):
             m = pdf["m"].to_numpy(dtype=np.float64)
             gram = np.stack(pdf["ata"].to_numpy()).reshape(-1, rank, rank)
             b = np.stack(pdf["atb"].to_numpy())
-            v = np.linalg.solve(gram + reg * m[:, None, None] * eye, b[:, :, None])[:, :, 0]
+            v = np.linalg.solve(gram + reg * m[:, None, None] * eye, b[:, :, None])[:, :, 0].astype(np.float32).astype(np.float64)
             sse = pdf["rr"].to_numpy(dtype=np.float64) - 2 * np.einsum("ij,ij->i", v, b) + np.einsum(
                 "ij,ijk,ik->i", v, gram, v
             )
@@ -51,16 +58,36 @@ def _batched_solve(rank: int, reg: float, target: str):
     return run
 
 
-def solve_side(cells: DataFrame, fixed: DataFrame, fixed_id: str, target: str, rank: int, reg: float) -> DataFrame:
-    """New factors of every ``target`` id, and its squared error over its cells."""
+def _equation_sums(joined: DataFrame, target: str, rank: int) -> DataFrame:
+    """The entries of each ``target`` id's normal equations, from cells with the factors they meet."""
     u = [F.col(f"_u{i}") for i in range(rank)]
     r = F.col("rating")
-    joined = cells.join(fixed, fixed_id).select(target, "rating", *[F.col("factor")[i].alias(f"_u{i}") for i in range(rank)])
-    sums = joined.groupBy(target).agg(
+    joined = joined.select(target, "rating", *[F.col("factor")[i].cast("double").alias(f"_u{i}") for i in range(rank)])
+    return joined.groupBy(target).agg(
         F.count(F.lit(1)).alias("m"), F.sum(r * r).alias("rr"),
         *[F.sum(u[i] * u[j]).alias(f"_a{i}_{j}") for i in range(rank) for j in range(i, rank)],
         *[F.sum(r * u[i]).alias(f"_b{i}") for i in range(rank)],
     )
+
+
+def lay_out(cells: DataFrame, fixed_id: str, target: str) -> DataFrame:
+    """Cells kept by the id whose factors they meet, with ``crowded``: whether their ``target`` has very many."""
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = cells.groupBy(target).agg((F.count(F.lit(1)) > CROWD * parts).alias("crowded"))
+    return cells.join(sizes, target).repartition(parts, fixed_id).persist()
+
+
+def solve_side(cells: DataFrame, fixed: DataFrame, fixed_id: str, target: str, rank: int, reg: float) -> DataFrame:
+    """New factors of every ``target`` id, and its squared error over its cells.
+
+    Cells may have been through ``lay_out``; otherwise all are summed before the shuffle."""
+    factors = fixed.select(fixed_id, F.col("factor").cast("array<float>").alias("factor"))
+    joined = cells.join(factors.hint("shuffle_hash"), fixed_id)
+    if "crowded" in cells.columns:
+        few = joined.where("not crowded").select(target, "rating", "factor").repartition(target)
+        sums = _equation_sums(few, target, rank).union(_equation_sums(joined.where("crowded"), target, rank))
+    else:
+        sums = _equation_sums(joined, target, rank)
     gram = F.array(*[f"_a{min(i, j)}_{max(i, j)}" for i in range(rank) for j in range(rank)])
     summed = sums.select(target, "m", "rr", gram.alias("ata"), F.array(*[f"_b{i}" for i in range(rank)]).alias("atb"))
     key_type = cells.schema[target].dataType.simpleString()
@@ -88,17 +115,18 @@ def alternating_least_squares(
     cells = cells.select(user, item, F.col("rating").cast("double").alias("rating")).persist()
     n_cells = cells.count()
     users = materialize(initial_factors(cells.select(user).distinct(), user, rank, seed), "als-users")
-    users = users.withColumn("sse", F.lit(0.0))
+    by_user, by_item = lay_out(cells, user, item), lay_out(cells, item, user)
     items = None
     trace = []
     try:
         for sweep in range(1, sweeps + 1):
-            items = materialize(solve_side(cells, users, user, item, rank, reg), "als-items")
-            users = materialize(solve_side(cells, items, item, user, rank, reg), "als-users")
+            items = materialize(solve_side(by_user, users, user, item, rank, reg), "als-items")
+            users = materialize(solve_side(by_item, items, item, user, rank, reg), "als-users")
             sse = users.agg(F.sum("sse")).first()[0] or 0.0
             trace.append((sweep, float(np.sqrt(max(sse, 0.0) / n_cells)) if n_cells else float("nan")))
     finally:
-        cells.unpersist()
+        for kept in (cells, by_user, by_item):
+            kept.unpersist()
     return trace, users, items
 
 

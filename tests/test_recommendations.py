@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from compare import assert_same, duck
 
-from quarry.operators import effects, similarity
+from quarry.operators import effects, factorization, similarity
 from quarry.operators.factorization import best_unseen
 from quarry.plans import purchases, recommendation, retail, segments
 from quarry.streaming import purchases as purchase_streams
@@ -165,3 +165,14 @@ def test_recommender_takes_ids_beyond_32_bits(spark, scratch):
     report = recommendation.run_als_train_evaluate(spark, scratch, os.path.join(scratch, "out"))
     assert report["scored"] == len(found) and report["dropped_cold"] == 0
     assert {r["id"] for r in spark.read.parquet(os.path.join(scratch, "out", "user_factors")).collect()} == {u + 10**10 for u in range(40)}
+
+
+def test_crowded_items_get_the_same_factors(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "CROWD", 1)
+    rows = [(u, f, float(u * f % 5 + 1)) for u in range(30) for f in range(12) if f < 2 or (u + f) % 4 == 0]
+    cells = spark.createDataFrame(rows, "user long, film long, rating double")
+    users = factorization.initial_factors(cells.select("user").distinct(), "user", 3, 7)
+    laid_out = factorization.lay_out(cells, "user", "film")
+    assert {r["crowded"] for r in laid_out.collect()} == {True, False}
+    plain, dealt = ({r["film"]: r["factor"] for r in factorization.solve_side(c, users, "user", "film", 3, 0.01).collect()} for c in (cells, laid_out))
+    assert plain.keys() == dealt.keys() and all(dealt[f] == pytest.approx(plain[f], rel=1e-4) for f in plain)
