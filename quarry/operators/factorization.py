@@ -131,14 +131,15 @@ def alternating_least_squares(
 
 
 def best_unseen(
-    users: DataFrame, items: DataFrame, cells: DataFrame, user: str, item: str, most: int = 10, block: int = 2048
+    users: DataFrame, items: DataFrame, cells: DataFrame, user: str, item: str, most: int = 10, block: int = 1 << 14
 ) -> DataFrame:
     """The ``most`` items per user with the highest products of factors, without those the user has a cell for.
 
-    Users and items meet in blocks, and each pair of blocks hands on at most
-    ``most`` items per user, so the full user-by-item table never exists.  Ties
-    go to the smaller item.  Returns the user, ``position``, the item and ``score``."""
-    user_blocks, item_blocks = (max(1, -(-side.count() // block)) for side in (users, items))
+    ``block`` users and four times as many items meet in a task, which scores a
+    few users at a time and hands on at most ``most`` items per user, so the full
+    user-by-item table never exists.  Ties go to the smaller item.  Returns the
+    user, ``position``, the item and ``score``."""
+    user_blocks, item_blocks = max(1, -(-users.count() // block)), max(1, -(-items.count() // (4 * block)))
     of_user, of_item = F.pmod(F.xxhash64(user), F.lit(user_blocks)), F.pmod(F.xxhash64(item), F.lit(item_blocks))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     rated = cells.groupBy(user, of_item.alias("item_block")).agg(F.collect_set(item).alias("rated"))  # at most a block of items
@@ -151,15 +152,23 @@ def best_unseen(
             return pd.DataFrame({user: [], item: [], "score": []})
         offer = offer.sort_values(item)
         ids = offer[item].to_numpy()
-        scores = np.stack(asking["factor"].to_numpy()) @ np.stack(offer["factor"].to_numpy()).T
-        for row, seen in zip(scores, asking["rated"]):
-            if seen is not None:
-                row[np.searchsorted(ids, seen)] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
-        found = pd.DataFrame({
-            user: np.repeat(asking[user].to_numpy(), best.shape[1]), item: ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()
-        })
-        return found[found["score"] > -np.inf]
+        names, rated = asking[user].to_numpy(), asking["rated"].to_numpy()
+        wishes, offers = np.stack(asking["factor"].to_numpy()), np.stack(offer["factor"].to_numpy()).T
+        found, rows = [], max(1, _SCORES // len(ids))
+        for first in range(0, len(names), rows):
+            scores = wishes[first : first + rows] @ offers
+            for row, seen in zip(scores, rated[first : first + rows]):
+                if seen is not None:
+                    row[np.searchsorted(ids, seen)] = -np.inf
+            tops = np.maximum.reduceat(scores, np.arange(0, len(ids), 64), axis=1)
+            # the best items score at least as much as the last of the best runs of 64
+            least = np.partition(tops, -most, axis=1)[:, -most, None] if tops.shape[1] >= most else -np.inf
+            row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+            score = scores[row, column]
+            order = np.lexsort((column, -score, row))
+            order = order[np.arange(len(row)) - np.searchsorted(row, row) < most]
+            found.append(pd.DataFrame({user: names[first + row[order]], item: ids[column[order]], "score": score[order]}))
+        return pd.concat(found)
 
     keys = ["user_block", "item_block"]
     schema = f"{user} long, {item} long, score double"
