@@ -17,8 +17,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-#: The table starts anew beyond this many characters of distinct chunks.
-TABLE_CHARS = 16_000_000
+#: The table starts anew beyond this many characters of distinct chunks; a
+#: worker keeps it between tasks, and each million characters take about 30 MB.
+TABLE_CHARS = 4_000_000
 #: Texts are cut into chunks in groups of about this many characters.
 GROUP_CHARS = 1_000_000
 

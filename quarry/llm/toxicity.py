@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,9 +163,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` that the model doesn't call toxic, with all their columns."""
 
-    @F.pandas_udf("boolean")
-    def toxic(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([np.empty(0), *map(model.score, text_groups(texts))]) >= model.threshold)
+    @F.arrow_udf("boolean")
+    def toxic(texts: pa.Array) -> pa.Array:  # a task holds one group of texts as strings, never a whole batch
+        scores = map(model.score, text_groups(text.as_py() for text in texts))
+        return pa.array(np.concatenate([np.empty(0), *scores]) >= model.threshold)
 
     return docs.where(~toxic(whole_text()))
 

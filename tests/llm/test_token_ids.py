@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from corpus_rows import odd_documents, sample_documents
 from pyspark.sql import functions as F
 
 from quarry.llm import packing, pieces, token_files
-from quarry.llm.chunks import byte_level_table
+from quarry.llm.chunks import ChunkTable, byte_level_table
 from quarry.llm.corpus import tokenizer_file
 
 
@@ -49,6 +50,17 @@ def test_added_tokens_keep_their_id():
     assert found == whole_text_ids(texts) and found[0] == [50256]
 
 
+def test_table_of_chunks_stays_small_over_ever_new_words():
+    table = ChunkTable(str.split, lambda chunks: (np.array(chunks, np.int32), np.ones(len(chunks), np.int64)))
+    tracemalloc.start()
+    for start in range(10_000_000, 11_500_000, 100_000):
+        numbers = np.arange(start, start + 100_000)
+        assert (table.encode([" ".join(map(str, numbers))])[0] == numbers).all()
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 150_000_000
+
+
 def index_bytes(spark, path):
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".orc")]
