@@ -5,13 +5,12 @@ mass taken from the pairs of a history goes to all other words in proportion to
 their own probability, with a weight that makes each history sum to exactly one.
 Pairs seen only once are most of the table, and keep their discounted count too.
 
-The tables are never in one place.  Documents are read in blocks; a block sends
-its distinct words and pairs, with their documents, to the part of the tables
-that holds them, and gets sums per document back.  A very common word is sent
-once per block, so no part gets more than its share.
-
-Backing off is a sum of logarithms: every token pays for its word and for the
-backoff weight of its history, and a known pair adds what it gains over that.
+The tables are never in one place.  Documents are read in blocks, which keep
+their tokens as numbers of their own distinct words.  A block sends each of its
+words and pairs once, with its count, to the part of the tables that holds it,
+and gets the count in the whole corpus back.  With these it adds its share to
+the sums of each history, gets those back too, and scores its texts.  A very
+common word is sent once per block, so no part gets more than its share.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,82 +35,122 @@ BOUNDARY = b"\n"
 RELIABLE = 5
 _BLOCK_CHARS = 8_000_000
 #: Characters of the corpus per part of the tables.
-_PART_CHARS = 16_000_000
+_PART_CHARS = 8_000_000
 _HALF = np.uint64(32)
+_BLOCKS = "block long, doc_ids array<long>, learned array<boolean>, n_tokens array<long>, words binary, tokens binary"
+_ASKED = "single boolean, part long, block long, keys binary, first binary, second binary"
+_ANSWERED = "single boolean, part long, block long, first binary, second binary, having array<long>"
+_SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each token of all texts, of the token before it, and the number of its text."""
-    hashes, ends = [], [0]
-    for text in texts:
-        words = text.encode().lower().split()  # bytes: only A-Z are lowered, only ASCII white space separates
-        words.append(BOUNDARY)
-        hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
-        ends.append(ends[-1] + len(words))
-    tokens = np.concatenate(hashes)
-    return tokens, np.roll(tokens, 1), np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(ends))
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary(), "double": pa.float64(), "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
+    names, types = zip(*(field.split(" ") for field in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows) if rows else [[]] * len(names), types)], names=names)
 
 
-def _gram_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One key for a pair; with history 0, the word's own."""
-    return (history << np.uint64(1) | history >> np.uint64(63)) ^ word
+def _packed(values: np.ndarray) -> bytes:
+    """First all leading bytes, then all second ones and so on: sorted or small values compress well that way."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize)[:, ::-1].T.tobytes()
 
 
-def gram_key(history: Column, word: Column) -> Column:
-    return F.shiftleft(history, 1).bitwiseOR(F.shiftrightunsigned(history, 63)).bitwiseXOR(word)
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
 
 
-def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Number of the part that holds each key: parts are ranges of keys."""
-    return ((keys >> _HALF) * np.uint64(parts) >> _HALF).astype(np.int64)
+def text_blocks(docs: DataFrame, may_learn: Column) -> DataFrame:
+    """Blocks of texts: hashes of a block's distinct words, and its tokens as their numbers."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            first = 0
+            for texts in text_groups((t.as_py() for t in batch["text"]), _BLOCK_CHARS):
+                hashes = []
+                for text in texts:
+                    words = text.encode().lower().split()  # bytes: only A-Z are lowered, only ASCII white space separates
+                    words.append(BOUNDARY)
+                    hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+                words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+                doc_ids, learned = (batch[c].slice(first, len(texts)).to_pylist() for c in ("doc_id", "learned"))
+                yield _batch([(block, doc_ids, learned, [*map(len, hashes)], _packed(words), _packed(tokens.astype(np.uint32)))], _BLOCKS)
+                first += len(texts)
+                block += 1
 
-def part_of(key: Column, parts: int) -> Column:
-    return F.shiftright(F.shiftrightunsigned(key, 32) * parts, 32)
+    learned = F.coalesce(may_learn, F.lit(False)).alias("learned")
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), learned).mapInArrow(read, _BLOCKS)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """First all leading bytes, then all second ones and so on: sorted or small values compress well that way."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize)[:, ::-1].T.tobytes()
+class _Block:
+    """The words and pairs of a block; ``keys`` are those of its distinct words, or of its distinct pairs, ascending."""
 
+    def __init__(self, row: dict):
+        self.number, self.doc_ids, self.n_tokens = row["block"], row["doc_ids"], np.array(row["n_tokens"])
+        words, self.word = _unpacked(row["words"], np.uint64), _unpacked(row["tokens"], np.uint32).astype(np.int64)
+        self.history = np.roll(self.word, 1)
+        pairs, pair = np.unique(self.history * len(words) + self.word, return_inverse=True)
+        history, word = np.divmod(pairs, len(words))
+        keys = (words[history] << np.uint64(1) | words[history] >> np.uint64(63)) ^ words[word]
+        order = np.argsort(keys)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.pair, self.history_of, self.word_of = place[pair], history[order], word[order]
+        self.keys = {True: words, False: keys[order]}
+        learned = np.repeat(np.array(row["learned"], bool), self.n_tokens)
+        self.n = {s: np.bincount(of[learned], minlength=len(self.keys[s])) for s, of in ((True, self.word), (False, self.pair))}
 
-def _unpacked(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+    def ask(self, single: bool, parts: int, *values: np.ndarray) -> pa.RecordBatch:
+        """One or two values of each key for the parts of the tables, which are ranges of keys."""
+        keys = self.keys[single]
+        found, starts = np.unique((keys >> _HALF) * np.uint64(parts) >> _HALF, return_index=True)
+        columns = ([_packed(x) for x in np.split(c, starts[1:])] for c in (keys, *values))
+        return _batch([(single, int(part), self.number, *c, *[b""] * (2 - len(values))) for part, *c in zip(found, *columns)], _ASKED)
+
+
+def _add_up(kind: type):
+    """For each block the sums over all blocks, in the order of its keys; ``having`` counts the keys by their first sum, once per part."""
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        keys = [_unpacked(x.as_py(), np.uint64) for x in asked["keys"]]
+        ends = np.cumsum([*map(len, keys)])[:-1]
+        keys, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums, having = [], None
+        for column in ("first", "second"):
+            values = np.concatenate([_unpacked(x.as_py(), kind) for x in asked[column]])
+            total = np.bincount(at, values).astype(kind) if len(values) else values
+            having = having or [*np.bincount(np.minimum(total, RELIABLE + 2).astype(int), minlength=RELIABLE + 3), int(total.sum())]
+            sums.append([_packed(x) for x in np.split(total[at] if len(values) else values, ends)])
+        rows = zip(*(asked[c].to_pylist() for c in ("single", "part", "block")), *sums, [having, *[None] * len(ends)])
+        return pa.Table.from_batches([_batch([*rows], _ANSWERED)])
+
+    return add_up
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _answers(asked: DataFrame, kind: type) -> DataFrame:
+    return asked.groupBy("single", "part").applyInArrow(_add_up(kind), _ANSWERED)
+
+
+def _sums(answers: pa.Table, single: bool, kind: type = np.int64) -> list[np.ndarray]:
+    """Both sums for all words or pairs of a block."""
+    rows = sorted((r for r in answers.select(["single", "part", "first", "second"]).to_pylist() if r["single"] == single), key=lambda r: r["part"])
+    return [np.concatenate([_unpacked(r[c], kind) for r in rows]) for c in ("first", "second")]
 
 
 def count_grams(docs: DataFrame, parts: int) -> DataFrame:
-    """``history``, ``word`` and ``n`` of all words (history 0) and of all pairs."""
+    """``history``, ``word`` and ``n`` of all words (history 0) and of all pairs, in ``parts`` partitions."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_groups((t.as_py() for t in batch["text"]), _BLOCK_CHARS):
-                word, history, _ = _tokens(texts)
-                history, word = np.concatenate([np.zeros_like(word), history]), np.concatenate([word, word])
-                keys, at, n = np.unique(_gram_keys(history, word), return_index=True, return_counts=True)
-                order = np.argsort(history[at])  # equal histories side by side take little space
-                part = _part_of(keys[order], parts)
-                order = order[by_part := np.argsort(part, kind="stable")]
-                found, starts = np.unique(part[by_part], return_index=True)
-                columns = [np.split(c[order], starts[1:]) for c in (history[at], word[at], n.astype(np.uint32))]
-                packed = [pa.array([x.tobytes() for x in c], pa.binary()) for c in columns]
-                yield pa.RecordBatch.from_arrays([pa.array(found), *packed], names=["part", "history", "word", "n"])
-
-    def add_up(block_counts: pa.Table) -> pa.Table:
-        history, word, n = (_joined(block_counts[c], k) for c, k in (("history", np.uint64), ("word", np.uint64), ("n", np.uint32)))
-        keys = _gram_keys(history, word)
-        order = np.argsort(keys)
-        starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-        total, at = np.add.reduceat(n[order].astype(np.int64), starts), order[starts]
-        columns = history[at].view(np.int64), word[at].view(np.int64), total
-        return pa.table([pa.array(c) for c in columns], names=["history", "word", "n"])
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            block = _Block(row)
+            words = block.keys[True]
+            history = np.concatenate([np.zeros_like(words), words[block.history_of]]).view(np.int64)
+            word = np.concatenate([words, words[block.word_of]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (history, word, np.concatenate([block.n[True], block.n[False]])))], names=["history", "word", "n"])
 
-    packed = docs.select(whole_text().alias("text")).mapInArrow(count, "part long, history binary, word binary, n binary")
-    return packed.groupBy("part").applyInArrow(add_up, "history long, word long, n long")
+    blocks = text_blocks(docs.select(F.lit(None).alias("doc_id"), "text"), F.lit(True))
+    counts = blocks.mapInArrow(count, "history long, word long, n long").repartition(parts, "history", "word")
+    return counts.groupBy("history", "word").agg(F.sum("n").alias("n"))
 
 
 def good_turing_discounts(having: dict[int, int]) -> list[float]:
@@ -126,151 +166,92 @@ def good_turing_discounts(having: dict[int, int]) -> list[float]:
     return shares
 
 
-def _discounted(n: Column, shares: list[float]) -> Column:
-    return n * F.when(n <= RELIABLE, F.element_at(F.array(*map(F.lit, shares)), F.least(n, F.lit(RELIABLE)).cast("int"))).otherwise(1.0)
+def _discounted(n: np.ndarray, shares: list[float]) -> np.ndarray:
+    return n * np.array([1.0, *shares, 1.0])[np.minimum(n, RELIABLE + 1).astype(int)]
 
 
 class KatzModel:
-    """Counts turned into what each known word and pair adds to a text's score.
+    """What all blocks need to know to turn counts into probabilities.
 
-    ``grams`` has ``key``, ``n`` (a word's count, 0 for pairs) and ``score``;
-    ``tokens`` and ``words`` are the training totals, and ``unknown`` is the log10
-    probability of any word outside them."""
+    ``tokens`` and ``words`` are the training totals, and ``unknown`` is the
+    log10 probability of any word outside them."""
 
     def __init__(self, counts: DataFrame):
-        word_counts = counts.where("history = 0").drop("history")
-        self.tokens, self.words = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-        few = counts.where(F.col("n") <= RELIABLE + 1).groupBy((F.col("history") == 0).alias("single"), "n").count().collect()
-        having = {single: {r["n"]: r["count"] for r in few if r["single"] == single} for single in (True, False)}
-        of_words, of_pairs = good_turing_discounts(having[True]), good_turing_discounts(having[False])
-
-        kept = _discounted(F.col("n"), of_words)
-        mass = word_counts.agg(F.coalesce(F.sum(kept), F.lit(0.0))).first()[0]
-        total = max(self.tokens, mass + 0.5)  # something is left even where all counts are reliable
-        self.unknown = math.log10(1 - mass / total)
-        words = word_counts.select("word", "n", (kept / total).alias("p"))
-        pairs = counts.where("history <> 0").withColumn("kept", _discounted(F.col("n"), of_pairs)).drop("n")
-        pairs = stored(pairs.join(words.select("word", "p"), "word"), "pairs-with-words")
-        release_shuffles(counts.sparkSession)
-        sums = pairs.groupBy("history").agg(F.sum("kept").alias("mass"), F.sum("p").alias("known"))
-        words = words.join(sums.withColumnRenamed("history", "word"), "word", "left")
-        total = F.greatest("n", F.col("mass") + 0.5)
-        weight = F.coalesce(F.log10((1 - F.col("mass") / total) / (1 - F.col("known"))), F.lit(0.0))
-        words = stored(words.select("word", "n", F.log10("p").alias("p"), total.alias("total"), weight.alias("weight")), "words")
-        histories = words.where("total is not null").select(F.col("word").alias("history"), "total", "weight")
-        over_word = F.log10(F.col("kept") / F.col("p")).alias("over_word")
-        pairs = pairs.select("history", gram_key(F.col("history"), F.col("word")).alias("key"), over_word)  # the join moves no more than this
-        gain = F.col("over_word") - F.log10("total") - F.col("weight")
-        self.grams = words.select(F.col("word").alias("key"), "n", (F.col("p") + F.col("weight")).alias("score")).union(
-            pairs.join(histories, "history").select("key", F.lit(0).cast("long"), gain)
-        )
-
-
-def _block_grams(parts: int):
-    """Distinct words and pairs of each block by part, each with its texts and its count in them."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            first = 0
-            for texts in text_groups((t.as_py() for t in batch["text"]), _BLOCK_CHARS):
-                word, history, text_no = _tokens(texts)
-                keys, text_no = np.concatenate([word, _gram_keys(history, word)]), np.concatenate([text_no, text_no])
-                order = np.argsort(keys, kind="stable")
-                keys, text_no = keys[order], text_no[order]
-                new_key = np.concatenate([[True], keys[1:] != keys[:-1]])
-                pairs = np.flatnonzero(new_key | np.concatenate([[True], text_no[1:] != text_no[:-1]]))
-                times = np.diff(np.append(pairs, len(keys)))
-                found, starts = np.unique(_part_of(keys[pairs], parts), return_index=True)
-                rows = []
-                for part, a, b in zip(found, starts, np.append(starts[1:], len(pairs))):
-                    at = pairs[a:b]
-                    heads = np.flatnonzero(new_key[at])
-                    columns = keys[at[heads]], np.diff(np.append(heads, b - a)).astype(np.uint16), text_no[at].astype(np.uint16), times[a:b].astype(np.uint32)
-                    rows.append((part, block, *map(_packed, columns), None, None))
-                ids = batch["doc_id"].slice(first, len(texts)).to_pylist()
-                rows.append((block % parts, block, b"", b"", b"", b"", ids, np.bincount(text_no) // 2))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ASKED.types)], schema=_ASKED)
-                first += len(texts)
-                block += 1
-
-    return ask
-
-
-_ASKED = pa.schema([
-    ("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("texts_of_key", pa.binary()), ("text_no", pa.binary()),
-    ("times", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())),
-])
-_ANSWERED = "block long, text_no binary, known binary, base binary, score binary, doc_ids array<long>, n_tokens array<long>"
-_SCORED = "doc_id long, n_tokens long, n_known long, base double, score double"
-
-
-def _answer(asked: pa.Table, grams: pa.Table) -> pa.Table:
-    """For each block, sums per text over the words and pairs of one part."""
-    keys = grams["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys, n = keys[order], grams["n"].to_numpy()[order]
-    values = n > 0, np.log10(n + 1), grams["score"].to_numpy()[order]
-    found = []
-    for row in asked.select(_ASKED.names).to_pylist():
-        own, texts_of_key, text_no, times = (
-            _unpacked(row[c], k) for c, k in (("keys", np.uint64), ("texts_of_key", np.uint16), ("text_no", np.uint16), ("times", np.uint32))
-        )
-        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-        hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-        at, hit = np.repeat(at, texts_of_key), np.repeat(hit, texts_of_key)
-        at, text_no, times = at[hit], text_no[hit], times[hit]
-        texts = np.flatnonzero(np.bincount(text_no)).astype(np.uint16)
-        sums = [np.bincount(text_no, v[at] * times)[texts] for v in values]
-        found.append((row["block"], *map(_packed, (texts, sums[0].astype(np.uint32), *sums[1:])), row["doc_ids"], row["n_tokens"]))
-    lists = pa.list_(pa.int64())
-    types = [pa.int64(), *[pa.binary()] * 4, lists, lists]
-    names = ["block", "text_no", "known", "base", "score", "doc_ids", "n_tokens"]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 7, types)], names=names)
-
-
-def _add_answers(answers: pa.Table) -> pa.Table:
-    """One row per text of a block, from the answers of all parts."""
-    whole = next(r for r in answers.select(["doc_ids", "n_tokens"]).to_pylist() if r["doc_ids"] is not None)
-    text_no, known, base, score = (
-        np.concatenate([_unpacked(x.as_py(), k) for x in answers[c]])
-        for c, k in (("text_no", np.uint16), ("known", np.uint32), ("base", np.float64), ("score", np.float64))
-    )
-    known, base, score = (np.bincount(text_no, x, len(whole["doc_ids"])) for x in (known, base, score))
-    columns = [pa.array(whole["doc_ids"], pa.int64()), pa.array(whole["n_tokens"], pa.int64()), pa.array(known.astype(np.int64)), *(pa.array(x.astype(float)) for x in (base, score))]
-    return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base", "score"])
-
-
-def score_texts(docs: DataFrame, model: KatzModel, parts: int) -> DataFrame:
-    """doc_id, n_tokens, n_known, ``base_score`` (counts plus one) and ``score`` (the model) of every row, as log10 of its probability."""
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    asked = rows.mapInArrow(
-        _block_grams(parts),
-        "part long, block long, keys binary, texts_of_key binary, text_no binary, times binary, doc_ids array<long>, n_tokens array<long>",
-    )
-    grams = model.grams.withColumn("part", part_of(F.col("key"), parts))
-    answers = asked.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(_answer, _ANSWERED)
-    each = answers.groupBy("block").applyInArrow(_add_answers, _SCORED)
-    return each.select(
-        "doc_id", "n_tokens", "n_known",
-        (F.col("base") - F.col("n_tokens") * math.log10(model.tokens + model.words + 1)).alias("base_score"),
-        (F.col("score") + (F.col("n_tokens") - F.col("n_known")) * model.unknown).alias("score"),
-    )
+        having = counts.select("single", F.posexplode("having")).groupBy("single", "pos").agg(F.sum("col").alias("n")).collect()
+        of_words, of_pairs = ({r["pos"]: r["n"] for r in having if r["single"] == single} for single in (True, False))
+        self.tokens = of_words.get(RELIABLE + 3, 0)
+        self.words = sum(of_words.get(n, 0) for n in range(1, RELIABLE + 3))
+        self.of_words, self.of_pairs = good_turing_discounts(of_words), good_turing_discounts(of_pairs)
+        mass = self.tokens - sum((1 - share) * n * of_words.get(n, 0) for n, share in enumerate(self.of_words, 1))
+        self.total = max(self.tokens, mass + 0.5)  # something is left even where all counts are reliable
+        self.unknown = math.log10(1 - mass / self.total)
+
+    def history_shares(self, block: _Block, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """What the pairs of a block add to the discounted count after each word, and to the words' own probability.
+
+        A pair that several blocks have learned is shared out among them by their own counts."""
+        (n_word, _), (n, _) = _sums(counts, True), _sums(counts, False)
+        part = block.n[False] / np.maximum(n, 1)
+        p = _discounted(n_word, self.of_words) / self.total
+        values = _discounted(n, self.of_pairs), p[block.word_of]
+        return tuple(np.bincount(block.history_of, v * part, len(n_word)) for v in values)
+
+    def score(self, block: _Block, counts: pa.Table, histories: pa.Table) -> pa.Table:
+        """One row per text of a block."""
+        (n_word, _), (n_pair, _), (mass, known) = _sums(counts, True), _sums(counts, False), _sums(histories, True, float)
+        total = np.maximum(n_word, mass + 0.5)
+        weight = np.where(mass > 0, np.log10((1 - mass / total) / (1 - known)), 0.0)
+        p = np.full(len(n_word), self.unknown)
+        p[n_word > 0] = np.log10(_discounted(n_word[n_word > 0], self.of_words) / self.total)
+        pair = p[block.word_of] + weight[block.history_of]
+        seen = n_pair > 0
+        pair[seen] = np.log10(_discounted(n_pair[seen], self.of_pairs) / total[block.history_of[seen]])
+        text = np.repeat(np.arange(len(block.doc_ids)), block.n_tokens)
+        n_known, base, score = (np.bincount(text, v, len(block.doc_ids)) for v in ((n_word > 0)[block.word], np.log10(n_word + 1)[block.word], pair[block.pair]))
+        base = base - block.n_tokens * math.log10(self.tokens + self.words + 1)
+        columns = pa.array(block.doc_ids, pa.int64()), *map(pa.array, (block.n_tokens, n_known.astype(np.int64), base, score))
+        return pa.table([*columns], names=[field.split(" ")[0] for field in _SCORED.split(", ")])
 
 
 def train_and_score(docs: DataFrame, may_learn: Column) -> DataFrame:
     """Learn from the rows of ``docs`` with ``may_learn`` and score all rows.
 
+    Returns doc_id, n_tokens, n_known, ``base_score`` (counts plus one), ``score``
+    (the model), both as log10 of the text's probability, and train_tokens.
+
     Null and empty texts are the closing boundary alone.  Repeated rows count as
     often as they occur and are each scored; other columns are ignored.  Without
     any row to learn from, every word is unknown and every score zero."""
+    spark = docs.sparkSession
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(2 * docs.sparkSession.sparkContext.defaultParallelism, chars // _PART_CHARS)
-    with stored_for_now(count_grams(docs.where(may_learn), parts), "gram-counts") as counts:
-        release_shuffles(docs.sparkSession)
-        model = KatzModel(counts)
-    release_shuffles(docs.sparkSession)
-    return score_texts(docs, model, parts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    parts = max(2 * spark.sparkContext.defaultParallelism, chars // _PART_CHARS)
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (_Block(batch.slice(i, 1).to_pylist()[0]) for batch in batches for i in range(batch.num_rows)):
+            for single, n in block.n.items():
+                yield block.ask(single, parts, n)
+
+    with stored_for_now(text_blocks(docs, may_learn), "text-blocks") as blocks:
+        with stored_for_now(_answers(blocks.mapInArrow(ask_counts, _ASKED), np.int64), "gram-counts") as counts:
+            release_shuffles(spark)
+            model = KatzModel(counts)
+
+            def ask_histories(texts: pa.Table, counts: pa.Table) -> pa.Table:
+                block = _Block(texts.to_pylist()[0])
+                return pa.Table.from_batches([block.ask(True, parts, *model.history_shares(block, counts))])
+
+            def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+                of_history = answers["of_history"]
+                return model.score(_Block(texts.to_pylist()[0]), answers.filter(pc.invert(of_history)), answers.filter(of_history))
+
+            by_block = blocks.groupBy("block")
+            asked = by_block.cogroup(counts.drop("having").groupBy("block")).applyInArrow(ask_histories, _ASKED)
+            with stored_for_now(_answers(asked, float), "history-sums") as histories:
+                release_shuffles(spark)
+                answers = counts.withColumn("of_history", F.lit(False)).union(histories.withColumn("of_history", F.lit(True))).drop("having")
+                scored = stored(by_block.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORED), "scores")
+    release_shuffles(spark)
+    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

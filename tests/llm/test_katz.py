@@ -1,6 +1,7 @@
 """Katz backoff against a direct computation, and the sum of each history."""
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from corpus_rows import odd_documents
 from pyspark.sql import functions as F
 
 from quarry.llm import katz
+from quarry.session import checkpoint_root
 
 TEXTS = ["a b a b c", "A b a b d", "a b c", "b c a b", "a b a", None, "", "d d d d d d d d", "a b c d e f"] * 3 + ["x y a b", "b q"]
 
@@ -65,3 +67,11 @@ def test_odd_rows_and_nothing_to_learn(spark):
     assert all(r["n_known"] == r["n_tokens"] and r["score"] < 0 for r in scored)
     assert {(r["n_known"], r["score"]) for r in katz.train_and_score(docs, F.lit(False)).collect()} == {(0, 0.0)}
     assert katz.train_and_score(odd_documents(spark, []).where("doc_id > 0"), F.lit(True)).count() == 0
+
+
+def test_only_the_scores_stay_stored(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    tables = os.path.join(checkpoint_root(spark).removeprefix("file:"), "tables")
+    before = set(os.listdir(tables)) if os.path.isdir(tables) else set()
+    assert katz.train_and_score(docs, F.lit(True)).count() == len(TEXTS)
+    assert [name.split("-")[0] for name in set(os.listdir(tables)) - before] == ["scores"]
