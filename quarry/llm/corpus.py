@@ -43,11 +43,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like ``stored``, but the table is deleted at the end of the block that uses it."""
+def stored_for_now(df: DataFrame, name: str, **options: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table is deleted at the end of the block that uses it; ``options`` are the Parquet writer's."""
     spark = df.sparkSession
     path = posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     try:
         yield spark.read.parquet(path)
     finally:

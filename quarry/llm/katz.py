@@ -16,7 +16,8 @@ common word is sent once per block, so no part gets more than its share.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,15 @@ def _unpacked(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Packed and compressed, for long arrays that are stored and sent several times."""
+    return pa.compress(_packed(values), "zstd", asbytes=True)
+
+
+def _unsqueezed(squeezed: bytes, kind: type) -> np.ndarray:
+    return _unpacked(pa.input_stream(pa.py_buffer(squeezed), compression="zstd").read(), kind)
+
+
 def text_blocks(docs: DataFrame, may_learn: Column) -> DataFrame:
     """Blocks of texts: hashes of a block's distinct words, and its tokens as their numbers."""
 
@@ -74,7 +84,7 @@ def text_blocks(docs: DataFrame, may_learn: Column) -> DataFrame:
                     hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
                 words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
                 doc_ids, learned = (batch[c].slice(first, len(texts)).to_pylist() for c in ("doc_id", "learned"))
-                yield _batch([(block, doc_ids, learned, [*map(len, hashes)], _packed(words), _packed(tokens.astype(np.uint32)))], _BLOCKS)
+                yield _batch([(block, doc_ids, learned, [*map(len, hashes)], _squeezed(words), _squeezed(tokens.astype(np.uint32)))], _BLOCKS)
                 first += len(texts)
                 block += 1
 
@@ -87,7 +97,7 @@ class _Block:
 
     def __init__(self, row: dict):
         self.number, self.doc_ids, self.n_tokens = row["block"], row["doc_ids"], np.array(row["n_tokens"])
-        words, self.word = _unpacked(row["words"], np.uint64), _unpacked(row["tokens"], np.uint32).astype(np.int64)
+        words, self.word = _unsqueezed(row["words"], np.uint64), _unsqueezed(row["tokens"], np.uint32).astype(np.int64)
         self.history = np.roll(self.word, 1)
         pairs, pair = np.unique(self.history * len(words) + self.word, return_inverse=True)
         history, word = np.divmod(pairs, len(words))
@@ -108,27 +118,31 @@ class _Block:
         return _batch([(single, int(part), self.number, *c, *[b""] * (2 - len(values))) for part, *c in zip(found, *columns)], _ASKED)
 
 
-def _add_up(kind: type):
-    """For each block the sums over all blocks, in the order of its keys; ``having`` counts the keys by their first sum, once per part."""
+def _add_up(kind: type, finish: Callable | None = None):
+    """For each block the sums over all blocks, in the order of its keys; ``having`` counts the keys by their first sum, once per part.
+
+    ``finish`` turns both sums into what the blocks get instead."""
 
     def add_up(asked: pa.Table) -> pa.Table:
         keys = [_unpacked(x.as_py(), np.uint64) for x in asked["keys"]]
         ends = np.cumsum([*map(len, keys)])[:-1]
         keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        sums, having = [], None
+        totals, having = [], None
         for column in ("first", "second"):
             values = np.concatenate([_unpacked(x.as_py(), kind) for x in asked[column]])
             total = np.bincount(at, values).astype(kind) if len(values) else values
             having = having or [*np.bincount(np.minimum(total, RELIABLE + 2).astype(int), minlength=RELIABLE + 3), int(total.sum())]
-            sums.append([_packed(x) for x in np.split(total[at] if len(values) else values, ends)])
+            totals.append(total)
+        totals = finish(*totals) if finish else totals
+        sums = [[_packed(x) for x in np.split(total[at] if len(total) else total, ends)] for total in totals]
         rows = zip(*(asked[c].to_pylist() for c in ("single", "part", "block")), *sums, [having, *[None] * len(ends)])
         return pa.Table.from_batches([_batch([*rows], _ANSWERED)])
 
     return add_up
 
 
-def _answers(asked: DataFrame, kind: type) -> DataFrame:
-    return asked.groupBy("single", "part").applyInArrow(_add_up(kind), _ANSWERED)
+def _answers(asked: DataFrame, kind: type, finish: Callable | None = None) -> DataFrame:
+    return asked.groupBy("single", "part").applyInArrow(_add_up(kind, finish), _ANSWERED)
 
 
 def _sums(answers: pa.Table, single: bool, kind: type = np.int64) -> list[np.ndarray]:
@@ -170,6 +184,13 @@ def _discounted(n: np.ndarray, shares: list[float]) -> np.ndarray:
     return n * np.array([1.0, *shares, 1.0])[np.minimum(n, RELIABLE + 1).astype(int)]
 
 
+def _left_to_others(lost: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the sums of a history: log10 of what it leaves to other words, relative to their own probability, and what is added to its count.
+
+    At least half an occurrence is left.  The second is zero for most histories and takes hardly any space."""
+    return np.log10(np.maximum(lost, 0.5) / (1 - known)), np.maximum(0.5 - lost, 0.0)
+
+
 class KatzModel:
     """What all blocks need to know to turn counts into probabilities.
 
@@ -187,20 +208,20 @@ class KatzModel:
         self.unknown = math.log10(1 - mass / self.total)
 
     def history_shares(self, block: _Block, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """What the pairs of a block add to the discounted count after each word, and to the words' own probability.
+        """What the pairs of a block add to the discount after each word, and to the words' own probability.
 
         A pair that several blocks have learned is shared out among them by their own counts."""
         (n_word, _), (n, _) = _sums(counts, True), _sums(counts, False)
         part = block.n[False] / np.maximum(n, 1)
         p = _discounted(n_word, self.of_words) / self.total
-        values = _discounted(n, self.of_pairs), p[block.word_of]
+        values = n - _discounted(n, self.of_pairs), p[block.word_of]
         return tuple(np.bincount(block.history_of, v * part, len(n_word)) for v in values)
 
     def score(self, block: _Block, counts: pa.Table, histories: pa.Table) -> pa.Table:
         """One row per text of a block."""
-        (n_word, _), (n_pair, _), (mass, known) = _sums(counts, True), _sums(counts, False), _sums(histories, True, float)
-        total = np.maximum(n_word, mass + 0.5)
-        weight = np.where(mass > 0, np.log10((1 - mass / total) / (1 - known)), 0.0)
+        (n_word, _), (n_pair, _), (left, added) = _sums(counts, True), _sums(counts, False), _sums(histories, True, float)
+        total = n_word + added
+        weight = np.where(n_word > 0, left - np.log10(total), 0.0)
         p = np.full(len(n_word), self.unknown)
         p[n_word > 0] = np.log10(_discounted(n_word[n_word > 0], self.of_words) / self.total)
         pair = p[block.word_of] + weight[block.history_of]
@@ -232,7 +253,7 @@ def train_and_score(docs: DataFrame, may_learn: Column) -> DataFrame:
                 yield block.ask(single, parts, n)
 
     with stored_for_now(text_blocks(docs, may_learn), "text-blocks") as blocks:
-        with stored_for_now(_answers(blocks.mapInArrow(ask_counts, _ASKED), np.int64), "gram-counts") as counts:
+        with stored_for_now(_answers(blocks.mapInArrow(ask_counts, _ASKED), np.int64), "gram-counts", compression="zstd") as counts:
             release_shuffles(spark)
             model = KatzModel(counts)
 
@@ -246,7 +267,10 @@ def train_and_score(docs: DataFrame, may_learn: Column) -> DataFrame:
 
             by_block = blocks.groupBy("block")
             asked = by_block.cogroup(counts.drop("having").groupBy("block")).applyInArrow(ask_histories, _ASKED)
-            with stored_for_now(_answers(asked, float), "history-sums") as histories:
+            with ExitStack() as later:
+                with stored_for_now(asked, "history-shares", compression="zstd") as shares:
+                    release_shuffles(spark)  # the blocks were sent for the shares and go before these are sent
+                    histories = later.enter_context(stored_for_now(_answers(shares, float, _left_to_others), "history-sums", compression="zstd"))
                 release_shuffles(spark)
                 answers = counts.withColumn("of_history", F.lit(False)).union(histories.withColumn("of_history", F.lit(True))).drop("having")
                 scored = stored(by_block.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORED), "scores")

@@ -69,6 +69,14 @@ def test_odd_rows_and_nothing_to_learn(spark):
     assert katz.train_and_score(odd_documents(spark, []).where("doc_id > 0"), F.lit(True)).count() == 0
 
 
+def test_blocks_are_stored_small(spark):
+    words = [f"w{int(40 / (i * 0.618 % 1 + 0.01))}" for i in range(60_000)]  # made up: few words are common, most are rare
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    block = katz.text_blocks(docs, F.lit(True)).first()
+    assert len(block["tokens"]) < 2 * block["n_tokens"][0]
+    assert [*katz._unsqueezed(block["words"], "uint64")] == sorted({katz.xxhash.xxh64_intdigest(w) for w in [*words, "\n"]})
+
+
 def test_only_the_scores_stay_stored(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     tables = os.path.join(checkpoint_root(spark).removeprefix("file:"), "tables")
