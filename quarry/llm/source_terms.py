@@ -13,9 +13,7 @@ that passes it by chance is counted like any other and goes by its exact count.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,48 +23,70 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.chunks import text_groups
 from quarry.llm.corpus import read_corpus_table, stored, stored_for_now, whole_text
 
-#: Runs of ASCII letters and of all that isn't ASCII, in UTF-8.
-TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
+#: Bytes of lowered terms, which are runs of ASCII letters and of all that isn't ASCII, in UTF-8.
+_IN_TERM = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 #: Closes a complete term; no term holds it.
 END = b"\0"
 #: Bytes of the first level; each level has twice as many as the one before.
 FIRST_LEVEL = 6
 _MOST_BITS = 1 << 27
-#: Rows whose terms are looked at together.
-_ROWS = 4096
+#: Bytes of the texts whose terms are looked at together.
+_GROUP_BYTES = 8_000_000
+_GROUP_COLUMNS = ["lang", "sources", "rows", "terms", "held", "codes", "counts"]
 _TERMS, _SOURCES = 512, 64
 SHARE = 1_000_000_000
 
 
+def _bytes_array(joined: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+
+
+def _numbered_terms(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms, ascending and closed by END; for each text how many it holds, and their numbers, ascending, with their counts."""
+    joined = np.frombuffer(bytearray(b"\n".join([*texts, b""]).lower()), np.uint8)  # bytes: only A-Z are lowered
+    inside = _IN_TERM[joined]
+    edges = np.flatnonzero(np.diff(inside, prepend=False))  # the line break after each text is outside
+    starts, ends = edges[::2], edges[1::2]
+    joined[ends], inside[ends] = END[0], True
+    found = _bytes_array(joined[inside], np.cumsum(ends - starts + 1)).dictionary_encode()
+    order = pc.array_sort_indices(found.dictionary).to_numpy()
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    upto = np.searchsorted(ends, np.cumsum([len(t) + 1 for t in texts]))
+    text = np.repeat(np.arange(len(texts)), np.diff(upto, prepend=0))
+    held, counts = np.unique(text * max(len(order), 1) + number[found.indices.to_numpy()], return_counts=True)
+    text, codes = np.divmod(held, max(len(order), 1))
+    return found.dictionary.take(pa.array(order)), np.bincount(text, minlength=len(texts)), codes, counts
+
+
 def document_terms(docs: DataFrame) -> DataFrame:
-    """lang, source, and the distinct ``terms`` of each row, each closed by END, with their ``counts`` as 32-bit numbers.
+    """Groups of rows of one language, with the terms of each row.
 
-    Only A-Z are lowered.  Both are single binary values, which pass between Spark and Python at no cost per term."""
+    ``terms`` are the distinct ones of the group, ascending, each closed by END.
+    ``held`` says how many of them each row holds, ``codes`` which ones, and
+    ``counts`` how often.  Rows are in the order of their ``sources``, and
+    ``rows`` says how many each source has.  Only A-Z are lowered."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, counts = [], []
-            for text in batch["text"]:
-                found = Counter(TERM.findall(text.as_py().encode().lower()))
-                terms.append(END.join([*found, b""]))
-                counts.append(np.fromiter(found.values(), np.uint32, len(found)).tobytes())
-            columns = [batch["lang"], batch["source"], pa.array(terms, pa.binary()), pa.array(counts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "terms", "counts"])
+            batch = batch.take(pc.sort_indices(batch.select(["lang", "source"]), [("lang", "ascending"), ("source", "ascending")]))
+            for lang in batch["lang"].unique():
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                first = 0
+                for texts in text_groups(own["text"].cast(pa.binary()).to_pylist(), _GROUP_BYTES):
+                    sources = own["source"].slice(first, len(texts)).value_counts()
+                    terms, *numbers = _numbered_terms(texts)
+                    packed = [b"".join(terms.to_pylist()), *(x.astype(np.uint32).tobytes() for x in numbers)]
+                    columns = [pa.array([lang.as_py()], pa.string()), *(pa.array([sources.field(i).to_pylist()], pa.list_(t)) for i, t in enumerate((pa.string(), pa.int64())))]
+                    yield pa.RecordBatch.from_arrays([*columns, *(pa.array([x], pa.binary()) for x in packed)], names=_GROUP_COLUMNS)
+                    first += len(texts)
 
     rows = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")), whole_text().alias("text"))
-    return rows.mapInArrow(run, "lang string, source string, terms binary, counts binary")
-
-
-def _split_terms(column: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """Row number and term for each term of a batch."""
-    joined = b"".join(column.to_pylist())
-    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == END[0]) + 1
-    offsets = np.concatenate([[0], ends]).astype(np.int64)
-    terms = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
-    row_ends = np.cumsum(pc.binary_length(column).to_numpy())
-    return np.searchsorted(row_ends, ends), terms.dictionary_encode()
+    return rows.mapInArrow(run, "lang string, sources array<string>, rows array<long>, terms binary, held binary, codes binary, counts binary")
 
 
 class KnownTerms:
@@ -87,44 +107,47 @@ class KnownTerms:
         return (self.words[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
-def _prefix_counts(rows: DataFrame, level: int | None = None, before: int = 0, known: KnownTerms | None = None, uses: bool = False) -> DataFrame:
+def _prefix_counts(groups: DataFrame, level: int | None = None, before: int = 0, known: KnownTerms | None = None, uses: bool = False) -> DataFrame:
     """lang, ``prefix`` of ``level`` bytes (null level: the whole term) and ``n``, the rows that hold it.
 
     Terms of more than ``before`` bytes count, if ``known`` knows their first
     ``before`` (0: all).  With ``uses``, n adds up occurrences, and per source.  A task looks at
-    each distinct term of a batch once and sends one sum per batch."""
+    each distinct term of a group once and sends one sum per group."""
     keys = ["lang", "source"] if uses else ["lang"]
 
+    def begin(terms: pa.Array, size: int | None) -> pa.DictionaryArray:
+        return (pc.binary_slice(terms, 0, size) if size else terms).dictionary_encode()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
-            row, terms = _split_terms(batch["terms"])
-            code, words = terms.indices.to_numpy(), terms.dictionary.to_pylist()
-            lang, source = (batch[c].dictionary_encode() for c in ("lang", keys[-1]))
-            lang_of, source_of = lang.indices.to_numpy()[row], source.indices.to_numpy()[row].astype(np.int64)
-            for i, name in enumerate(lang.dictionary.to_pylist()):
-                own = np.flatnonzero(lang_of == i)
-                held = np.flatnonzero(np.bincount(code[own], minlength=len(words)))
-                held = held[np.fromiter((len(words[c]) > before for c in held), bool, len(held))]
-                if known is not None:
-                    held = held[known.holds(name, (words[c][: before or None] for c in held))]
-                prefixes: dict[bytes, int] = {}
-                number = np.full(len(words), -1)
-                number[held] = [prefixes.setdefault(words[c][:level], len(prefixes)) for c in held]
-                own = own[number[code[own]] >= 0]
-                prefix, size = number[code[own]], max(len(prefixes), 1)
-                if uses:
-                    pairs, at = np.unique(source_of[own] * size + prefix, return_inverse=True)
-                    n = np.bincount(at, np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint32)[own], len(pairs)).astype(np.int64)
-                else:  # a row that holds several terms with one prefix counts once
-                    pairs, n = np.unique(np.unique(row[own] * size + prefix) % size, return_counts=True)
-                found = {
-                    "lang": pa.array([name] * len(pairs), pa.string()), "source": source.dictionary.take(pa.array(pairs // size)),
-                    "prefix": pa.array(prefixes.keys(), pa.binary()).take(pa.array(pairs % size)), "n": pa.array(n, pa.int64()),
-                }
+        for group in (b.slice(i, 1).to_pylist()[0] for b in batches for i in range(b.num_rows)):
+            joined = np.frombuffer(group["terms"], np.uint8)
+            ends = np.flatnonzero(joined == END[0]) + 1
+            terms = _bytes_array(joined, ends)
+            wanted = np.flatnonzero(np.diff(ends, prepend=0) > before)
+            if known is not None:
+                starts = begin(terms.take(pa.array(wanted)), before)
+                wanted = wanted[known.holds(group["lang"], starts.dictionary.to_pylist())[starts.indices.to_numpy()]]
+            prefixes = begin(terms.take(pa.array(wanted)), level)
+            number = np.full(len(terms), -1)
+            number[wanted] = prefixes.indices.to_numpy()
+            held, codes, counts = (np.frombuffer(group[c], np.uint32) for c in ("held", "codes", "counts"))
+            prefix = number[codes]
+            own = np.flatnonzero(prefix >= 0)
+            prefix, row = prefix[own], np.repeat(np.arange(len(held)), held)[own]
+            if uses:
+                parts = np.searchsorted(row, np.cumsum([0, *group["rows"]]))
+                sums = [(s, np.bincount(prefix[i:j], counts[own[i:j]])) for s, i, j in zip(group["sources"], parts, parts[1:])]
+            else:  # a row that holds several terms with one prefix counts once; they are next to each other
+                new = (np.diff(prefix, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0)
+                sums = [(None, np.bincount(prefix[new]))]
+            for source, n in sums:
+                some = np.flatnonzero(n)
+                found = {"lang": pa.array([group["lang"]] * len(some), pa.string()), "source": pa.array([source] * len(some), pa.string())}
+                found |= {"prefix": prefixes.dictionary.take(pa.array(some)).cast(pa.binary()), "n": pa.array(n[some].astype(np.int64))}
                 yield pa.RecordBatch.from_pydict({c: found[c] for c in (*keys, "prefix", "n")})
 
     schema = ", ".join(f"{k} string" for k in keys) + ", prefix binary, n long"
-    return rows.mapInArrow(run, schema).groupBy(*keys, "prefix").agg(F.sum("n").alias("n"))
+    return groups.mapInArrow(run, schema).groupBy(*keys, "prefix").agg(F.sum("n").alias("n"))
 
 
 def frequent_terms(terms: DataFrame, least_docs: int = 30) -> DataFrame:
@@ -212,14 +235,14 @@ def compare_sources(docs: DataFrame, least_docs: int = 30, most_terms: int = 50)
     compared like any other.  Repeated rows count each time.  A language
     without kept terms has pairs with value 0 and no terms.  Other columns are
     ignored, and an empty table gives no rows."""
-    with stored_for_now(document_terms(docs), "document-terms") as terms:
+    with stored_for_now(document_terms(docs), "document-terms", compression="zstd") as terms:
         kept = stored(frequent_terms(terms, least_docs), "kept-terms")
         sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept_terms"))
         counts = _prefix_counts(terms, known=KnownTerms(kept, kept.count()), uses=True)
         counts = counts.join(kept, ["lang", "prefix"], "left_semi").withColumn("term", F.expr("substring(prefix, 1, length(prefix) - 1)"))
         counts = stored(counts.select("lang", "source", "term", "n"), "term-counts")
         totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-        groups = terms.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
+        groups = terms.select("lang", F.explode("sources").alias("source")).distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
         groups = stored(groups.fillna(0, ["total", "kept_terms"]), "source-groups")
     return _ranked(_source_pairs(counts, groups)).union(_leading_terms(counts, groups, most_terms))
 

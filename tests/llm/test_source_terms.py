@@ -70,3 +70,12 @@ def test_rare_prefixes_are_not_extended(spark):
     second = source_terms._prefix_counts(terms, 8, 4, known).where("n >= 4")
     assert {bytes(r["prefix"]) for r in second.collect()} == {b"common\0", b"word\0"}
     assert {bytes(r["prefix"]) for r in source_terms.frequent_terms(terms, 4).collect()} == {b"common\0", b"word\0"}
+
+
+def test_rows_of_a_language_share_their_terms(spark):
+    rows = [("b a B", "en", "t"), ("c, b", "en", "s"), ("", "en", "s"), ("a", "de", "s")]
+    groups = source_terms.document_terms(spark.createDataFrame(rows, "text string, lang string, source string").coalesce(1)).collect()
+    assert {r["lang"]: bytes(r["terms"]) for r in groups} == {"en": b"a\0b\0c\0", "de": b"a\0"}
+    english = next(r for r in groups if r["lang"] == "en")
+    assert dict(zip(english["sources"], english["rows"])) == {"s": 2, "t": 1}
+    assert sorted(memoryview(bytes(english["counts"])).cast("I")) == [1, 1, 1, 2]
